@@ -370,3 +370,79 @@ def host_datastore_report(spark: SparkSession, root: str) -> DataFrame:
 def vm_inventory_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return vm_inventory(t.vm_snapshots, t.vc_objects)
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests as an independent statement of the rules ----
+
+_HOST_RUN_SQL = """
+WITH h AS (
+    SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) *
+    FROM host_snapshots
+),
+names AS (
+    SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name
+    FROM vc_objects
+    WHERE object_type IN ('Datacenter', 'ClusterComputeResource', 'HostSystem')
+    GROUP BY vcenter_uuid, moid
+),
+ds AS (
+    SELECT vcenter_uuid, host_moid, collection_timestamp, datastore_moid,
+           any_value(capacity) AS capacity, any_value(free_space) AS free_space
+    FROM (SELECT vcenter_uuid, host_moid, collection_timestamp, unnest(datastores, recursive := true) FROM h)
+    GROUP BY ALL
+),
+dsum AS (
+    SELECT vcenter_uuid, host_moid, collection_timestamp,
+           sum(capacity)::BIGINT AS cap, sum(free_space)::BIGINT AS free
+    FROM ds GROUP BY ALL
+),
+b AS (
+    SELECT h.vcenter_uuid, h.host_moid, h.collection_timestamp,
+           hn.name AS host_name, cn.name AS cluster_name, split_part(cn.name, '-', 1) AS location,
+           h.num_cpu_cores::BIGINT * h.cpu_mhz AS cpu_total,
+           h.runtime.overall_cpu_usage AS cpu_used,
+           h.memory_size AS mem_total,
+           h.runtime.overall_memory_usage::BIGINT * 1048576 AS mem_used,
+           d.cap, d.free
+    FROM h
+    LEFT JOIN names hn ON hn.vcenter_uuid = h.vcenter_uuid AND hn.moid = h.host_moid
+    LEFT JOIN names cn ON cn.vcenter_uuid = h.vcenter_uuid AND cn.moid = h.cluster_moid
+    LEFT JOIN dsum d ON d.vcenter_uuid = h.vcenter_uuid AND d.host_moid = h.host_moid
+        AND d.collection_timestamp = h.collection_timestamp
+)
+"""
+
+HOST_CAPACITY_SQL = _HOST_RUN_SQL + """
+, s AS (
+    SELECT *,
+      CASE WHEN NOT coalesce(cpu_total > 0, false) THEN 'UNKNOWN'
+           WHEN cpu_used::DECIMAL(38,0) * 100 >= cpu_total * 90 THEN 'CRITICAL'
+           WHEN cpu_used::DECIMAL(38,0) * 100 >= cpu_total * 80 THEN 'WARNING' ELSE 'OK' END AS cpu_status,
+      CASE WHEN NOT coalesce(mem_total > 0, false) THEN 'UNKNOWN'
+           WHEN mem_used::DECIMAL(38,0) * 100 >= mem_total::DECIMAL(38,0) * 90 THEN 'CRITICAL'
+           WHEN mem_used::DECIMAL(38,0) * 100 >= mem_total::DECIMAL(38,0) * 80 THEN 'WARNING' ELSE 'OK' END
+        AS memory_status,
+      CASE WHEN NOT coalesce(cap > 0, false) THEN 'UNKNOWN'
+           WHEN (cap - free)::DECIMAL(38,0) * 100 >= cap::DECIMAL(38,0) * 90 THEN 'CRITICAL'
+           WHEN (cap - free)::DECIMAL(38,0) * 100 >= cap::DECIMAL(38,0) * 80 THEN 'WARNING' ELSE 'OK' END
+        AS storage_status
+    FROM b
+)
+SELECT vcenter_uuid, host_moid, collection_timestamp, host_name, cluster_name, location,
+       cpu_total AS cpu_total_mhz, cpu_used AS cpu_used_mhz,
+       CASE WHEN cpu_total > 0 THEN round(cpu_used::DECIMAL(20,0) * 100 / cpu_total::DECIMAL(20,0), 2)::DECIMAL(12,2) END
+         AS cpu_usage_percent,
+       cpu_status,
+       mem_total AS memory_total_bytes, mem_used AS memory_used_bytes,
+       CASE WHEN mem_total > 0 THEN round(mem_used::DECIMAL(20,0) * 100 / mem_total::DECIMAL(20,0), 2)::DECIMAL(12,2) END
+         AS memory_usage_percent,
+       memory_status,
+       cap AS storage_total_bytes, free AS storage_free_bytes,
+       CASE WHEN cap > 0 THEN round((cap - free)::DECIMAL(20,0) * 100 / cap::DECIMAL(20,0), 2)::DECIMAL(12,2) END
+         AS storage_usage_percent,
+       storage_status,
+       CASE WHEN 'CRITICAL' IN (cpu_status, memory_status, storage_status) THEN 'CRITICAL'
+            WHEN 'WARNING' IN (cpu_status, memory_status, storage_status) THEN 'WARNING' ELSE 'OK' END
+         AS overall_status
+FROM s
+"""
