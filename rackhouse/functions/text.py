@@ -13,7 +13,7 @@ def location_of(cluster_name: Column) -> Column:
 
 def norm_name(name: Column) -> Column:
     """Customer-name key: lower-case, whitespace runs collapsed to one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
 
 
 def normalize_wwpn(wwpn: Column) -> Column:
