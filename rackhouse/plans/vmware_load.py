@@ -200,3 +200,79 @@ def counter_scaled_stats(spark: SparkSession, root: str) -> DataFrame:
     return counter_stats(perf_samples(t.perf_series, t.perf_counters)).select(
         "vcenter_uuid", "entity_moid", "counter_name", "window_start", "sample_count",
         "stat_avg", "stat_min", "stat_max")
+
+
+# ---- reference SQL (DuckDB dialect): independent statements of the rules, used by the tests ----
+
+HOST_COLLECTION_SQL = """
+SELECT collection_timestamp, CAST(collection_timestamp AS DATE) AS collection_date, vcenter_uuid, datacenter_moid,
+       cluster_moid, host_moid, name, vendor, model, memory_size, cpu_mhz, num_cpu_cores, num_cpu_threads,
+       runtime.connection_state AS connection_state, runtime.power_state AS power_state,
+       runtime.in_maintenance_mode AS in_maintenance_mode, runtime.overall_cpu_usage AS overall_cpu_usage,
+       runtime.overall_memory_usage AS overall_memory_usage, runtime.uptime AS uptime,
+       runtime IS NOT NULL AS has_runtime, len(datastores)::INT AS datastore_count,
+       coalesce(list_sum(list_transform(datastores, lambda d: coalesce(d.capacity, 0))), 0)::BIGINT AS datastore_capacity,
+       coalesce(list_sum(list_transform(datastores, lambda d: coalesce(d.free_space, 0))), 0)::BIGINT AS datastore_free_space
+FROM (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) * FROM host_snapshots)
+"""
+
+VM_COLLECTION_SQL = """
+SELECT collection_timestamp, vcenter_uuid, cluster_moid, host_moid, vm_moid, name, lower(instance_uuid) AS instance_uuid,
+       num_cpu, memory_size_mb, max_cpu_usage, runtime.power_state AS power_state,
+       runtime.overall_cpu_usage AS overall_cpu_usage, runtime.guest_memory_usage AS guest_memory_usage,
+       len(datastores)::INT AS datastore_count,
+       coalesce(list_sum(list_transform(datastores, lambda d: coalesce(d.committed, 0))), 0)::BIGINT AS committed_total,
+       coalesce(list_sum(list_transform(datastores, lambda d: coalesce(d.uncommitted, 0))), 0)::BIGINT AS uncommitted_total,
+       coalesce(list_sum(list_transform(datastores, lambda d: coalesce(d.unshared, 0))), 0)::BIGINT AS unshared_total
+FROM (SELECT DISTINCT ON (vcenter_uuid, vm_moid, collection_timestamp) * FROM vm_snapshots WHERE NOT template)
+"""
+
+_SAMPLES_SQL = """
+WITH s AS (
+    SELECT DISTINCT collection_timestamp, vcenter_uuid, entity_type, entity_moid, counter_id,
+           coalesce(instance, '') AS instance, interval_id, start_time, "values"
+    FROM perf_series
+),
+x AS (
+    SELECT s.*, unnest("values") AS value, generate_subscripts("values", 1) - 1 AS i FROM s
+),
+samples AS (
+    SELECT x.vcenter_uuid, x.entity_type, x.entity_moid, x.counter_id,
+           coalesce(c.group_key || '.' || c.name_key || '.' || c.rollup_type, 'counter_' || x.counter_id::VARCHAR)
+             AS counter_name,
+           coalesce(c.unit_key, 'unknown') AS unit, c.counter_id IS NOT NULL AS in_catalog, x.instance,
+           x.start_time + to_seconds(x.i * x.interval_id) AS sample_timestamp, x.value, x.collection_timestamp
+    FROM x LEFT JOIN perf_counters c ON c.counter_id = x.counter_id
+),
+windowed AS (
+    SELECT *, to_timestamp(((epoch_us(sample_timestamp) + 899999999) // 900000000) * 900) AS window_end
+    FROM samples
+)
+"""
+
+PERF_SAMPLES_SQL = _SAMPLES_SQL + """
+SELECT vcenter_uuid, entity_type, entity_moid, counter_id, counter_name, unit, instance, sample_timestamp, value,
+       collection_timestamp
+FROM samples
+"""
+
+PERF_ROLLUP_SQL = _SAMPLES_SQL + """
+SELECT vcenter_uuid, entity_type, entity_moid, counter_id, counter_name, instance,
+       window_end - INTERVAL 15 MINUTE AS window_start, window_end,
+       count(*) AS sample_count, avg(value) AS value_avg, stddev_samp(value) AS value_stddev,
+       min(value) AS value_min, max(value) AS value_max,
+       arg_min(value, sample_timestamp) AS value_first, arg_max(value, sample_timestamp) AS value_last
+FROM windowed
+GROUP BY vcenter_uuid, entity_type, entity_moid, counter_id, counter_name, instance, window_end
+"""
+
+COUNTER_STATS_SQL = _SAMPLES_SQL + """
+SELECT vcenter_uuid, entity_moid, counter_name, window_end - INTERVAL 15 MINUTE AS window_start,
+       count(*) AS sample_count,
+       avg(value) / CASE WHEN any_value(unit) = 'percent' THEN 100 ELSE 1 END AS stat_avg,
+       min(value) / CASE WHEN any_value(unit) = 'percent' THEN 100.0 ELSE 1.0 END AS stat_min,
+       max(value) / CASE WHEN any_value(unit) = 'percent' THEN 100.0 ELSE 1.0 END AS stat_max
+FROM windowed
+WHERE in_catalog
+GROUP BY vcenter_uuid, entity_moid, counter_name, window_end
+"""

@@ -374,6 +374,14 @@ def vm_inventory_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB dialect), used by the tests as an independent statement of the rules ----
 
+
+def _exact_ratio_sql(num: str, den: str, scale: int = 2, out: str = "DECIMAL(12,2)") -> str:
+    """SQL text for num / den rounded half away from zero with integer arithmetic (den > 0)."""
+    k = 10 ** scale
+    return (f"(sign({num}) * ((abs(({num})::HUGEINT) * {2 * k} + ({den})::HUGEINT) // (2 * ({den})::HUGEINT))"
+            f"::DECIMAL(38,0) * 1e-{scale}::DECIMAL(10,{scale}))::{out}")
+
+
 _HOST_RUN_SQL = """
 WITH h AS (
     SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) *
@@ -430,15 +438,14 @@ HOST_CAPACITY_SQL = _HOST_RUN_SQL + """
 )
 SELECT vcenter_uuid, host_moid, collection_timestamp, host_name, cluster_name, location,
        cpu_total AS cpu_total_mhz, cpu_used AS cpu_used_mhz,
-       CASE WHEN cpu_total > 0 THEN round(cpu_used::DECIMAL(20,0) * 100 / cpu_total::DECIMAL(20,0), 2)::DECIMAL(12,2) END
-         AS cpu_usage_percent,
+       CASE WHEN cpu_total > 0 THEN """ + _exact_ratio_sql("cpu_used * 100", "cpu_total") + """ END AS cpu_usage_percent,
        cpu_status,
        mem_total AS memory_total_bytes, mem_used AS memory_used_bytes,
-       CASE WHEN mem_total > 0 THEN round(mem_used::DECIMAL(20,0) * 100 / mem_total::DECIMAL(20,0), 2)::DECIMAL(12,2) END
+       CASE WHEN mem_total > 0 THEN """ + _exact_ratio_sql("mem_used::HUGEINT * 100", "mem_total") + """ END
          AS memory_usage_percent,
        memory_status,
        cap AS storage_total_bytes, free AS storage_free_bytes,
-       CASE WHEN cap > 0 THEN round((cap - free)::DECIMAL(20,0) * 100 / cap::DECIMAL(20,0), 2)::DECIMAL(12,2) END
+       CASE WHEN cap > 0 THEN """ + _exact_ratio_sql("(cap - free)::HUGEINT * 100", "cap") + """ END
          AS storage_usage_percent,
        storage_status,
        CASE WHEN 'CRITICAL' IN (cpu_status, memory_status, storage_status) THEN 'CRITICAL'
@@ -446,3 +453,164 @@ SELECT vcenter_uuid, host_moid, collection_timestamp, host_name, cluster_name, l
          AS overall_status
 FROM s
 """
+
+_ROLLUPS_SQL = L._SAMPLES_SQL + """
+, rollups AS (
+    SELECT vcenter_uuid, entity_type, entity_moid, counter_id, counter_name, instance, window_end,
+           count(*) AS sample_count, avg(value) AS value_avg, min(value) AS value_min, max(value) AS value_max,
+           arg_max(value, sample_timestamp) AS value_last
+    FROM windowed GROUP BY ALL
+)
+"""
+
+HOST_METRICS_SQL = _ROLLUPS_SQL + """
+, w AS (
+    SELECT vcenter_uuid, entity_moid AS host_moid, window_end,
+      max(value_avg) FILTER (WHERE counter_name = 'cpu.usage.average') AS cpu,
+      max(value_avg) FILTER (WHERE counter_name = 'cpu.usagemhz.average') AS cpu_mhz,
+      max(value_avg) FILTER (WHERE counter_name = 'cpu.ready.summation') AS ready,
+      max(value_avg) FILTER (WHERE counter_name = 'mem.usage.average') AS mem,
+      max(value_avg) FILTER (WHERE counter_name = 'disk.read.average') AS rd,
+      max(value_avg) FILTER (WHERE counter_name = 'disk.write.average') AS wr,
+      max(value_avg) FILTER (WHERE counter_name = 'disk.deviceLatency.average') AS dev,
+      max(value_avg) FILTER (WHERE counter_name = 'disk.kernelLatency.average') AS ker,
+      max(value_avg) FILTER (WHERE counter_name = 'net.received.average') AS rx,
+      max(value_avg) FILTER (WHERE counter_name = 'net.transmitted.average') AS tx,
+      max(value_avg) FILTER (WHERE counter_name = 'power.power.average') AS pw
+    FROM rollups
+    WHERE entity_type = 'HostSystem' AND counter_name IN ('cpu.usage.average', 'cpu.usagemhz.average',
+      'cpu.ready.summation', 'mem.usage.average', 'disk.read.average', 'disk.write.average',
+      'disk.deviceLatency.average', 'disk.kernelLatency.average', 'net.received.average',
+      'net.transmitted.average', 'power.power.average')
+    GROUP BY ALL
+)
+SELECT vcenter_uuid, host_moid, window_end, cpu / 100 AS cpu_usage_percent, cpu_mhz AS cpu_usage_mhz,
+       ready AS cpu_ready_ms, mem / 100 AS memory_usage_percent, rd AS disk_read_kbps, wr AS disk_write_kbps,
+       dev AS disk_device_latency_ms, ker AS disk_kernel_latency_ms, dev + ker AS disk_total_latency_ms,
+       rx AS net_rx_kbps, tx AS net_tx_kbps, (rx + tx) * 8 / 1000 AS net_usage_mbps, pw AS power_watts
+FROM w
+"""
+
+VM_METRICS_SQL = _ROLLUPS_SQL + """
+, w AS (
+    SELECT vcenter_uuid, entity_moid AS vm_moid, window_end,
+      max(value_avg) FILTER (WHERE counter_name = 'cpu.usage.average') AS cpu,
+      max(value_avg) FILTER (WHERE counter_name = 'cpu.usagemhz.average') AS cpu_mhz,
+      max(value_avg) FILTER (WHERE counter_name = 'cpu.ready.summation') AS ready,
+      max(value_avg) FILTER (WHERE counter_name = 'mem.usage.average') AS mem,
+      max(value_avg) FILTER (WHERE counter_name = 'mem.active.average') AS act,
+      max(value_avg) FILTER (WHERE counter_name = 'disk.read.average') AS rd,
+      max(value_avg) FILTER (WHERE counter_name = 'disk.write.average') AS wr,
+      max(value_avg) FILTER (WHERE counter_name = 'net.received.average') AS rx,
+      max(value_avg) FILTER (WHERE counter_name = 'net.transmitted.average') AS tx,
+      max(value_avg) FILTER (WHERE counter_name = 'datastore.totalReadLatency.average') AS lat
+    FROM rollups
+    WHERE entity_type = 'VirtualMachine'
+      AND CASE WHEN starts_with(counter_name, 'datastore.') THEN instance = '*' ELSE instance = '' END
+    GROUP BY ALL
+)
+SELECT vcenter_uuid, vm_moid, window_end, cpu / 100 AS cpu_usage_percent, cpu_mhz AS cpu_usage_mhz,
+       ready AS cpu_ready_ms, mem / 100 / 100 AS memory_usage_ratio, act AS memory_active_kb,
+       rd AS disk_read_kbps, wr AS disk_write_kbps, rd + wr AS disk_total_kbps, rx AS net_rx_kbps,
+       tx AS net_tx_kbps, rx + tx AS net_total_kbps, lat AS datastore_read_latency_ms
+FROM w
+"""
+
+HOST_DATASTORE_SQL = """
+WITH h AS (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) * FROM host_snapshots),
+d AS (
+    SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp, ds.datastore_moid)
+           vcenter_uuid, host_moid, collection_timestamp, ds.datastore_moid AS datastore_moid,
+           ds.name AS datastore_name, ds.type AS datastore_type, ds.capacity AS capacity,
+           ds.free_space AS free_space, ds.accessible AS accessible
+    FROM (SELECT vcenter_uuid, host_moid, collection_timestamp, unnest(datastores) AS ds FROM h)
+)
+SELECT vcenter_uuid, host_moid, collection_timestamp, datastore_moid, datastore_name, datastore_type, capacity,
+       free_space, capacity - free_space AS used_bytes,
+       CASE WHEN capacity > 0 THEN """ + _exact_ratio_sql("(capacity - free_space)::HUGEINT * 100", "capacity") + """ END AS used_percent,
+       CASE WHEN capacity > 0 THEN """ + _exact_ratio_sql("free_space::HUGEINT * 100", "capacity") + """ END
+         AS free_percent,
+       CASE WHEN accessible = false THEN 'INACCESSIBLE'
+            WHEN NOT coalesce(capacity > 0, false) THEN 'UNKNOWN'
+            WHEN (capacity - free_space)::DECIMAL(38,0) * 100 >= capacity::DECIMAL(38,0) * 95 THEN 'CRITICAL'
+            WHEN (capacity - free_space)::DECIMAL(38,0) * 100 >= capacity::DECIMAL(38,0) * 85 THEN 'WARNING'
+            WHEN (capacity - free_space)::DECIMAL(38,0) * 100 >= capacity::DECIMAL(38,0) * 75 THEN 'ATTENTION'
+            ELSE 'HEALTHY' END AS health,
+       CASE WHEN capacity > 0 AND free_space::DECIMAL(38,0) * 100 < capacity::DECIMAL(38,0) * 5 THEN 'CRITICAL_LOW'
+            WHEN capacity > 0 AND free_space::DECIMAL(38,0) * 100 < capacity::DECIMAL(38,0) * 10 THEN 'LOW'
+            WHEN capacity > 0 AND free_space::DECIMAL(38,0) * 100 < capacity::DECIMAL(38,0) * 15 THEN 'MODERATE'
+            ELSE 'ADEQUATE' END AS free_band,
+       coalesce(lower(datastore_type) = 'vsan' OR contains(lower(datastore_name), 'ssd'), false) AS is_ssd
+FROM d
+"""
+
+HOST_INVENTORY_SQL = """
+WITH h AS (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) * FROM host_snapshots),
+names AS (
+    SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name FROM vc_objects
+    WHERE object_type IN ('Datacenter', 'ClusterComputeResource', 'HostSystem') GROUP BY ALL
+),
+vc AS (SELECT vcenter_uuid, arg_max(name, poll_time) AS name FROM vc_objects WHERE object_type = 'VCenter' GROUP BY ALL),
+ds AS (
+    SELECT vcenter_uuid, host_moid, collection_timestamp, d.datastore_moid AS moid, any_value(d.name) AS name,
+           any_value(d.capacity) AS cap, any_value(d.free_space) AS free
+    FROM (SELECT vcenter_uuid, host_moid, collection_timestamp, unnest(datastores) AS d FROM h) GROUP BY ALL
+),
+dsum AS (
+    SELECT vcenter_uuid, host_moid, collection_timestamp, count(DISTINCT moid)::INT AS n, sum(cap)::BIGINT AS cap,
+           sum(free)::BIGINT AS free,
+           CASE WHEN count(name) > 0 THEN string_agg(DISTINCT name, ', ' ORDER BY name) END AS names
+    FROM ds GROUP BY ALL
+)
+SELECT h.vcenter_uuid, h.host_moid, h.collection_timestamp, hn.name AS host_name, vc.name AS vcenter_name,
+       dn.name AS datacenter_name, cn.name AS cluster_name, split_part(cn.name, '-', 1) AS location,
+       CASE WHEN h.num_cpu_cores::BIGINT * h.cpu_mhz > 0 THEN """ + _exact_ratio_sql(
+    "h.runtime.overall_cpu_usage::HUGEINT * 100", "h.num_cpu_cores::BIGINT * h.cpu_mhz") + """ END
+         AS cpu_usage_percent,
+       CASE WHEN h.memory_size > 0 THEN """ + _exact_ratio_sql(
+    "h.runtime.overall_memory_usage::HUGEINT * 104857600", "h.memory_size") + """ END AS memory_usage_percent,
+       """ + _exact_ratio_sql("h.num_cpu_cores::BIGINT * h.cpu_mhz - h.runtime.overall_cpu_usage", "1000",
+                              out="DECIMAL(14,2)") + """ AS cpu_free_ghz,
+       """ + _exact_ratio_sql("h.memory_size - h.runtime.overall_memory_usage::BIGINT * 1048576", "1073741824",
+                              out="DECIMAL(14,2)") + """ AS memory_free_gb,
+       CASE WHEN h.runtime.uptime > 0 THEN """ + _exact_ratio_sql("h.runtime.uptime", "86400", 1, "DECIMAL(10,1)") + """ END AS uptime_days,
+       coalesce(d.n, 0)::INT AS datastore_count, d.cap AS datastore_capacity, d.free AS datastore_free_space,
+       d.names AS datastore_names
+FROM h
+LEFT JOIN names hn ON hn.vcenter_uuid = h.vcenter_uuid AND hn.moid = h.host_moid
+LEFT JOIN names dn ON dn.vcenter_uuid = h.vcenter_uuid AND dn.moid = h.datacenter_moid
+LEFT JOIN names cn ON cn.vcenter_uuid = h.vcenter_uuid AND cn.moid = h.cluster_moid
+LEFT JOIN vc ON vc.vcenter_uuid = h.vcenter_uuid
+LEFT JOIN dsum d ON d.vcenter_uuid = h.vcenter_uuid AND d.host_moid = h.host_moid
+    AND d.collection_timestamp = h.collection_timestamp
+"""
+
+VM_INVENTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (vcenter_uuid, vm_moid, collection_timestamp) * FROM vm_snapshots WHERE NOT template),
+names AS (
+    SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name FROM vc_objects
+    WHERE object_type IN ('Datacenter', 'ClusterComputeResource', 'HostSystem') GROUP BY ALL
+)
+SELECT v.vcenter_uuid, v.vm_moid, v.collection_timestamp, v.name AS vm_name, hn.name AS host_name,
+       cn.name AS cluster_name, dn.name AS datacenter_name, v.runtime.power_state AS power_state, v.num_cpu,
+       v.memory_size_mb,
+       CASE WHEN v.max_cpu_usage > 0 THEN """ + _exact_ratio_sql("v.runtime.overall_cpu_usage::HUGEINT * 100",
+                                                                "v.max_cpu_usage") + """ END AS cpu_usage_percent,
+       CASE WHEN v.memory_size_mb > 0 THEN """ + _exact_ratio_sql("v.runtime.guest_memory_usage::HUGEINT * 100",
+                                                                 "v.memory_size_mb") + """ END
+         AS memory_usage_percent,
+       coalesce(list_sum(list_transform(v.datastores, lambda d: coalesce(d.committed, 0))), 0)::BIGINT
+         AS committed_bytes,
+       coalesce(list_sum(list_transform(v.datastores, lambda d: coalesce(d.uncommitted, 0))), 0)::BIGINT
+         AS uncommitted_bytes,
+       (coalesce(list_sum(list_transform(v.datastores, lambda d: coalesce(d.committed, 0))), 0)
+        + coalesce(list_sum(list_transform(v.datastores, lambda d: coalesce(d.uncommitted, 0))), 0))::BIGINT
+         AS provisioned_bytes,
+       CASE WHEN len(list_filter(list_transform(v.datastores, lambda d: d.name), lambda n: n IS NOT NULL)) > 0
+            THEN array_to_string(list_sort(list_distinct(list_filter(list_transform(v.datastores, lambda d: d.name),
+                 lambda n: n IS NOT NULL))), ', ') END AS datastore_names
+FROM v
+LEFT JOIN names hn ON hn.vcenter_uuid = v.vcenter_uuid AND hn.moid = v.host_moid
+LEFT JOIN names cn ON cn.vcenter_uuid = v.vcenter_uuid AND cn.moid = v.cluster_moid
+LEFT JOIN names dn ON dn.vcenter_uuid = v.vcenter_uuid AND dn.moid = v.datacenter_moid
+"""
