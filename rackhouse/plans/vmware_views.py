@@ -614,3 +614,104 @@ LEFT JOIN names hn ON hn.vcenter_uuid = v.vcenter_uuid AND hn.moid = v.host_moid
 LEFT JOIN names cn ON cn.vcenter_uuid = v.vcenter_uuid AND cn.moid = v.cluster_moid
 LEFT JOIN names dn ON dn.vcenter_uuid = v.vcenter_uuid AND dn.moid = v.datacenter_moid
 """
+
+HOST_POWER_SQL = _ROLLUPS_SQL + """
+, h AS (
+    SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) vcenter_uuid, host_moid, collection_timestamp,
+           num_cpu_cores::BIGINT * cpu_mhz AS cpu_total,
+           to_timestamp((epoch_us(collection_timestamp) // 900000000) * 900) AS window_end
+    FROM host_snapshots
+),
+p AS (
+    SELECT vcenter_uuid, entity_moid AS host_moid, window_end,
+           avg(value_avg) FILTER (WHERE counter_name = 'power.power.average') AS pavg,
+           min(value_min) FILTER (WHERE counter_name = 'power.power.average') AS pmin,
+           max(value_max) FILTER (WHERE counter_name = 'power.power.average') AS pmax,
+           max(value_last) FILTER (WHERE counter_name = 'power.energy.summation') AS joules,
+           avg(value_avg) FILTER (WHERE counter_name = 'power.powerCap.average') AS cap
+    FROM rollups WHERE entity_type = 'HostSystem' AND instance = '' GROUP BY ALL
+),
+j AS (SELECT h.*, p.pavg, p.pmin, p.pmax, p.joules, p.cap FROM h LEFT JOIN p USING (vcenter_uuid, host_moid, window_end))
+SELECT vcenter_uuid, host_moid, collection_timestamp,
+       round(pavg, 2)::DECIMAL(14,2) AS power_avg_watts, pmin::DECIMAL(14,2) AS power_min_watts,
+       pmax::DECIMAL(14,2) AS power_max_watts, round(cap, 2)::DECIMAL(14,2) AS power_cap_watts,
+       """ + _exact_ratio_sql("joules", "3600000", 3, "DECIMAL(14,3)") + """ AS energy_total_kwh,
+       CASE WHEN pavg > 0 AND cpu_total > 0 THEN round(pavg / (cpu_total / 1000.0), 2)::DECIMAL(14,2) END
+         AS watts_per_ghz,
+       CASE WHEN cap > 0 THEN round(pavg / cap * 100, 2)::DECIMAL(12,2) END AS cap_usage_percent,
+       CASE WHEN pavg IS NULL THEN 'NO_DATA'
+            WHEN cap > 0 AND pavg >= cap * 0.95 THEN 'CRITICAL_NEAR_CAP'
+            WHEN cap > 0 AND pavg >= cap * 0.85 THEN 'WARNING_HIGH_CAP'
+            WHEN pavg > 500 THEN 'HIGH_CONSUMPTION' WHEN pavg > 300 THEN 'MEDIUM_CONSUMPTION'
+            WHEN pavg > 0 THEN 'NORMAL_CONSUMPTION' ELSE 'IDLE_OR_OFF' END AS power_status,
+       CASE WHEN pavg > 0 THEN CASE WHEN (pmax - pmin) / pavg * 100 < 10 THEN 'STABLE'
+                                    WHEN (pmax - pmin) / pavg * 100 < 25 THEN 'MODERATE' ELSE 'VARIABLE' END
+       END AS power_stability
+FROM j
+"""
+
+HOST_HEALTH_SQL = _ROLLUPS_SQL + """
+, m AS (
+    SELECT vcenter_uuid, entity_moid AS host_moid, window_end,
+           max(value_avg) FILTER (WHERE counter_name = 'cpu.usage.average') / 100 AS cpu_util,
+           max(value_avg) FILTER (WHERE counter_name = 'disk.deviceLatency.average')
+           + max(value_avg) FILTER (WHERE counter_name = 'disk.kernelLatency.average') AS lat
+    FROM rollups WHERE entity_type = 'HostSystem' GROUP BY ALL
+),
+h AS (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) * FROM host_snapshots),
+names AS (SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name FROM vc_objects
+          WHERE object_type = 'HostSystem' GROUP BY ALL),
+ds AS (
+    SELECT vcenter_uuid, host_moid, collection_timestamp, sum(cap)::BIGINT AS cap, sum(free)::BIGINT AS free
+    FROM (SELECT vcenter_uuid, host_moid, collection_timestamp, d.datastore_moid, any_value(d.capacity) AS cap,
+                 any_value(d.free_space) AS free
+          FROM (SELECT vcenter_uuid, host_moid, collection_timestamp, unnest(datastores) AS d FROM h) GROUP BY ALL)
+    GROUP BY ALL
+),
+b AS (
+    SELECT h.vcenter_uuid, h.host_moid, h.collection_timestamp, n.name AS host_name,
+           h.runtime.connection_state AS conn, h.runtime.power_state AS pw, h.runtime.in_maintenance_mode AS maint,
+           h.runtime.in_quarantine_mode AS quar, h.runtime.overall_status AS st, h.runtime.uptime AS up,
+           h.num_cpu_cores::BIGINT * h.cpu_mhz AS cpu_total, h.runtime.overall_cpu_usage AS cpu_used,
+           h.memory_size AS mem_total, h.runtime.overall_memory_usage::BIGINT * 1048576 AS mem_used,
+           ds.cap, ds.free, m.cpu_util, m.lat
+    FROM h
+    LEFT JOIN names n ON n.vcenter_uuid = h.vcenter_uuid AND n.moid = h.host_moid
+    LEFT JOIN ds ON ds.vcenter_uuid = h.vcenter_uuid AND ds.host_moid = h.host_moid
+        AND ds.collection_timestamp = h.collection_timestamp
+    LEFT JOIN m ON m.vcenter_uuid = h.vcenter_uuid AND m.host_moid = h.host_moid
+        AND m.window_end = to_timestamp((epoch_us(h.collection_timestamp) // 900000000) * 900)
+),
+hs AS (
+    SELECT *,
+      CASE WHEN NOT coalesce(cpu_total > 0, false) THEN 'UNKNOWN'
+           WHEN cpu_used::HUGEINT * 100 >= cpu_total::HUGEINT * 95 THEN 'CRITICAL'
+           WHEN cpu_used::HUGEINT * 100 >= cpu_total::HUGEINT * 85 THEN 'WARNING' ELSE 'OK' END AS cpu_health,
+      CASE WHEN NOT coalesce(mem_total > 0, false) THEN 'UNKNOWN'
+           WHEN mem_used::HUGEINT * 100 >= mem_total::HUGEINT * 95 THEN 'CRITICAL'
+           WHEN mem_used::HUGEINT * 100 >= mem_total::HUGEINT * 85 THEN 'WARNING' ELSE 'OK' END AS memory_health,
+      CASE WHEN NOT coalesce(cap > 0, false) THEN 'UNKNOWN'
+           WHEN (cap - free)::HUGEINT * 100 >= cap::HUGEINT * 95 THEN 'CRITICAL'
+           WHEN (cap - free)::HUGEINT * 100 >= cap::HUGEINT * 85 THEN 'WARNING' ELSE 'OK' END AS storage_health,
+      CASE WHEN cpu_util >= 90 THEN 'CRITICAL' WHEN cpu_util >= 75 THEN 'WARNING'
+           WHEN cpu_util IS NOT NULL THEN 'OK' ELSE 'NO_DATA' END AS cpu_perf_status,
+      CASE WHEN lat >= 50 THEN 'CRITICAL' WHEN lat >= 20 THEN 'WARNING'
+           WHEN lat IS NOT NULL THEN 'OK' ELSE 'NO_DATA' END AS disk_latency_status
+    FROM b
+)
+SELECT vcenter_uuid, host_moid, collection_timestamp, host_name,
+       CASE WHEN conn != 'connected' THEN 'CRITICAL' WHEN pw != 'poweredOn' THEN 'WARNING'
+            WHEN maint THEN 'MAINTENANCE' WHEN quar THEN 'QUARANTINE'
+            WHEN st LIKE '%red%' THEN 'CRITICAL' WHEN st LIKE '%yellow%' THEN 'WARNING'
+            WHEN st LIKE '%green%' THEN 'OK' ELSE 'UNKNOWN' END AS state,
+       cpu_health, memory_health, storage_health, cpu_perf_status, disk_latency_status,
+       CASE WHEN up < 3600 THEN 'RECENTLY_REBOOTED' WHEN up < 86400 THEN 'UPTIME_LOW' ELSE 'UPTIME_OK' END
+         AS uptime_status,
+       CASE WHEN conn != 'connected' OR pw = 'poweredOff'
+                 OR 'CRITICAL' IN (cpu_health, memory_health, storage_health, cpu_perf_status, disk_latency_status)
+            THEN 'CRITICAL'
+            WHEN maint OR 'WARNING' IN (cpu_health, memory_health, storage_health, cpu_perf_status, disk_latency_status)
+            THEN 'WARNING'
+            WHEN conn = 'connected' AND pw = 'poweredOn' THEN 'OK' ELSE 'UNKNOWN' END AS summary_status
+FROM hs
+"""
