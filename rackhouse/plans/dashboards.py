@@ -18,7 +18,7 @@ from rackhouse.operators.ordering import top_k, with_position
 from rackhouse.plans import vmware_load as L
 from rackhouse.plans import vmware_views as V
 from rackhouse.plans.vmware_discovery import newest_names, object_tree
-from rackhouse.plans.vmware_rollups import DEFAULT_AS_OF, host_inventory_newest
+from rackhouse.plans.vmware_rollups import DEFAULT_AS_OF, HOST_INVENTORY_LATEST_SQL, host_inventory_newest
 
 DEFAULT_START = datetime(2026, 3, 2, 0, 0, 0)
 DEFAULT_END = datetime(2026, 3, 4, 0, 0, 0)
@@ -167,3 +167,43 @@ def dashboard_filter_options(spark: SparkSession, root: str, vcenters: Sequence[
                              datacenters: Sequence[str] = (), locations: Sequence[str] = (),
                              clusters: Sequence[str] = (), hosts: Sequence[str] = ()) -> DataFrame:
     return filter_options(Tables(spark, root).vc_objects, vcenters, datacenters, locations, clusters, hosts)
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+DASHBOARD_KPIS_SQL = """
+WITH h AS (
+    SELECT * FROM (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) * FROM host_snapshots) x
+    WHERE collection_timestamp = (SELECT max(collection_timestamp) FROM host_snapshots y
+                                  WHERE y.vcenter_uuid = x.vcenter_uuid)
+),
+v AS (
+    SELECT * FROM vm_snapshots x
+    WHERE NOT template AND collection_timestamp = (SELECT max(collection_timestamp) FROM vm_snapshots y
+                                                   WHERE y.vcenter_uuid = x.vcenter_uuid)
+)
+SELECT (SELECT count(DISTINCT (vcenter_uuid, datacenter_moid)) FROM h) AS datacenters,
+       (SELECT count(DISTINCT (vcenter_uuid, cluster_moid)) FROM h WHERE cluster_moid IS NOT NULL) AS clusters,
+       (SELECT count(DISTINCT (vcenter_uuid, host_moid)) FROM h) AS hosts,
+       (SELECT count(DISTINCT (vcenter_uuid, host_moid)) FROM h WHERE runtime.connection_state = 'connected')
+         AS hosts_connected,
+       (SELECT count(DISTINCT (vcenter_uuid, host_moid)) FROM h WHERE runtime.in_maintenance_mode) AS hosts_maintenance,
+       (SELECT count(DISTINCT (vcenter_uuid, vm_moid)) FROM v) AS vms,
+       (SELECT count(DISTINCT (vcenter_uuid, vm_moid)) FROM v WHERE runtime.power_state = 'poweredOn') AS vms_powered_on
+"""
+
+DASHBOARD_TOP_K_SQL = "WITH latest AS (" + HOST_INVENTORY_LATEST_SQL + """)
+SELECT (row_number() OVER (ORDER BY coalesce(cpu_usage_percent, 0) DESC, vcenter_uuid, host_moid))::INT AS rank,
+       vcenter_uuid, host_moid, host_name, coalesce(cpu_usage_percent, 0)::DECIMAL(12,2) AS value
+FROM latest
+ORDER BY rank
+LIMIT 20
+"""
+
+DASHBOARD_TIME_SERIES_SQL = "WITH wide AS (" + V.HOST_METRICS_SQL + """),
+names AS (SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name FROM vc_objects
+          WHERE object_type = 'HostSystem' GROUP BY ALL)
+SELECT w.window_end AS time, w.vcenter_uuid, w.host_moid, n.name AS entity_name, w.cpu_usage_percent AS value
+FROM wide w JOIN names n ON n.vcenter_uuid = w.vcenter_uuid AND n.moid = w.host_moid
+WHERE w.window_end BETWEEN TIMESTAMPTZ '2026-03-02 00:00:00+00' AND TIMESTAMPTZ '2026-03-04 00:00:00+00'
+"""

@@ -114,3 +114,13 @@ def latest_views_refresh(spark: SparkSession, root: str, as_of: datetime = DEFAU
     t = Tables(spark, root)
     target = target or scratch_path(spark, "latest-views")
     return refresh_views(spark, latest_view_builders(t, as_of), target, LATEST_VIEWS)
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+RETENTION_SPLIT_SQL = L._SAMPLES_SQL + """
+SELECT CAST(sample_timestamp AS DATE) AS sample_date,
+       sample_timestamp < TIMESTAMPTZ '2026-03-04 00:00:00+00' - INTERVAL 90 DAY AS expired,
+       count(*) AS sample_rows
+FROM samples GROUP BY ALL
+"""

@@ -358,3 +358,185 @@ def host_vm_interval_report(spark: SparkSession, root: str) -> DataFrame:
 def cluster_dc_interval_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return interval_cluster_dc(t.host_snapshots, stats_from(t))
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+_HOST_STATS_SQL = L._SAMPLES_SQL + """
+, stats AS (
+    SELECT vcenter_uuid, entity_type, entity_moid, counter_name, window_end,
+           avg(value) / CASE WHEN any_value(unit) = 'percent' THEN 100 ELSE 1 END AS stat_avg,
+           min(value) / CASE WHEN any_value(unit) = 'percent' THEN 100.0 ELSE 1.0 END AS stat_min,
+           max(value) / CASE WHEN any_value(unit) = 'percent' THEN 100.0 ELSE 1.0 END AS stat_max
+    FROM windowed WHERE in_catalog GROUP BY ALL
+),
+hs AS (
+    SELECT vcenter_uuid, entity_moid AS host_moid, window_end,
+           max(stat_avg) FILTER (WHERE counter_name = 'cpu.usage.average') AS cpu_avg,
+           min(stat_min) FILTER (WHERE counter_name = 'cpu.usage.average') AS cpu_min,
+           max(stat_max) FILTER (WHERE counter_name = 'cpu.usage.average') AS cpu_max,
+           max(stat_avg) FILTER (WHERE counter_name = 'mem.usage.average') AS mem_avg,
+           min(stat_min) FILTER (WHERE counter_name = 'mem.usage.average') AS mem_min,
+           max(stat_max) FILTER (WHERE counter_name = 'mem.usage.average') AS mem_max,
+           sum(stat_avg) FILTER (WHERE counter_name IN ('disk.read.average', 'disk.write.average')) AS disk_avg,
+           sum(stat_min) FILTER (WHERE counter_name IN ('disk.read.average', 'disk.write.average')) AS disk_min,
+           sum(stat_max) FILTER (WHERE counter_name IN ('disk.read.average', 'disk.write.average')) AS disk_max,
+           sum(stat_avg) FILTER (WHERE counter_name = 'net.usage.average') AS net_avg,
+           sum(stat_min) FILTER (WHERE counter_name = 'net.usage.average') AS net_min,
+           sum(stat_max) FILTER (WHERE counter_name = 'net.usage.average') AS net_max
+    FROM stats WHERE entity_type = 'HostSystem' GROUP BY ALL
+),
+m AS (
+    SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp)
+           vcenter_uuid, collection_timestamp, datacenter_moid, cluster_moid, host_moid, datastores,
+           coalesce(num_cpu_cores, 0)::BIGINT * coalesce(cpu_mhz, 0) AS cpu_cap,
+           coalesce(runtime.overall_cpu_usage, 0)::BIGINT AS cpu_used, coalesce(memory_size, 0) AS mem_cap,
+           coalesce(runtime.overall_memory_usage, 0)::BIGINT * 1048576 AS mem_used,
+           to_timestamp((epoch_us(collection_timestamp) // 900000000) * 900) AS window_end
+    FROM host_snapshots
+),
+vms AS (SELECT DISTINCT vcenter_uuid, collection_timestamp, host_moid, vm_moid FROM vm_snapshots WHERE NOT template)
+"""
+
+
+def _rollup_sql(group: str, zero_stats: bool) -> str:
+    z = (lambda c: f"coalesce({c}, 0.0)") if zero_stats else (lambda c: c)
+    where = "WHERE cluster_moid IS NOT NULL" if group == "cluster_moid" else ""
+    stat_cols = ["cpu_avg", "cpu_min", "cpu_max", "mem_avg", "mem_min", "mem_max", "disk_avg_kbps"]
+    stat_cols += (["net_avg_kbps"] if zero_stats else ["disk_min_kbps", "disk_max_kbps", "net_avg_kbps",
+                                                       "net_min_kbps", "net_max_kbps"])
+    return _HOST_STATS_SQL + f"""
+, mm AS (SELECT * FROM m {where}),
+cap AS (
+    SELECT vcenter_uuid, {group}, collection_timestamp, count(DISTINCT host_moid) AS host_count,
+           count(DISTINCT cluster_moid) AS cluster_count, sum(cpu_cap)::BIGINT AS cpu_capacity_mhz,
+           sum(cpu_used)::BIGINT AS cpu_used_mhz, sum(mem_cap)::BIGINT AS memory_capacity_bytes,
+           sum(mem_used)::BIGINT AS memory_used_bytes
+    FROM mm GROUP BY ALL
+),
+sto AS (
+    SELECT vcenter_uuid, {group}, collection_timestamp, sum(cap)::BIGINT AS c, (sum(cap) - sum(free))::BIGINT AS u
+    FROM (SELECT vcenter_uuid, {group}, collection_timestamp, d.datastore_moid, max(d.capacity) AS cap,
+                 max(d.free_space) AS free
+          FROM (SELECT vcenter_uuid, {group}, collection_timestamp, unnest(datastores) AS d FROM mm) GROUP BY ALL)
+    GROUP BY ALL
+),
+vmc AS (
+    SELECT mm.vcenter_uuid, mm.{group}, mm.collection_timestamp, count(DISTINCT vms.vm_moid) AS vm_count
+    FROM vms JOIN mm ON mm.vcenter_uuid = vms.vcenter_uuid AND mm.collection_timestamp = vms.collection_timestamp
+        AND mm.host_moid = vms.host_moid
+    GROUP BY ALL
+),
+st AS (
+    SELECT mm.vcenter_uuid, mm.{group}, mm.collection_timestamp,
+           avg(cpu_avg) AS cpu_avg, min(cpu_min) AS cpu_min, max(cpu_max) AS cpu_max,
+           avg(mem_avg) AS mem_avg, min(mem_min) AS mem_min, max(mem_max) AS mem_max,
+           sum(disk_avg) AS disk_avg_kbps, sum(disk_min) AS disk_min_kbps, sum(disk_max) AS disk_max_kbps,
+           sum(net_avg) AS net_avg_kbps, sum(net_min) AS net_min_kbps, sum(net_max) AS net_max_kbps
+    FROM mm JOIN hs ON hs.vcenter_uuid = mm.vcenter_uuid AND hs.host_moid = mm.host_moid
+        AND hs.window_end = mm.window_end
+    GROUP BY ALL
+)
+SELECT cap.vcenter_uuid, cap.{group}, cap.collection_timestamp,
+       {"cap.cluster_count, " if zero_stats else ""}cap.host_count, coalesce(vmc.vm_count, 0) AS vm_count,
+       cap.cpu_capacity_mhz, cap.cpu_used_mhz, cap.memory_capacity_bytes, cap.memory_used_bytes,
+       coalesce(sto.c, 0) AS storage_capacity_bytes, coalesce(sto.u, 0) AS storage_used_bytes,
+       {", ".join(f"{z('st.' + c)} AS {c}" for c in stat_cols)}
+FROM cap
+LEFT JOIN sto ON sto.vcenter_uuid = cap.vcenter_uuid AND sto.{group} = cap.{group}
+    AND sto.collection_timestamp = cap.collection_timestamp
+LEFT JOIN vmc ON vmc.vcenter_uuid = cap.vcenter_uuid AND vmc.{group} = cap.{group}
+    AND vmc.collection_timestamp = cap.collection_timestamp
+LEFT JOIN st ON st.vcenter_uuid = cap.vcenter_uuid AND st.{group} = cap.{group}
+    AND st.collection_timestamp = cap.collection_timestamp
+"""
+
+
+CLUSTER_ROLLUP_SQL = _rollup_sql("cluster_moid", zero_stats=False)
+DATACENTER_ROLLUP_SQL = _rollup_sql("datacenter_moid", zero_stats=True)
+
+_NEWEST_HOSTS_SQL = """
+WITH h AS (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) * FROM host_snapshots),
+newest AS (SELECT vcenter_uuid, max(collection_timestamp) AS ts FROM h GROUP BY ALL),
+hn AS (
+    SELECT h.vcenter_uuid, h.datacenter_moid, h.cluster_moid, h.host_moid,
+           h.runtime.connection_state AS conn, h.runtime.in_maintenance_mode AS maint,
+           coalesce(h.num_cpu_cores, 0)::BIGINT * coalesce(h.cpu_mhz, 0) AS cpu_cap,
+           coalesce(h.runtime.overall_cpu_usage, 0)::BIGINT AS cpu_used, coalesce(h.memory_size, 0) AS mem_cap,
+           coalesce(h.runtime.overall_memory_usage, 0)::BIGINT * 1048576 AS mem_used
+    FROM h JOIN newest ON newest.vcenter_uuid = h.vcenter_uuid AND newest.ts = h.collection_timestamp
+),
+objs AS (
+    SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name, any_value(object_type) AS object_type
+    FROM vc_objects WHERE NOT coalesce(is_template, false) GROUP BY vcenter_uuid, moid
+)
+"""
+
+CLUSTER_LATEST_SQL = _NEWEST_HOSTS_SQL + """
+, a AS (
+    SELECT vcenter_uuid, cluster_moid, count(DISTINCT host_moid) AS host_total,
+           count(DISTINCT host_moid) FILTER (WHERE conn = 'connected') AS hosts_connected,
+           count(DISTINCT host_moid) FILTER (WHERE maint) AS hosts_maintenance,
+           count(DISTINCT host_moid) FILTER (WHERE conn != 'connected') AS hosts_disconnected,
+           sum(cpu_cap) AS cc, sum(cpu_used) AS cu, sum(mem_cap) AS mc, sum(mem_used) AS mu
+    FROM hn WHERE cluster_moid IS NOT NULL GROUP BY ALL
+),
+j AS (
+    SELECT o.vcenter_uuid, o.moid AS cluster_moid, o.name AS cluster_name,
+           coalesce(a.host_total, 0) AS host_total, coalesce(a.hosts_connected, 0) AS hosts_connected,
+           coalesce(a.hosts_maintenance, 0) AS hosts_maintenance,
+           coalesce(a.hosts_disconnected, 0) AS hosts_disconnected,
+           coalesce(a.cc, 0)::BIGINT AS cc, coalesce(a.cu, 0)::BIGINT AS cu, coalesce(a.mc, 0)::BIGINT AS mc,
+           coalesce(a.mu, 0)::BIGINT AS mu
+    FROM objs o LEFT JOIN a ON a.vcenter_uuid = o.vcenter_uuid AND a.cluster_moid = o.moid
+    WHERE o.object_type = 'ClusterComputeResource'
+)
+SELECT vcenter_uuid, cluster_moid, cluster_name, host_total, hosts_connected, hosts_maintenance, hosts_disconnected,
+       cc AS cpu_capacity_mhz, cu AS cpu_used_mhz, cc - cu AS cpu_free_mhz, mc AS memory_capacity_bytes,
+       mu AS memory_used_bytes, mc - mu AS memory_free_bytes,
+       CASE WHEN cc > 0 THEN """ + V._exact_ratio_sql("cu::HUGEINT * 100", "cc") + """ END AS cpu_percent,
+       CASE WHEN mc > 0 THEN """ + V._exact_ratio_sql("mu::HUGEINT * 100", "mc") + """ END AS memory_percent
+FROM j
+"""
+
+DATACENTER_LATEST_SQL = _NEWEST_HOSTS_SQL + """
+, a AS (
+    SELECT vcenter_uuid, datacenter_moid, count(DISTINCT cluster_moid) AS cluster_count,
+           count(DISTINCT host_moid) AS host_total,
+           count(DISTINCT host_moid) FILTER (WHERE conn = 'connected') AS hosts_connected,
+           sum(cpu_cap) AS cc, sum(cpu_used) AS cu, sum(mem_cap) AS mc, sum(mem_used) AS mu
+    FROM hn GROUP BY ALL
+),
+locs AS (
+    SELECT hn.vcenter_uuid, hn.datacenter_moid,
+           list_sort(list_distinct(list(split_part(o.name, '-', 1)) FILTER (WHERE o.name IS NOT NULL))) AS locations
+    FROM (SELECT DISTINCT vcenter_uuid, datacenter_moid, cluster_moid FROM hn) hn
+    JOIN objs o ON o.vcenter_uuid = hn.vcenter_uuid AND o.moid = hn.cluster_moid
+        AND o.object_type = 'ClusterComputeResource'
+    GROUP BY ALL
+),
+j AS (
+    SELECT o.vcenter_uuid, o.moid AS datacenter_moid, o.name AS datacenter_name,
+           coalesce(a.cluster_count, 0) AS cluster_count, coalesce(a.host_total, 0) AS host_total,
+           coalesce(a.hosts_connected, 0) AS hosts_connected,
+           coalesce(a.cc, 0)::BIGINT AS cc, coalesce(a.cu, 0)::BIGINT AS cu, coalesce(a.mc, 0)::BIGINT AS mc,
+           coalesce(a.mu, 0)::BIGINT AS mu, locs.locations
+    FROM objs o
+    LEFT JOIN a ON a.vcenter_uuid = o.vcenter_uuid AND a.datacenter_moid = o.moid
+    LEFT JOIN locs ON locs.vcenter_uuid = o.vcenter_uuid AND locs.datacenter_moid = o.moid
+    WHERE o.object_type = 'Datacenter'
+)
+SELECT vcenter_uuid, datacenter_moid, datacenter_name, cluster_count, host_total, hosts_connected,
+       cc AS cpu_capacity_mhz, cu AS cpu_used_mhz, mc AS memory_capacity_bytes, mu AS memory_used_bytes,
+       CASE WHEN cc > 0 THEN """ + V._exact_ratio_sql("cu::HUGEINT * 100", "cc") + """ END AS cpu_percent,
+       CASE WHEN mc > 0 THEN """ + V._exact_ratio_sql("mu::HUGEINT * 100", "mc") + """ END AS memory_percent,
+       CASE WHEN len(locations) > 0 THEN locations END AS locations
+FROM j
+"""
+
+HOST_INVENTORY_LATEST_SQL = "WITH inv AS (" + V.HOST_INVENTORY_SQL + """),
+newest AS (SELECT vcenter_uuid, max(collection_timestamp) AS ts FROM host_snapshots GROUP BY ALL)
+SELECT inv.vcenter_uuid, host_moid, collection_timestamp, host_name, cluster_name, cpu_usage_percent,
+       memory_usage_percent, datastore_count, datastore_names, TIMESTAMP '2026-03-04 00:00:00' AS materialized_at
+FROM inv JOIN newest ON newest.vcenter_uuid = inv.vcenter_uuid AND newest.ts = inv.collection_timestamp
+"""
