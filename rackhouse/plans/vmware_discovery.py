@@ -148,6 +148,17 @@ def discovery_current(objects: DataFrame, current: DataFrame | None = None) -> D
                          "first_observed", "last_observed")
 
 
+def current_objects(objects: DataFrame, types: list[str]) -> DataFrame:
+    """Current (vcenter_uuid, moid, name) of tracked objects of ``types``, without parent links.
+
+    The same rows as the discovery current state for those types, for jobs
+    that need names only and so skip the walk up the tree.
+    """
+    src = objects.filter(F.col("object_type").isin(types) & ~F.coalesce(F.col("is_template"), F.lit(False)))
+    return latest_per_key(src.select("vcenter_uuid", "moid", "poll_time", "object_type", "name"),
+                          ["vcenter_uuid", "moid"], ["poll_time"]).drop("poll_time")
+
+
 def newest_names(objects: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Name of each object at its newest poll: ``vcenter_uuid, moid, object_type, name``."""
     src = objects if types is None else objects.filter(F.col("object_type").isin(types))
@@ -255,3 +266,92 @@ def cluster_inventory_report(spark: SparkSession, root: str) -> DataFrame:
 def datacenter_inventory_report(spark: SparkSession, root: str) -> DataFrame:
     """Datacenter inventory per discovery poll."""
     return datacenter_inventory(Tables(spark, root).vc_objects)
+
+
+# ---- reference SQL (DuckDB dialect, recursive CTEs), used by the tests ----
+
+_OBJECTS_SQL = """
+WITH RECURSIVE o AS (
+    SELECT DISTINCT ON (poll_time, vcenter_uuid, moid) *
+    FROM vc_objects ORDER BY poll_time, vcenter_uuid, moid, object_type DESC, name DESC
+),
+"""
+
+OBJECT_HIERARCHY_SQL = _OBJECTS_SQL + """
+walk(poll_time, vcenter_uuid, start, object_type, cur, dc, cl, host, depth) AS (
+    SELECT poll_time, vcenter_uuid, moid, object_type,
+           CASE WHEN object_type = 'VirtualMachine' THEN host_moid ELSE parent_moid END,
+           NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, 0
+    FROM o
+    WHERE object_type IN ('Datacenter', 'ClusterComputeResource', 'HostSystem')
+       OR (object_type = 'VirtualMachine' AND NOT coalesce(is_template, false))
+    UNION ALL
+    SELECT w.poll_time, w.vcenter_uuid, w.start, w.object_type, p.parent_moid,
+           coalesce(w.dc, CASE WHEN p.object_type = 'Datacenter' THEN p.moid END),
+           coalesce(w.cl, CASE WHEN p.object_type = 'ClusterComputeResource' THEN p.moid END),
+           coalesce(w.host, CASE WHEN p.object_type = 'HostSystem' THEN p.moid END),
+           w.depth + 1
+    FROM walk w JOIN o p ON p.poll_time = w.poll_time AND p.vcenter_uuid = w.vcenter_uuid AND p.moid = w.cur
+    WHERE w.depth < 1000
+)
+SELECT poll_time, vcenter_uuid, start AS moid, object_type, dc AS datacenter_moid, cl AS cluster_moid,
+       host AS host_moid, depth::INT AS depth
+FROM walk
+QUALIFY row_number() OVER (PARTITION BY poll_time, vcenter_uuid, start ORDER BY depth DESC) = 1
+"""
+
+VM_FOLDER_PATHS_SQL = _OBJECTS_SQL + """
+walk(poll_time, vcenter_uuid, vm, cur, names, done, depth) AS (
+    SELECT poll_time, vcenter_uuid, moid, parent_moid, []::VARCHAR[], false, 0
+    FROM o WHERE object_type = 'VirtualMachine'
+    UNION ALL
+    SELECT w.poll_time, w.vcenter_uuid, w.vm, p.parent_moid,
+           CASE WHEN p.object_type = 'Folder' AND p.name NOT IN ('vm', 'Datacenters', 'host', 'network', 'datastore')
+                THEN list_prepend(p.name, w.names) ELSE w.names END,
+           p.object_type = 'Datacenter', w.depth + 1
+    FROM walk w JOIN o p ON p.poll_time = w.poll_time AND p.vcenter_uuid = w.vcenter_uuid AND p.moid = w.cur
+    WHERE NOT w.done AND w.depth < 1000
+)
+SELECT poll_time, vcenter_uuid, vm AS vm_moid, array_to_string(names, '/') AS folder_path
+FROM walk
+QUALIFY row_number() OVER (PARTITION BY poll_time, vcenter_uuid, vm ORDER BY depth DESC) = 1
+"""
+
+DISCOVERY_SYNC_SQL = _OBJECTS_SQL + """
+tracked AS (
+    SELECT * FROM o
+    WHERE object_type IN ('VCenter', 'Datacenter', 'ClusterComputeResource', 'HostSystem', 'VirtualMachine')
+      AND NOT coalesce(is_template, false)
+),
+newest AS (
+    SELECT * FROM tracked
+    QUALIFY row_number() OVER (PARTITION BY vcenter_uuid, moid ORDER BY poll_time DESC) = 1
+),
+walk(poll_time, vcenter_uuid, start, cur, found, depth) AS (
+    SELECT poll_time, vcenter_uuid, moid, parent_moid, NULL::VARCHAR, 0
+    FROM newest WHERE object_type != 'VirtualMachine'
+    UNION ALL
+    SELECT w.poll_time, w.vcenter_uuid, w.start, p.parent_moid,
+           CASE WHEN p.object_type != 'Folder' THEN p.moid END, w.depth + 1
+    FROM walk w JOIN o p ON p.poll_time = w.poll_time AND p.vcenter_uuid = w.vcenter_uuid AND p.moid = w.cur
+    WHERE w.found IS NULL AND w.depth < 1000
+),
+parents AS (
+    SELECT vcenter_uuid, start AS moid, max(found) AS parent_moid FROM walk GROUP BY ALL
+),
+seen AS (SELECT vcenter_uuid, moid, min(poll_time) AS first_observed, max(poll_time) AS last_observed
+         FROM tracked GROUP BY ALL)
+SELECT n.vcenter_uuid, n.moid, n.object_type, n.name,
+       CASE WHEN n.object_type = 'VirtualMachine' THEN n.host_moid ELSE p.parent_moid END AS parent_moid,
+       CASE WHEN CASE n.object_type
+                   WHEN 'VirtualMachine' THEN n.power_state = 'poweredOn'
+                   WHEN 'HostSystem' THEN n.connection_state = 'connected' AND NOT coalesce(n.in_maintenance, false)
+                   WHEN 'ClusterComputeResource' THEN n.overall_status IN ('green', 'gray')
+                   WHEN 'Datacenter' THEN true
+                   WHEN 'VCenter' THEN n.reachable END
+            THEN 'active' ELSE 'passive' END AS status,
+       s.first_observed, s.last_observed
+FROM newest n
+LEFT JOIN parents p ON p.vcenter_uuid = n.vcenter_uuid AND p.moid = n.moid
+JOIN seen s ON s.vcenter_uuid = n.vcenter_uuid AND s.moid = n.moid
+"""

@@ -19,7 +19,7 @@ from rackhouse.functions.time import floor_to_slot
 from rackhouse.operators.latest import latest_per_key, latest_snapshot
 from rackhouse.plans import vmware_load as L
 from rackhouse.plans import vmware_views as V
-from rackhouse.plans.vmware_discovery import discovery_current, newest_names
+from rackhouse.plans.vmware_discovery import current_objects, newest_names
 
 MIB = 1024 * 1024
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
@@ -145,7 +145,7 @@ def _zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def cluster_latest_state(objects: DataFrame, host_snapshots: DataFrame) -> DataFrame:
     """Every discovered cluster, even empty ones, with its hosts at the vCenter's newest run."""
-    clusters = discovery_current(objects).filter(F.col("object_type") == "ClusterComputeResource").select(
+    clusters = current_objects(objects, ["ClusterComputeResource"]).select(
         "vcenter_uuid", F.col("moid").alias("cluster_moid"), F.col("name").alias("cluster_name"))
     sums = _state_sums(newest_run_hosts(host_snapshots).filter(F.col("cluster_moid").isNotNull()),
                        ["vcenter_uuid", "cluster_moid"])
@@ -164,7 +164,7 @@ def cluster_latest_state(objects: DataFrame, host_snapshots: DataFrame) -> DataF
 
 def datacenter_latest_state(objects: DataFrame, host_snapshots: DataFrame) -> DataFrame:
     """Every discovered datacenter with its hosts at the newest run and its distinct locations."""
-    current = discovery_current(objects)
+    current = current_objects(objects, ["Datacenter", "ClusterComputeResource"])
     dcs = current.filter(F.col("object_type") == "Datacenter").select(
         "vcenter_uuid", F.col("moid").alias("datacenter_moid"), F.col("name").alias("datacenter_name"))
     hosts = newest_run_hosts(host_snapshots)
