@@ -45,3 +45,37 @@ def backup_jobs_load(spark: SparkSession, root: str, warehouse: str | None = Non
         append_new(out.withColumn("update_date", F.to_date("last_update_time")), f"{warehouse}/backup_jobs",
                    JOB_KEY, ["update_date"])
     return out
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+BACKUP_JOBS_SQL = """
+WITH items AS (
+    SELECT page_id, fetched_at, generate_subscripts(arr, 1) - 1 AS item_position, unnest(arr) AS item
+    FROM (SELECT page_id, fetched_at, json_extract(body, '$.data')::JSON[] AS arr FROM api_pages
+          WHERE source = 'netbackup' AND endpoint = 'admin/jobs' AND http_status = 200 AND json_valid(body))
+),
+a AS (
+    SELECT page_id, fetched_at, item_position, json_extract(item, '$.attributes') AS attrs FROM items
+    WHERE coalesce(json_extract_string(item, '$.type'), 'job') = 'job'
+)
+SELECT TRY_CAST(json_extract_string(attrs, '$.jobId') AS BIGINT) AS job_id,
+       TRY_CAST(nullif(json_extract_string(attrs, '$.lastUpdateTime'), '') AS TIMESTAMPTZ) AS last_update_time,
+       TRY_CAST(json_extract_string(attrs, '$.parentJobId') AS BIGINT) AS parent_job_id,
+       nullif(json_extract_string(attrs, '$.jobType'), '') AS job_type,
+       nullif(json_extract_string(attrs, '$.policyName'), '') AS policy_name,
+       nullif(json_extract_string(attrs, '$.clientName'), '') AS client_name,
+       nullif(json_extract_string(attrs, '$.scheduleName'), '') AS schedule_name,
+       TRY_CAST(json_extract_string(attrs, '$.status') AS INT) AS status,
+       nullif(json_extract_string(attrs, '$.state'), '') AS state,
+       TRY_CAST(nullif(json_extract_string(attrs, '$.startTime'), '') AS TIMESTAMPTZ) AS start_time,
+       TRY_CAST(nullif(json_extract_string(attrs, '$.endTime'), '') AS TIMESTAMPTZ) AS end_time,
+       TRY_CAST(json_extract_string(attrs, '$.kilobytesTransferred') AS BIGINT) AS kilobytes_transferred,
+       TRY_CAST(json_extract_string(attrs, '$.numberOfFiles') AS BIGINT) AS number_of_files,
+       coalesce(TRY_CAST(json_extract_string(attrs, '$.isPartial') AS BOOLEAN), false) AS is_partial
+FROM a WHERE TRY_CAST(json_extract_string(attrs, '$.jobId') AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY TRY_CAST(json_extract_string(attrs, '$.jobId') AS BIGINT),
+                 TRY_CAST(nullif(json_extract_string(attrs, '$.lastUpdateTime'), '') AS TIMESTAMPTZ)
+    ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""

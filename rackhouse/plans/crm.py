@@ -312,3 +312,83 @@ def api_items_unwrap(spark: SparkSession, root: str, quarantine_path: str | None
 
         archive_raw(pages, archive_path)
     return items
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+def _items_sql(source: str, endpoint: str | None, path: str) -> str:
+    """Items of one source/endpoint as (page_id, fetched_at, item_position, item JSON)."""
+    where = f"source = '{source}'" + (f" AND endpoint = '{endpoint}'" if endpoint else "")
+    return f"""
+    SELECT page_id, source, endpoint, fetched_at, (generate_subscripts(arr, 1) - 1)::INT AS item_position,
+           unnest(arr) AS item
+    FROM (
+        SELECT page_id, source, endpoint, fetched_at,
+               CASE json_type(json_extract(body, '{path}')) WHEN 'ARRAY' THEN json_extract(body, '{path}')::JSON[]
+                    WHEN 'OBJECT' THEN [json_extract(body, '{path}')] ELSE []::JSON[] END AS arr
+        FROM api_pages WHERE http_status = 200 AND json_valid(body) AND {where}
+    )"""
+
+
+def _s(field: str) -> str:
+    return f"nullif(json_extract_string(item, '$.\"{field}\"'), '')"
+
+
+API_ITEMS_SQL = " UNION ALL ".join([
+    _items_sql("crm", None, "$.value"), _items_sql("itsm", None, "$.data"), _items_sql("netbox", None, "$.results"),
+    _items_sql("netbackup", None, "$.data"), _items_sql("hmc", "LogicalPartition", "$.entities"),
+    _items_sql("hmc", "ProcessedMetrics", "$")]).replace("\n    SELECT page_id, source", "\nSELECT page_id, source", 1)
+
+CRM_ACCOUNTS_SQL = f"""
+WITH v AS (
+    SELECT page_id, fetched_at, item_position, lower({_s('accountid')}) AS accountid, {_s('name')} AS name,
+           {_s('accountnumber')} AS accountnumber, TRY_CAST(trim({_s('statecode')}) AS INT) AS statecode,
+           {_s('statecode' + ANNOTATION)} AS state_label, {_s('_ownerid_value')} AS owner_id,
+           {_s('_ownerid_value' + ANNOTATION)} AS owner_name, TRY_CAST({_s('modifiedon')} AS TIMESTAMPTZ) AS modifiedon
+    FROM ({_items_sql('crm', 'accounts', '$.value')})
+),
+kept AS (SELECT * FROM v WHERE accountid IS NOT NULL AND statecode = 0),
+seen AS (SELECT accountid, min(fetched_at) AS first_observed, max(fetched_at) AS last_observed FROM kept GROUP BY ALL)
+SELECT k.accountid, name, accountnumber, statecode, state_label, owner_id, owner_name, modifiedon,
+       first_observed, last_observed
+FROM kept k JOIN seen USING (accountid)
+QUALIFY row_number() OVER (PARTITION BY k.accountid ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""
+
+_ORDER_VERSIONS_SQL = f"""
+    SELECT page_id, fetched_at, item_position, item, lower({_s('salesorderid')}) AS salesorderid,
+           TRY_CAST(trim({_s('statecode')}) AS INT) AS statecode
+    FROM ({_items_sql('crm', 'salesorders', '$.value')})
+"""
+
+CRM_ORDERS_SQL = f"""
+WITH v AS ({_ORDER_VERSIONS_SQL})
+SELECT salesorderid, {_s('name')} AS name, {_s('ordernumber')} AS ordernumber, {_s('_customerid_value')} AS customer_id,
+       {_s('_customerid_value' + ANNOTATION)} AS customer_name, TRY_CAST({_s('totalamount')} AS DOUBLE) AS totalamount,
+       statecode, {_s('statecode' + ANNOTATION)} AS state_label,
+       TRY_CAST({_s('submitdate')} AS TIMESTAMPTZ) AS submitdate,
+       TRY_CAST({_s('datefulfilled')} AS TIMESTAMPTZ) AS datefulfilled,
+       TRY_CAST({_s('modifiedon')} AS TIMESTAMPTZ) AS modifiedon
+FROM v WHERE salesorderid IS NOT NULL AND statecode IN (3, 4)
+QUALIFY row_number() OVER (PARTITION BY salesorderid ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""
+
+CRM_ORDER_LINES_SQL = f"""
+WITH v AS ({_ORDER_VERSIONS_SQL}),
+lines AS (
+    SELECT v.fetched_at, v.page_id, v.item_position, v.salesorderid AS header_id,
+           generate_subscripts(ls, 1) AS line_position, unnest(ls) AS item
+    FROM (SELECT *, CASE WHEN json_type(json_extract(item, '$.order_details')) = 'ARRAY'
+                         THEN json_extract(item, '$.order_details')::JSON[] ELSE []::JSON[] END AS ls
+          FROM v WHERE salesorderid IS NOT NULL AND statecode IN (3, 4)) v
+)
+SELECT lower({_s('salesorderdetailid')}) AS salesorderdetailid,
+       coalesce(lower({_s('_salesorderid_value')}), header_id) AS salesorderid,
+       lower({_s('_productid_value')}) AS productid, TRY_CAST({_s('quantity')} AS DOUBLE) AS quantity,
+       TRY_CAST({_s('priceperunit')} AS DOUBLE) AS priceperunit,
+       TRY_CAST({_s('extendedamount')} AS DOUBLE) AS extendedamount
+FROM lines
+WHERE {_s('salesorderdetailid')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lower({_s('salesorderdetailid')})
+                           ORDER BY fetched_at DESC, page_id DESC, item_position DESC, line_position DESC) = 1
+"""

@@ -79,3 +79,23 @@ def itsm_requests_current(spark: SparkSession, root: str) -> DataFrame:
 
 def itsm_users_current(spark: SparkSession, root: str) -> DataFrame:
     return users(Tables(spark, root).api_pages)
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+ITSM_USERS_SQL = """
+WITH items AS (
+    SELECT page_id, fetched_at, generate_subscripts(arr, 1) - 1 AS item_position, unnest(arr) AS item
+    FROM (SELECT page_id, fetched_at, json_extract(body, '$.data')::JSON[] AS arr FROM api_pages
+          WHERE source = 'itsm' AND endpoint = 'users' AND http_status = 200 AND json_valid(body))
+)
+SELECT TRY_CAST(json_extract_string(item, '$.UserId') AS BIGINT) AS user_id,
+       nullif(json_extract_string(item, '$.Email'), '') AS email,
+       nullif(json_extract_string(item, '$.FullName'), '') AS full_name,
+       nullif(json_extract_string(item, '$.JobTitle'), '') AS job_title,
+       TRY_CAST(json_extract_string(item, '$.IsEnabled') AS BOOLEAN) AS is_enabled,
+       TRY_CAST(json_extract_string(item, '$.SoftDeleted') AS BOOLEAN) AS soft_deleted
+FROM items WHERE TRY_CAST(json_extract_string(item, '$.UserId') AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.UserId') AS BIGINT)
+                           ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""

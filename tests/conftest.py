@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -39,6 +40,11 @@ def scratch() -> str:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in "{[" and v[-1:] in "}]":
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
