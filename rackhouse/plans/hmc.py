@@ -230,33 +230,30 @@ def measurement_points(pages: DataFrame, uptimes: DataFrame | None = None) -> Da
     srv_tags = {"servername": F.col("server"), "uptime": F.col("uptime")}
     server_pts = [_point(m, t, srv_tags, _field_map(F.col(path), names)) for m, (path, names) in SERVER_POINTS.items()]
 
+    def adapter_points(prefix: str, tags: dict, family: str, fields: list[str], storage: bool):
+        def point(a: Column) -> Column:
+            ident = F.coalesce(a["id"], a["wwpn"]) if storage else a["id"]
+            return _point(f"{prefix}_{family}", t, {**tags, "id": ident}, _field_map(a, fields))
+        return point
+
     def vios_points(x: Column) -> Column:
         tags = {"servername": F.col("server"), "viosname": x["name"]}
         own = [_point(m, t, tags, _field_map(x[p], names)) for m, (p, names) in VIOS_POINTS.items()]
-        return F.concat(F.array(*own), *[
-            F.transform(F.coalesce(x["network"][fam], F.array()),
-                        lambda a, fam=fam: _point(f"vios_network_{fam}", t,
-                                                  {**tags, "id": a["id"]}, _field_map(a, NET_FIELDS)))
-            for fam in NET_FAMILIES_VIOS], *[
-            F.transform(F.coalesce(x["storage"][fam], F.array()),
-                        lambda a, fam=fam: _point(f"vios_storage_{fam}", t,
-                                                  {**tags, "id": F.coalesce(a["id"], a["wwpn"])},
-                                                  _field_map(a, STO_FIELDS)))
-            for fam in STO_FAMILIES_VIOS])
+        return F.concat(
+            F.array(*own),
+            *[F.transform(F.coalesce(x["network"][fam], F.array()),
+                          adapter_points("vios_network", tags, fam, NET_FIELDS, False)) for fam in NET_FAMILIES_VIOS],
+            *[F.transform(F.coalesce(x["storage"][fam], F.array()),
+                          adapter_points("vios_storage", tags, fam, STO_FIELDS, True)) for fam in STO_FAMILIES_VIOS])
 
     def lpar_points(x: Column) -> Column:
         tags = {"servername": F.col("server"), "lparname": x["name"], "state": x["state"]}
         own = F.array(*[_point(m, t, tags, _field_map(x[p], names)) for m, (p, names) in LPAR_POINTS.items()])
-        adapters = F.concat(*[
-            F.transform(F.coalesce(x["network"][fam], F.array()),
-                        lambda a, fam=fam: _point(f"lpar_network_{fam}", t,
-                                                  {**tags, "id": a["id"]}, _field_map(a, NET_FIELDS)))
-            for fam in NET_FAMILIES_LPAR], *[
-            F.transform(F.coalesce(x["storage"][fam], F.array()),
-                        lambda a, fam=fam: _point(f"lpar_storage_{fam}", t,
-                                                  {**tags, "id": F.coalesce(a["id"], a["wwpn"])},
-                                                  _field_map(a, STO_FIELDS)))
-            for fam in STO_FAMILIES_LPAR])
+        adapters = F.concat(
+            *[F.transform(F.coalesce(x["network"][fam], F.array()),
+                          adapter_points("lpar_network", tags, fam, NET_FIELDS, False)) for fam in NET_FAMILIES_LPAR],
+            *[F.transform(F.coalesce(x["storage"][fam], F.array()),
+                          adapter_points("lpar_storage", tags, fam, STO_FIELDS, True)) for fam in STO_FAMILIES_LPAR])
         return F.concat(own, F.when(x["state"] == "Not Activated", F.array()).otherwise(adapters))
 
     allp = F.concat(F.array(*server_pts),
