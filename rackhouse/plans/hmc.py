@@ -314,3 +314,120 @@ def hmc_measurement_points(spark: SparkSession, root: str) -> DataFrame:
 def hmc_measurement_widen(spark: SparkSession, root: str) -> DataFrame:
     """The LPAR table of the widened points (server and VIOS tables come from ``widen_measurements``)."""
     return widen_measurements(measurement_points(Tables(spark, root).api_pages))["lpar"]
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+def _m(doc: str, path: str) -> str:
+    """First element of a metric array at ``path`` as DOUBLE."""
+    return f"TRY_CAST(json_extract({doc}, '{path}')->>0 AS DOUBLE)"
+
+
+def _arr(doc: str, path: str) -> str:
+    return (f"CASE WHEN json_type(json_extract({doc}, '{path}')) = 'ARRAY' "
+            f"THEN json_extract({doc}, '{path}')::JSON[] ELSE []::JSON[] END")
+
+
+def _fam_sum(doc: str, parent: str, families: list[str], metric: str) -> str:
+    parts = [f"coalesce(list_sum(list_transform({_arr(doc, f'$.{parent}.{fam}')}, "
+             f"lambda a: coalesce({_m('a', f'$.{metric}')}, 0))), 0)" for fam in families]
+    return "(" + " + ".join(parts) + ")"
+
+
+_SAMPLES_SQL = """
+WITH docs AS (
+    SELECT page_id, fetched_at, body FROM api_pages
+    WHERE source = 'hmc' AND endpoint = 'ProcessedMetrics' AND http_status = 200 AND json_valid(body)
+),
+s AS (
+    SELECT page_id, fetched_at, json_extract_string(body, '$.systemUtil.utilInfo.name') AS server,
+           json_extract_string(body, '$.systemUtil.utilInfo.mtms') AS mtms,
+           unnest(""" + _arr("body", "$.systemUtil.utilSamples") + """) AS smp
+    FROM docs
+),
+g AS (
+    SELECT *, TRY_CAST(json_extract_string(smp, '$.sampleInfo.timeStamp') AS TIMESTAMPTZ) AS sample_time,
+           TRY_CAST(json_extract_string(smp, '$.sampleInfo.status') AS INT) AS status
+    FROM s
+)
+"""
+
+HMC_SERVER_ROLLUP_SQL = _SAMPLES_SQL + """
+SELECT server, sample_time,
+       """ + ",\n       ".join(f"{_m('smp', '$.serverUtil.processor.' + k)} AS {c}" for k, c in [
+    ("totalProcUnits", "cpu_total"), ("utilizedProcUnits", "cpu_used"), ("availableProcUnits", "cpu_avail"),
+    ("configurableProcUnits", "cpu_conf")]) + """,
+       """ + ",\n       ".join(f"{_m('smp', '$.serverUtil.memory.' + k)} AS {c}" for k, c in [
+    ("totalMem", "mem_total"), ("availableMem", "mem_avail"), ("configurableMem", "mem_conf"),
+    ("assignedMemToLpars", "mem_assigned")]) + """,
+       """ + ",\n       ".join(
+    f"coalesce(list_sum(list_transform({_arr('smp', '$.viosUtil')}, lambda v: coalesce({_m('v', p)}, 0))), 0) AS {c}"
+    for p, c in [("$.memory.assignedMem", "vios_mem_conf"), ("$.memory.utilizedMem", "vios_mem_used"),
+                 ("$.processor.entitledProcUnits", "vios_proc_entitled"),
+                 ("$.processor.utilizedProcUnits", "vios_proc_used")]) + """,
+       """ + ",\n       ".join(
+    f"coalesce(list_sum(list_transform({_arr('smp', '$.viosUtil')}, lambda v: {_fam_sum('v', parent, fams, metric)})), 0)"
+    f" AS {c}" for parent, fams, metric, c in [
+        ("network", NET_FAMILIES_VIOS, "receivedBytes", "vios_net_rbytes"),
+        ("network", NET_FAMILIES_VIOS, "sentBytes", "vios_net_wbytes"),
+        ("storage", STO_FAMILIES_VIOS, "readBytes", "vios_fc_rbytes"),
+        ("storage", STO_FAMILIES_VIOS, "writeBytes", "vios_fc_wbytes")]) + """
+FROM g
+WHERE status = 0 AND json_type(json_extract(smp, '$.viosUtil')) IS NOT NULL
+  AND json_type(json_extract(smp, '$.viosUtil')) != 'NULL'
+QUALIFY row_number() OVER (PARTITION BY server, sample_time ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
+
+HMC_LPAR_ROLLUP_SQL = _SAMPLES_SQL + """
+, l AS (SELECT page_id, fetched_at, server, sample_time, unnest(""" + _arr("smp", "$.lparsUtil") + """) AS lp
+        FROM g WHERE status = 0)
+SELECT server, json_extract_string(lp, '$.name') AS lpar, sample_time, json_extract_string(lp, '$.state') AS state,
+       """ + _m("lp", "$.processor.maxVirtualProcessors") + """ AS cpu_vp,
+       """ + _m("lp", "$.processor.entitledProcUnits") + """ AS cpu_entitled,
+       """ + _m("lp", "$.processor.utilizedProcUnits") + """ AS cpu_used_plain,
+       coalesce(""" + _m("lp", "$.processor.utilizedProcUnits") + """, 0)
+         + coalesce(""" + _m("lp", "$.processor.utilizedCappedProcUnits") + """, 0)
+         + coalesce(""" + _m("lp", "$.processor.utilizedUncappedProcUnits") + """, 0) AS cpu_used,
+       """ + _m("lp", "$.memory.logicalMem") + """ AS mem_conf,
+       """ + _fam_sum("lp", "network", NET_FAMILIES_LPAR, "receivedBytes") + """ AS net_rbytes,
+       """ + _fam_sum("lp", "network", NET_FAMILIES_LPAR, "sentBytes") + """ AS net_wbytes,
+       """ + _fam_sum("lp", "storage", STO_FAMILIES_LPAR, "readBytes") + """ AS disk_rbytes,
+       """ + _fam_sum("lp", "storage", STO_FAMILIES_LPAR, "writeBytes") + """ AS disk_wbytes
+FROM l
+QUALIFY row_number() OVER (PARTITION BY server, json_extract_string(lp, '$.name'), sample_time
+                           ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
+
+
+def _readings_sql(group: str, n: int, prefix: str) -> str:
+    arr = _arr("smp", f"$.energyUtil.thermalUtil.{group}")
+    cols = []
+    for i in range(n):
+        name = f"{prefix}{i + 1}" if n > 1 else prefix
+        cols.append(f"CASE WHEN len({arr}) > 0 THEN coalesce(TRY_CAST(json_extract({arr}[{i + 1}], "
+                    f"'$.temperatureReading')->>0 AS DOUBLE), 0) ELSE -1 END AS {name}")
+    return ",\n       ".join(cols)
+
+
+HMC_ENERGY_SQL = _SAMPLES_SQL + """
+SELECT server, sample_time, split_part(mtms, '*', 1) AS machine_type,
+       CASE WHEN contains(mtms, '*') THEN split_part(mtms, '*', -1) END AS serial,
+       """ + _m("smp", "$.energyUtil.powerUtil.powerReading") + """ AS power_watts,
+       """ + _readings_sql("inletTemperatures", 1, "inlet_temp") + """,
+       """ + _readings_sql("baseboardTemperatures", 4, "board_temp_") + """,
+       """ + _readings_sql("cpuTemperatures", 8, "cpu_temp_") + """
+FROM g WHERE status = 0
+QUALIFY row_number() OVER (PARTITION BY server, sample_time ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
+
+HMC_SAMPLE_ERRORS_SQL = _SAMPLES_SQL + """
+, e AS (
+    SELECT server, status, unnest(CASE WHEN len(""" + _arr("smp", "$.sampleInfo.errorInfo") + """) = 0
+                                       THEN [NULL::JSON] ELSE """ + _arr("smp", "$.sampleInfo.errorInfo") + """ END)
+             AS err
+    FROM g WHERE status != 0
+)
+SELECT DISTINCT server, status, json_extract_string(err, '$.errId') AS err_id,
+       json_extract_string(err, '$.reportedBy') AS reported_by, json_extract_string(err, '$.errMsg') AS message
+FROM e
+"""

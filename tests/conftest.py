@@ -48,7 +48,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
