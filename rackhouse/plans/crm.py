@@ -392,3 +392,92 @@ WHERE {_s('salesorderdetailid')} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY lower({_s('salesorderdetailid')})
                            ORDER BY fetched_at DESC, page_id DESC, item_position DESC, line_position DESC) = 1
 """
+
+CRM_PRODUCTS_SQL = f"""
+WITH v AS (
+    SELECT page_id, fetched_at, item_position, lower({_s('productid')}) AS productid, {_s('name')} AS name,
+           {_s('productnumber')} AS productnumber, TRY_CAST(trim({_s('statecode')}) AS INT) AS statecode,
+           TRY_CAST(trim({_s('blt_productgroup')}) AS BIGINT) AS product_group,
+           {_s('blt_productgroup' + ANNOTATION)} AS product_group_label,
+           TRY_CAST({_s('modifiedon')} AS TIMESTAMPTZ) AS modifiedon
+    FROM ({_items_sql('crm', 'products', '$.value')})
+),
+kept AS (SELECT * FROM v WHERE productid IS NOT NULL AND statecode = 0),
+seen AS (SELECT productid, min(fetched_at) AS first_observed, max(fetched_at) AS last_observed FROM kept GROUP BY ALL)
+SELECT k.productid, name, productnumber, product_group, product_group_label, modifiedon, first_observed, last_observed
+FROM kept k JOIN seen USING (productid)
+QUALIFY row_number() OVER (PARTITION BY k.productid ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""
+
+_PRICES_SQL = f"""
+prices AS (
+    SELECT lower({_s('productpricelevelid')}) AS productpricelevelid,
+           lower({_s('_pricelevelid_value')}) AS pricelevel_id, lower({_s('_productid_value')}) AS product_id,
+           {_s('_uomid_value')} AS uom_id, {_s('_uomid_value' + ANNOTATION)} AS uom_label,
+           TRY_CAST({_s('amount')} AS DOUBLE) AS amount
+    FROM ({_items_sql('crm', 'productpricelevels', '$.value')})
+    WHERE {_s('productpricelevelid')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lower({_s('productpricelevelid')})
+                               ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+),
+lists AS (
+    SELECT DISTINCT ON (pricelevel_id) pricelevel_id, list_name FROM (
+        SELECT lower({_s('pricelevelid')}) AS pricelevel_id, {_s('name')} AS list_name, fetched_at, page_id,
+               item_position
+        FROM ({_items_sql('crm', 'pricelevels', '$.value')}) WHERE {_s('pricelevelid')} IS NOT NULL)
+    ORDER BY pricelevel_id, fetched_at DESC, page_id DESC, item_position DESC
+)
+"""
+
+CRM_PRICE_CATALOG_SQL = "WITH " + _PRICES_SQL + f"""
+, products AS (
+    SELECT DISTINCT ON (product_id) product_id, product_name FROM (
+        SELECT lower({_s('productid')}) AS product_id, {_s('name')} AS product_name, fetched_at, page_id,
+               item_position
+        FROM ({_items_sql('crm', 'products', '$.value')}) WHERE {_s('productid')} IS NOT NULL)
+    ORDER BY product_id, fetched_at DESC, page_id DESC, item_position DESC
+)
+SELECT p.productpricelevelid, coalesce(l.list_name, p.pricelevel_id) AS price_list_name,
+       coalesce(pr.product_name, p.product_id) AS product_name, coalesce(p.uom_label, p.uom_id) AS unit,
+       coalesce(p.amount, 0) AS amount
+FROM prices p LEFT JOIN lists l ON l.pricelevel_id = p.pricelevel_id
+LEFT JOIN products pr ON pr.product_id = p.product_id
+"""
+
+CRM_PRICELEVEL_CHECK_SQL = "WITH " + _PRICES_SQL + """
+, counts AS (SELECT pricelevel_id, count(DISTINCT productpricelevelid) AS n FROM prices
+             WHERE pricelevel_id IS NOT NULL GROUP BY ALL),
+ids AS (SELECT pricelevel_id FROM lists UNION SELECT pricelevel_id FROM counts)
+SELECT ids.pricelevel_id, l.pricelevel_id IS NOT NULL AS is_list, coalesce(c.n, 0) AS price_count,
+       CASE WHEN l.pricelevel_id IS NOT NULL AND coalesce(c.n, 0) = 0 THEN 'empty'
+            WHEN l.pricelevel_id IS NULL THEN 'orphan' ELSE 'ok' END AS status
+FROM ids LEFT JOIN lists l USING (pricelevel_id) LEFT JOIN counts c USING (pricelevel_id)
+"""
+
+CRM_RECENT_CHANGES_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, lower({_s(key)}) AS id, fetched_at, page_id, item_position,
+               TRY_CAST({_s('modifiedon')} AS TIMESTAMPTZ) AS modifiedon
+        FROM ({_items_sql('crm', endpoint, '$.value')})"""
+    for entity, endpoint, key in [("account", "accounts", "accountid"), ("product", "products", "productid"),
+                                  ("salesorder", "salesorders", "salesorderid")]) + """)
+SELECT entity, id, modifiedon FROM (
+    SELECT * FROM v WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1)
+WHERE modifiedon BETWEEN TIMESTAMPTZ '2026-03-03 00:00:00+00' AND TIMESTAMPTZ '2026-03-04 00:00:00+00'
+"""
+
+CRM_FIELD_COVERAGE_SQL = f"""
+WITH k AS (SELECT json_keys(item) AS keys FROM ({_items_sql('crm', 'productpricelevels', '$.value')})),
+f AS (
+    SELECT unnest(['productpricelevelid', '_pricelevelid_value', '_productid_value', '_uomid_value', 'amount',
+                   '_pricelevelid_value_label', '_productid_value_label', '_uomid_value_label']) AS field
+)
+SELECT field,
+       (SELECT count(*) FROM k WHERE CASE WHEN ends_with(f.field, '_label')
+            THEN len(list_filter(keys, lambda x: starts_with(x, replace(f.field, '_label', '') || '@'))) > 0
+            ELSE list_contains(keys, f.field) END) AS records_with_field,
+       CASE WHEN (SELECT count(*) FROM k WHERE CASE WHEN ends_with(f.field, '_label')
+            THEN len(list_filter(keys, lambda x: starts_with(x, replace(f.field, '_label', '') || '@'))) > 0
+            ELSE list_contains(keys, f.field) END) > 0 THEN 'OK' ELSE 'MISSING' END AS status
+FROM f
+"""

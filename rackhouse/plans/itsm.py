@@ -99,3 +99,55 @@ FROM items WHERE TRY_CAST(json_extract_string(item, '$.UserId') AS BIGINT) IS NO
 QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.UserId') AS BIGINT)
                            ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
 """
+
+_ITSM_ITEMS = """
+    SELECT page_id, fetched_at, generate_subscripts(arr, 1) - 1 AS item_position, unnest(arr) AS item
+    FROM (SELECT page_id, fetched_at,
+                 CASE json_type(json_extract(body, '$.data')) WHEN 'ARRAY' THEN json_extract(body, '$.data')::JSON[]
+                      WHEN 'OBJECT' THEN [json_extract(body, '$.data')] ELSE []::JSON[] END AS arr
+          FROM api_pages WHERE source = 'itsm' AND endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body))
+"""
+
+
+def _attachments_sql(field: str) -> str:
+    arr = f"json_extract(item, '$.{field}')"
+    return (f"CASE WHEN json_type({arr}) = 'ARRAY' THEN '[' || array_to_string(list_transform({arr}::VARCHAR[], "
+            f"lambda x: to_json(x)::VARCHAR), ', ') || ']' END")
+
+
+ITSM_INCIDENTS_SQL = "WITH items AS (" + _ITSM_ITEMS.format(endpoint="incidents") + """)
+SELECT TRY_CAST(json_extract_string(item, '$.TicketId') AS BIGINT) AS ticket_id,
+       nullif(json_extract_string(item, '$.TicketSubject'), '') AS subject,
+       TRY_CAST(json_extract_string(item, '$.State') AS BIGINT) AS state,
+       TRY_CAST(json_extract_string(item, '$.StatusId') AS BIGINT) AS status_id,
+       TRY_CAST(json_extract_string(item, '$.PriorityId') AS BIGINT) AS priority_id,
+       TRY_CAST(json_extract_string(item, '$.TimesReopen') AS BIGINT) AS times_reopen,
+       coalesce(nullif(json_extract_string(item, '$.OriginFromName'), ''),
+                json_extract_string(item, '$.Ticket_OriginFrom.TicketOriginFromName')) AS origin,
+       TRY_CAST(nullif(trim(json_extract_string(item, '$.CreatedDate')), '') AS TIMESTAMPTZ) AS created_at,
+       TRY_CAST(nullif(trim(json_extract_string(item, '$.LastUpdatedDate')), '') AS TIMESTAMPTZ) AS updated_at,
+       TRY_CAST(json_extract_string(item, '$.IsActive') AS BOOLEAN) AS is_active,
+       TRY_CAST(json_extract_string(item, '$.IsDeleted') AS BOOLEAN) AS is_deleted,
+       TRY_CAST(json_extract_string(item, '$.IsMerged') AS BOOLEAN) AS is_merged,
+       """ + _attachments_sql("AttachmentFiles") + """ AS attachments,
+       TRY_CAST(json_extract_string(item, '$.AssignedUserId') AS BIGINT) AS assigned_user_id
+FROM items WHERE TRY_CAST(json_extract_string(item, '$.TicketId') AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.TicketId') AS BIGINT)
+                           ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""
+
+ITSM_REQUESTS_SQL = "WITH items AS (" + _ITSM_ITEMS.format(endpoint="servicerequests") + """)
+SELECT TRY_CAST(json_extract_string(item, '$.ServiceRequestId') AS BIGINT) AS request_id,
+       TRY_CAST(json_extract_string(item, '$.RequesterId') AS BIGINT) AS requester_id,
+       json_extract_string(item, '$.ServiceRequestName') AS name,
+       coalesce(nullif(json_extract_string(item, '$.Subject'), ''), json_extract_string(item, '$.ServiceRequestName'))
+         AS subject,
+       TRY_CAST(nullif(trim(json_extract_string(item, '$.RequestDate')), '') AS TIMESTAMPTZ) AS request_date,
+       TRY_CAST(json_extract_string(item, '$.State') AS BIGINT) AS state,
+       TRY_CAST(json_extract_string(item, '$.IsActive') AS BOOLEAN) AS is_active,
+       json_extract_string(item, '$.Tags') AS tags,
+       """ + _attachments_sql("AttachmentFiles") + """ AS attachments
+FROM items WHERE TRY_CAST(json_extract_string(item, '$.ServiceRequestId') AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.ServiceRequestId') AS BIGINT)
+                           ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""
