@@ -51,3 +51,35 @@ def asset_vms(pages: DataFrame) -> DataFrame:
 
 def asset_vm_inventory(spark: SparkSession, root: str) -> DataFrame:
     return asset_vms(Tables(spark, root).api_pages)
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+def _name(path: str) -> str:
+    return f"nullif(json_extract_string(item, '{path}.name'), '')"
+
+
+ASSET_VMS_SQL = """
+WITH items AS (
+    SELECT page_id, fetched_at, generate_subscripts(arr, 1) - 1 AS item_position, unnest(arr) AS item
+    FROM (SELECT page_id, fetched_at,
+                 CASE json_type(json_extract(body, '$.results')) WHEN 'ARRAY' THEN json_extract(body, '$.results')::JSON[]
+                      WHEN 'OBJECT' THEN [json_extract(body, '$.results')] ELSE []::JSON[] END AS arr
+          FROM api_pages WHERE source = 'netbox' AND endpoint = 'virtualization/virtual-machines'
+            AND http_status = 200 AND json_valid(body))
+)
+SELECT TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS id, json_extract_string(item, '$.name') AS name,
+       nullif(json_extract_string(item, '$.status.value'), '') AS status, """ + _name("$.site") + """ AS site_name,
+       """ + _name("$.cluster") + """ AS cluster_name, """ + _name("$.device") + """ AS device_name,
+       """ + _name("$.role") + """ AS role_name, json_extract_string(item, '$.custom_fields.musteri') AS musteri,
+       TRY_CAST(json_extract_string(item, '$.vcpus') AS DOUBLE) AS vcpus,
+       TRY_CAST(json_extract_string(item, '$.memory') AS BIGINT) AS memory,
+       TRY_CAST(json_extract_string(item, '$.disk') AS BIGINT) AS disk,
+       """ + ",\n       ".join(f"json_extract_string(item, '$.tags[{i}].name') AS tag_{i + 1}" for i in range(5)) + """,
+       """ + ",\n       ".join(f"TRY_CAST(json_extract_string(item, '$.disks[{i}].size') AS BIGINT) AS disk_{i + 1}_size"
+                                for i in range(5)) + """,
+       TRY_CAST(nullif(json_extract_string(item, '$.last_updated'), '') AS TIMESTAMPTZ) AS last_updated
+FROM items WHERE TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.id') AS BIGINT)
+                           ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
+"""

@@ -177,3 +177,53 @@ def mapping_coverage(spark: SparkSession, root: str) -> DataFrame:
 def sold_but_unmapped(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return sold_unmapped(t.api_pages, t.service_mappings, as_of)
+
+
+# ---- reference SQL (DuckDB dialect), used by the tests ----
+
+def _known() -> str:
+    return ", ".join(f"'{c}'" for c in KNOWN_CATEGORIES)
+
+
+def _products_sql() -> str:
+    from rackhouse.plans.crm import CRM_PRODUCTS_SQL
+
+    return CRM_PRODUCTS_SQL
+
+
+PRODUCT_CATEGORY_SQL = "WITH products AS (" + _products_sql() + """),
+o AS (SELECT lower(productid) AS productid, arg_max(category, updated_at) AS cat, arg_max(unit, updated_at) AS unit
+      FROM service_mappings WHERE source = 'override' GROUP BY ALL),
+p AS (SELECT lower(productid) AS productid, arg_max(category, updated_at) AS cat, arg_max(unit, updated_at) AS unit
+      FROM service_mappings WHERE source = 'preset' GROUP BY ALL),
+j AS (
+    SELECT pr.productid, pr.name AS product_name,
+           CASE WHEN o.cat IS NOT NULL THEN o.cat WHEN p.cat IS NOT NULL THEN p.cat ELSE 'other' END AS category,
+           CASE WHEN o.cat IS NOT NULL THEN 'override' WHEN p.cat IS NOT NULL THEN 'yaml' ELSE 'default' END
+             AS category_source,
+           CASE WHEN o.cat IS NOT NULL THEN o.unit WHEN p.cat IS NOT NULL THEN p.unit END AS unit
+    FROM products pr LEFT JOIN o USING (productid) LEFT JOIN p USING (productid)
+)
+SELECT productid, product_name, category, category_source,
+       CASE WHEN trim(coalesce(unit, '')) = '' THEN 'Adet' ELSE unit END AS unit
+FROM j WHERE category IN (""" + _known() + """)
+"""
+
+MAPPING_COVERAGE_SQL = "WITH products AS (" + _products_sql() + """)
+SELECT productid, name AS product_name,
+       CASE WHEN EXISTS (SELECT 1 FROM service_mappings m WHERE lower(m.productid) = products.productid
+                         AND m.source = 'override') THEN 'override'
+            WHEN EXISTS (SELECT 1 FROM service_mappings m WHERE lower(m.productid) = products.productid
+                         AND m.source = 'preset') THEN 'seed' ELSE 'missing' END AS coverage
+FROM products
+"""
+
+LEGACY_ADOPT_SQL = """
+WITH l AS (
+    SELECT lower(productid) AS productid, category, unit FROM service_mappings WHERE source = 'legacy'
+    QUALIFY row_number() OVER (PARTITION BY lower(productid) ORDER BY updated_at DESC, category ASC) = 1
+)
+SELECT productid, CASE WHEN category IN (""" + _known() + """) THEN category ELSE 'other' END AS category, unit,
+       'override' AS source
+FROM l WHERE productid NOT IN (SELECT lower(productid) FROM service_mappings WHERE source = 'override')
+"""
