@@ -227,3 +227,64 @@ SELECT productid, CASE WHEN category IN (""" + _known() + """) THEN category ELS
        'override' AS source
 FROM l WHERE productid NOT IN (SELECT lower(productid) FROM service_mappings WHERE source = 'override')
 """
+
+
+def _accounts_sql() -> str:
+    from rackhouse.plans.crm import CRM_ACCOUNTS_SQL
+
+    return CRM_ACCOUNTS_SQL
+
+
+def _assets_sql() -> str:
+    from rackhouse.plans.assets import ASSET_VMS_SQL
+
+    return ASSET_VMS_SQL
+
+
+ALIAS_SEED_SQL = "WITH accounts AS (" + _accounts_sql() + "), vms AS (" + _assets_sql() + """),
+vals AS (
+    SELECT trim(regexp_replace(lower(musteri), '\\s+', ' ', 'g')) AS key, min(musteri) AS v
+    FROM vms WHERE musteri IS NOT NULL GROUP BY ALL
+),
+auto AS (
+    SELECT a.accountid AS crm_accountid, a.name AS crm_account_name,
+           trim(regexp_replace(lower(a.name), '\\s+', ' ', 'g')) AS canonical_customer_key, vals.v AS netbox_musteri_value,
+           'auto' AS source, coalesce(old.created_at, TIMESTAMPTZ '2026-03-04 00:00:00+00') AS created_at,
+           TIMESTAMPTZ '2026-03-04 00:00:00+00' AS updated_at
+    FROM accounts a
+    LEFT JOIN vals ON vals.key = trim(regexp_replace(lower(a.name), '\\s+', ' ', 'g'))
+    LEFT JOIN customer_aliases old ON old.crm_accountid = a.accountid
+    WHERE a.accountid NOT IN (SELECT crm_accountid FROM customer_aliases WHERE source = 'manual')
+)
+SELECT crm_accountid, crm_account_name, canonical_customer_key, netbox_musteri_value, source, created_at, updated_at
+FROM customer_aliases WHERE crm_accountid NOT IN (SELECT crm_accountid FROM auto)
+UNION ALL
+SELECT * FROM auto
+"""
+
+UNMATCHED_ALIASES_SQL = "WITH seeded AS (" + ALIAS_SEED_SQL + """)
+SELECT (row_number() OVER (ORDER BY crm_account_name ASC NULLS LAST, crm_accountid))::INT AS position,
+       crm_accountid, crm_account_name, canonical_customer_key
+FROM seeded WHERE source = 'auto' AND netbox_musteri_value IS NULL
+"""
+
+
+def _sold_sql() -> str:
+    from rackhouse.plans.crm import CRM_ORDER_LINES_SQL, CRM_ORDERS_SQL
+
+    return ("WITH orders AS (" + CRM_ORDERS_SQL + "), lines AS (" + CRM_ORDER_LINES_SQL + "), cats AS ("
+            + PRODUCT_CATEGORY_SQL + """),
+w AS (
+    SELECT salesorderid, coalesce(datefulfilled, submitdate, modifiedon) AS order_date FROM orders
+    WHERE statecode IN (3, 4)
+      AND coalesce(datefulfilled, submitdate, modifiedon) >= TIMESTAMPTZ '2026-03-04 00:00:00+00' - INTERVAL 12 MONTH
+      AND coalesce(datefulfilled, submitdate, modifiedon) <= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+)
+SELECT l.productid, c.product_name, count(DISTINCT l.salesorderid) AS order_count,
+       CAST(max(w.order_date) AS DATE) AS last_order_date
+FROM lines l JOIN w USING (salesorderid) JOIN cats c ON c.productid = l.productid AND c.category = 'other'
+GROUP BY ALL
+""")
+
+
+SOLD_BUT_UNMAPPED_SQL = _sold_sql()
