@@ -207,3 +207,20 @@ SELECT w.window_end AS time, w.vcenter_uuid, w.host_moid, n.name AS entity_name,
 FROM wide w JOIN names n ON n.vcenter_uuid = w.vcenter_uuid AND n.moid = w.host_moid
 WHERE w.window_end BETWEEN TIMESTAMPTZ '2026-03-02 00:00:00+00' AND TIMESTAMPTZ '2026-03-04 00:00:00+00'
 """
+
+DASHBOARD_DETAIL_SQL = "WITH inv AS (" + V.HOST_INVENTORY_SQL + "), wide AS (" + V.HOST_METRICS_SQL + """),
+latest AS (
+    SELECT inv.* FROM inv
+    JOIN (SELECT vcenter_uuid, max(collection_timestamp) AS ts FROM host_snapshots GROUP BY ALL) n
+      ON n.vcenter_uuid = inv.vcenter_uuid AND n.ts = inv.collection_timestamp
+),
+m AS (
+    SELECT * FROM wide
+    QUALIFY row_number() OVER (PARTITION BY vcenter_uuid, host_moid ORDER BY window_end DESC) = 1
+)
+SELECT (row_number() OVER (ORDER BY l.datacenter_name ASC NULLS LAST, l.cluster_name ASC NULLS LAST,
+                                    l.host_name ASC NULLS LAST, l.vcenter_uuid, l.host_moid))::INT AS position,
+       l.vcenter_uuid, l.host_moid, l.datacenter_name, l.cluster_name, l.host_name, l.cpu_usage_percent,
+       l.memory_usage_percent, m.window_end AS metrics_window_end, m.disk_total_latency_ms, m.net_usage_mbps
+FROM latest l LEFT JOIN m ON m.vcenter_uuid = l.vcenter_uuid AND m.host_moid = l.host_moid
+"""

@@ -540,3 +540,20 @@ SELECT inv.vcenter_uuid, host_moid, collection_timestamp, host_name, cluster_nam
        memory_usage_percent, datastore_count, datastore_names, TIMESTAMP '2026-03-04 00:00:00' AS materialized_at
 FROM inv JOIN newest ON newest.vcenter_uuid = inv.vcenter_uuid AND newest.ts = inv.collection_timestamp
 """
+
+VM_METRICS_LATEST_SQL = "WITH wide AS (" + V.VM_METRICS_SQL + """),
+newest AS (SELECT vcenter_uuid, max(window_end) AS w FROM wide GROUP BY ALL),
+vm AS (
+    SELECT vcenter_uuid, vm_moid, name, host_moid, cluster_moid FROM vm_snapshots
+    QUALIFY row_number() OVER (PARTITION BY vcenter_uuid, vm_moid ORDER BY collection_timestamp DESC, name DESC,
+                               host_moid DESC, cluster_moid DESC) = 1
+),
+names AS (SELECT vcenter_uuid, moid, arg_max(name, poll_time) AS name FROM vc_objects
+          WHERE object_type IN ('ClusterComputeResource', 'HostSystem') GROUP BY ALL)
+SELECT w.vcenter_uuid, w.vm_moid, w.window_end, vm.name AS vm_name, hn.name AS host_name, cn.name AS cluster_name,
+       w.cpu_usage_percent, w.memory_usage_ratio, w.disk_total_kbps, w.net_total_kbps
+FROM wide w JOIN newest n ON n.vcenter_uuid = w.vcenter_uuid AND n.w = w.window_end
+LEFT JOIN vm ON vm.vcenter_uuid = w.vcenter_uuid AND vm.vm_moid = w.vm_moid
+LEFT JOIN names hn ON hn.vcenter_uuid = w.vcenter_uuid AND hn.moid = vm.host_moid
+LEFT JOIN names cn ON cn.vcenter_uuid = w.vcenter_uuid AND cn.moid = vm.cluster_moid
+"""

@@ -31,3 +31,18 @@ def sample_dedup_stream(spark: SparkSession, root: str, out: str | None = None)
               .outputMode("append").option("path", os.path.join(out, "series")))
     run_until_done(writer, os.path.join(out, "_checkpoint"))
     return spark.read.parquet(os.path.join(out, "series"))
+
+
+# Reference SQL (DuckDB): one row per complete key, every row with a NULL key part.
+SAMPLE_DEDUP_STREAM_SQL = """
+SELECT DISTINCT ON (collection_timestamp, vcenter_uuid, entity_moid, counter_id, instance)
+       collection_timestamp, vcenter_uuid, entity_moid, counter_id, instance, start_time, "values"
+FROM perf_series
+WHERE collection_timestamp IS NOT NULL AND vcenter_uuid IS NOT NULL AND entity_moid IS NOT NULL
+  AND counter_id IS NOT NULL AND instance IS NOT NULL
+UNION ALL
+SELECT collection_timestamp, vcenter_uuid, entity_moid, counter_id, instance, start_time, "values"
+FROM perf_series
+WHERE collection_timestamp IS NULL OR vcenter_uuid IS NULL OR entity_moid IS NULL OR counter_id IS NULL
+   OR instance IS NULL
+"""

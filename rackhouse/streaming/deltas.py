@@ -67,3 +67,13 @@ def counter_delta_stream(spark: SparkSession, root: str, out: str | None = None)
     out = out or scratch_path(spark, "counter-delta-stream")
     run_delta_stream(spark, root, out)
     return read_batches(spark, out, "deltas").select(*OUTPUT_COLUMNS)
+
+
+def _reference_sql() -> str:
+    from rackhouse.plans.san import SAN_PORT_DELTA_SQL
+
+    return "SELECT " + ", ".join(OUTPUT_COLUMNS) + " FROM (" + SAN_PORT_DELTA_SQL + ")"
+
+
+# Reference SQL (DuckDB): on the whole table the stream equals the batch deltas.
+COUNTER_DELTA_STREAM_SQL = _reference_sql()

@@ -41,3 +41,13 @@ def records_stream_ingest(spark: SparkSession, root: str, out: str | None = None
     out = out or scratch_path(spark, "records-stream")
     ingest_pages(spark, root, out)
     return ingested_items(spark, out)
+
+
+def _reference_sql() -> str:
+    from rackhouse.plans.crm import API_ITEMS_SQL
+
+    return API_ITEMS_SQL
+
+
+# Reference SQL (DuckDB): the stream's final output equals the batch unwrapping of the pages.
+RECORDS_STREAM_SQL = _reference_sql()

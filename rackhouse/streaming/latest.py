@@ -67,3 +67,21 @@ def latest_state_stream(spark: SparkSession, root: str, out: str | None = None)
     out = out or scratch_path(spark, "latest-state-stream")
     run_latest_stream(spark, root, out)
     return current_version(spark, out)
+
+
+# Reference SQL (DuckDB): the final table equals a batch upsert of all snapshots.
+LATEST_STATE_STREAM_SQL = """
+WITH r AS (
+    SELECT vcenter_uuid, host_moid, name, cluster_moid, runtime.connection_state AS connection_state,
+           runtime.power_state AS power_state, runtime.in_maintenance_mode AS in_maintenance_mode,
+           collection_timestamp
+    FROM host_snapshots
+),
+b AS (SELECT vcenter_uuid, host_moid, min(collection_timestamp) AS first_observed,
+             max(collection_timestamp) AS last_observed FROM r GROUP BY ALL)
+SELECT r.vcenter_uuid, r.host_moid, name, cluster_moid, connection_state, power_state, in_maintenance_mode,
+       first_observed, last_observed
+FROM r JOIN b ON b.vcenter_uuid = r.vcenter_uuid AND b.host_moid = r.host_moid
+    AND b.last_observed = r.collection_timestamp
+QUALIFY row_number() OVER (PARTITION BY r.vcenter_uuid, r.host_moid ORDER BY name, cluster_moid) = 1
+"""
