@@ -481,3 +481,28 @@ SELECT field,
             ELSE list_contains(keys, f.field) END) > 0 THEN 'OK' ELSE 'MISSING' END AS status
 FROM f
 """
+
+CRM_TYPE_COUNTS_SQL = "WITH " + ",\n".join([
+    f"acc AS (SELECT {_s('accountid')} IS NOT NULL AND TRY_CAST(trim({_s('statecode')}) AS INT) = 0 AS ok "
+    f"FROM ({_items_sql('crm', 'accounts', '$.value')}))",
+    f"prod AS (SELECT {_s('productid')} IS NOT NULL AND TRY_CAST(trim({_s('statecode')}) AS INT) = 0 AS ok "
+    f"FROM ({_items_sql('crm', 'products', '$.value')}))",
+    f"pl AS (SELECT {_s('pricelevelid')} IS NOT NULL AS ok FROM ({_items_sql('crm', 'pricelevels', '$.value')}))",
+    f"ppl AS (SELECT {_s('productpricelevelid')} IS NOT NULL AS ok "
+    f"FROM ({_items_sql('crm', 'productpricelevels', '$.value')}))",
+    f"so AS (SELECT item, coalesce({_s('salesorderid')} IS NOT NULL "
+    f"AND TRY_CAST(trim({_s('statecode')}) AS INT) IN (3, 4), false) AS ok "
+    f"FROM ({_items_sql('crm', 'salesorders', '$.value')}))",
+    "lines AS (SELECT so.ok AND nullif(json_extract_string(l, '$.salesorderdetailid'), '') IS NOT NULL AS ok "
+    "FROM so, unnest(CASE WHEN json_type(json_extract(so.item, '$.order_details')) = 'ARRAY' "
+    "THEN json_extract(so.item, '$.order_details')::JSON[] ELSE []::JSON[] END) AS t(l))",
+]) + """
+SELECT * FROM (VALUES
+    ('account', (SELECT count(*) FROM acc), (SELECT count(*) FILTER (WHERE ok) FROM acc)),
+    ('product', (SELECT count(*) FROM prod), (SELECT count(*) FILTER (WHERE ok) FROM prod)),
+    ('pricelevel', (SELECT count(*) FROM pl), (SELECT count(*) FILTER (WHERE ok) FROM pl)),
+    ('productpricelevel', (SELECT count(*) FROM ppl), (SELECT count(*) FILTER (WHERE ok) FROM ppl)),
+    ('salesorder', (SELECT count(*) FROM so), (SELECT count(*) FILTER (WHERE ok) FROM so)),
+    ('salesorderdetail', (SELECT count(*) FROM lines), (SELECT count(*) FILTER (WHERE ok) FROM lines))
+) AS t(data_type, fetched, emitted)
+"""

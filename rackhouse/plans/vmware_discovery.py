@@ -355,3 +355,56 @@ FROM newest n
 LEFT JOIN parents p ON p.vcenter_uuid = n.vcenter_uuid AND p.moid = n.moid
 JOIN seen s ON s.vcenter_uuid = n.vcenter_uuid AND s.moid = n.moid
 """
+
+
+def _inventory_sql(body: str) -> str:
+    from rackhouse.plans.reference import exact_ratio_sql as _exact_ratio_sql
+
+    return body.replace("{cpu}", _exact_ratio_sql("coalesce(cpu_mhz, 0)", "1000", out="DECIMAL(16,2)")).replace(
+        "{mem}", _exact_ratio_sql("coalesce(mem_bytes, 0)", "1073741824", out="DECIMAL(16,2)"))
+
+
+CLUSTER_INVENTORY_SQL = "WITH tree AS (" + OBJECT_HIERARCHY_SQL + """),
+o AS (SELECT DISTINCT ON (poll_time, vcenter_uuid, moid) * FROM vc_objects
+      ORDER BY poll_time, vcenter_uuid, moid, object_type DESC, name DESC),
+members AS (SELECT DISTINCT poll_time, vcenter_uuid, parent_moid AS cluster_moid, moid AS host_moid
+            FROM o WHERE object_type = 'HostSystem'),
+hs AS (SELECT DISTINCT ON (vcenter_uuid, host_moid, collection_timestamp) vcenter_uuid, host_moid,
+              collection_timestamp, num_cpu_cores::BIGINT * cpu_mhz AS cpu_total, memory_size
+       FROM host_snapshots),
+sized AS (
+    SELECT m.poll_time, m.vcenter_uuid, m.cluster_moid, m.host_moid, h.cpu_total, h.memory_size
+    FROM members m ASOF LEFT JOIN hs h
+      ON h.vcenter_uuid = m.vcenter_uuid AND h.host_moid = m.host_moid AND h.collection_timestamp <= m.poll_time
+),
+agg AS (SELECT poll_time, vcenter_uuid, cluster_moid, count(DISTINCT host_moid) AS host_count,
+               sum(cpu_total) AS cpu_mhz, sum(memory_size) AS mem_bytes FROM sized GROUP BY ALL)
+SELECT c.vcenter_uuid, c.moid AS cluster_moid, c.poll_time, c.name AS cluster_name,
+       split_part(c.name, '-', 1) AS location, t.datacenter_moid, c.overall_status,
+       coalesce(a.host_count, 0) AS host_count, {cpu} AS total_cpu_ghz, {mem} AS total_memory_gb
+FROM o c
+LEFT JOIN tree t ON t.poll_time = c.poll_time AND t.vcenter_uuid = c.vcenter_uuid AND t.moid = c.moid
+LEFT JOIN agg a ON a.poll_time = c.poll_time AND a.vcenter_uuid = c.vcenter_uuid AND a.cluster_moid = c.moid
+WHERE c.object_type = 'ClusterComputeResource'
+"""
+CLUSTER_INVENTORY_SQL = _inventory_sql(CLUSTER_INVENTORY_SQL)
+
+DATACENTER_INVENTORY_SQL = "WITH tree AS (" + OBJECT_HIERARCHY_SQL + """),
+o AS (SELECT DISTINCT ON (poll_time, vcenter_uuid, moid) * FROM vc_objects
+      ORDER BY poll_time, vcenter_uuid, moid, object_type DESC, name DESC),
+vc AS (SELECT poll_time, vcenter_uuid, max(name) AS vcenter_name FROM o WHERE object_type = 'VCenter' GROUP BY ALL),
+counts AS (
+    SELECT poll_time, vcenter_uuid, datacenter_moid,
+           count(DISTINCT moid) FILTER (WHERE object_type = 'ClusterComputeResource') AS cluster_count,
+           count(DISTINCT moid) FILTER (WHERE object_type = 'HostSystem') AS host_count,
+           count(DISTINCT moid) FILTER (WHERE object_type = 'VirtualMachine') AS vm_count
+    FROM tree WHERE datacenter_moid IS NOT NULL GROUP BY ALL
+)
+SELECT d.vcenter_uuid, d.moid AS datacenter_moid, d.poll_time, d.name AS datacenter_name, vc.vcenter_name,
+       coalesce(c.cluster_count, 0) AS cluster_count, coalesce(c.host_count, 0) AS host_count,
+       coalesce(c.vm_count, 0) AS vm_count
+FROM o d
+LEFT JOIN vc ON vc.poll_time = d.poll_time AND vc.vcenter_uuid = d.vcenter_uuid
+LEFT JOIN counts c ON c.poll_time = d.poll_time AND c.vcenter_uuid = d.vcenter_uuid AND c.datacenter_moid = d.moid
+WHERE d.object_type = 'Datacenter'
+"""

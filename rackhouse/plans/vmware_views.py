@@ -16,6 +16,7 @@ from rackhouse.functions.numeric import exact_percent, round_to
 from rackhouse.functions.text import location_of
 from rackhouse.functions.time import floor_to_slot
 from rackhouse.plans import vmware_load as L
+from rackhouse.plans.reference import exact_ratio_sql
 from rackhouse.plans.vmware_discovery import newest_names, vcenter_names
 
 MIB = 1024 * 1024
@@ -375,11 +376,8 @@ def vm_inventory_report(spark: SparkSession, root: str) -> DataFrame:
 # ---- reference SQL (DuckDB dialect), used by the tests as an independent statement of the rules ----
 
 
-def _exact_ratio_sql(num: str, den: str, scale: int = 2, out: str = "DECIMAL(12,2)") -> str:
-    """SQL text for num / den rounded half away from zero with integer arithmetic (den > 0)."""
-    k = 10 ** scale
-    return (f"(sign({num}) * ((abs(({num})::HUGEINT) * {2 * k} + ({den})::HUGEINT) // (2 * ({den})::HUGEINT))"
-            f"::DECIMAL(38,0) * 1e-{scale}::DECIMAL(10,{scale}))::{out}")
+_exact_ratio_sql = exact_ratio_sql
+
 
 
 _HOST_RUN_SQL = """
