@@ -53,8 +53,12 @@ LATEST_VIEWS = ["host_inventory_latest", "vm_inventory_latest", "cluster_latest"
 
 
 def latest_view_builders(t: Tables, as_of: datetime) -> dict[str, callable]:
-    rollups = lambda: V.rollups_from(t)
-    stats = lambda: R.stats_from(t)
+    def rollups():
+        return V.rollups_from(t)
+
+    def stats():
+        return R.stats_from(t)
+
     return {
         "host_inventory_latest": lambda: R.host_inventory_newest(t.host_snapshots, t.vc_objects, as_of),
         "vm_inventory_latest": lambda: R.vm_inventory_newest(t.vm_snapshots, t.vc_objects, as_of),
