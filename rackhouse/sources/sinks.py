@@ -41,14 +41,26 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Append only rows whose key is not stored yet; returns the rows that were new.
 
-    The stored keys are read once; the anti join shuffles on the key (or is
-    broadcast by adaptive execution when the batch is small).  Loading the same
-    batch twice therefore adds nothing the second time.
+    The partition columns must be functions of the key (a date of a key
+    timestamp), so only the stored partitions the batch touches can hold a
+    conflicting key: the stored side is filtered to those partition values,
+    which Parquet partition pruning turns into reading a few folders instead of
+    the whole table.  A batch covers a handful of dates, so the list of its
+    partition values is small.  Loading the same batch twice adds nothing.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path)
     fresh = df.dropDuplicates(list(keys))
     if stored is not None:
+        if partition_by:
+            touched = fresh.select(*partition_by).distinct().collect()
+            cond = F.lit(False)
+            for row in touched:
+                match = F.lit(True)
+                for c in partition_by:
+                    match = match & (F.col(c) == F.lit(row[c]))
+                cond = cond | match
+            stored = stored.filter(cond)
         fresh = fresh.join(stored.select(*keys), on=list(keys), how="left_anti")
     # Materialise before writing: the anti join reads the folder being appended to.
     fresh = _stage(fresh)
