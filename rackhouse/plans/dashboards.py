@@ -225,3 +225,18 @@ SELECT (row_number() OVER (ORDER BY l.datacenter_name ASC NULLS LAST, l.cluster_
        l.memory_usage_percent, m.window_end AS metrics_window_end, m.disk_total_latency_ms, m.net_usage_mbps
 FROM latest l LEFT JOIN m ON m.vcenter_uuid = l.vcenter_uuid AND m.host_moid = l.host_moid
 """
+
+DASHBOARD_FILTER_OPTIONS_SQL = """
+WITH o AS (
+    SELECT * FROM vc_objects WHERE NOT coalesce(is_template, false)
+    QUALIFY row_number() OVER (PARTITION BY vcenter_uuid, moid ORDER BY poll_time DESC, name DESC) = 1
+)
+SELECT DISTINCT level, value FROM (
+    SELECT 'vcenter' AS level, name AS value FROM o WHERE object_type = 'VCenter'
+    UNION ALL SELECT 'datacenter', name FROM o WHERE object_type = 'Datacenter'
+    UNION ALL SELECT 'location', split_part(name, '-', 1) FROM o WHERE object_type = 'ClusterComputeResource'
+    UNION ALL SELECT 'cluster', name FROM o WHERE object_type = 'ClusterComputeResource'
+    UNION ALL SELECT 'host', name FROM o WHERE object_type = 'HostSystem'
+    UNION ALL SELECT 'vm', name FROM o WHERE object_type = 'VirtualMachine'
+) WHERE value IS NOT NULL
+"""
