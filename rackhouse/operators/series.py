@@ -36,14 +36,13 @@ def counter_names(counters: DataFrame) -> DataFrame:
 def distinct_series(series: DataFrame) -> DataFrame:
     """Series rows with exact repeats removed and a NULL instance read as ''.
 
-    The rows are hash-partitioned once by the series key without time.  The
-    de-duplication (a hash aggregate over the whole row) and the later window
-    rollup both group by supersets of that key, so the pipeline shuffles the
-    raw series exactly once.  A hot entity spreads over its counters and
-    instances; one series key holds at most one sample per 5 minutes.
+    ``distinct`` de-duplicates map-side before its shuffle, so even a group of
+    copies holding a large share of the table reaches the exchange as one row
+    per input partition.  (Hash-partitioning by the series key first would save
+    the later rollup a shuffle but would send every copy of a row to one task.)
     """
     normalized = series.withColumn("instance", F.coalesce(F.col("instance"), F.lit("")))
-    return normalized.repartition(*[F.col(c) for c in SERIES_KEY]).distinct()
+    return normalized.distinct()
 
 
 def expand_series(series: DataFrame) -> DataFrame:
