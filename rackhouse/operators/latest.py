@@ -83,6 +83,8 @@ def with_ingest_position(df: DataFrame, name: str = "ingest_position") -> DataFr
     files = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (located.join(F.broadcast(offsets), "_file")
+    from rackhouse.operators.series import bounded_broadcast
+
+    return (located.join(bounded_broadcast(offsets, 1_000_000), "_file")
             .withColumn(name, (F.col("_offset") + F.col("_row")).cast("bigint"))
             .drop("_file", "_row", "_offset"))

@@ -25,6 +25,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # one row per partition of the sorted data: bounded by the partition count
     return (sorted_rows.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + local + 1).cast("int"))
             .drop("_pid", "_mid", "_off"))

@@ -224,7 +224,10 @@ def measurement_points(pages: DataFrame, uptimes: DataFrame | None = None) -> Da
     if uptimes is None:
         good = good.withColumn("uptime", F.lit("Unknown"))
     else:
-        good = good.join(F.broadcast(uptimes.select("server", F.col("uptime").cast("string"))), "server", "left") \
+        from rackhouse.operators.series import bounded_broadcast
+
+        table = bounded_broadcast(uptimes.select("server", F.col("uptime").cast("string")), 100_000)
+        good = good.join(table, "server", "left") \
             .withColumn("uptime", F.coalesce("uptime", F.lit("Unknown")))
     t = F.date_format("sample_time", "yyyy-MM-dd'T'HH:mm:ss'Z'")
     srv_tags = {"servername": F.col("server"), "uptime": F.col("uptime")}

@@ -227,13 +227,13 @@ def datacenter_inventory(objects: DataFrame) -> DataFrame:
     vc = (tree.filter(F.col("object_type") == "VCenter")
           .groupBy(*POLL).agg(F.max("name").alias("vcenter_name")))
     t = F.col("object_type")
+    # the tree holds one row per poll and object, so conditional counts are distinct counts
     counts = (tree.filter(F.col("datacenter_moid").isNotNull())
               .groupBy(*POLL, "datacenter_moid").agg(
-                  F.count_distinct(F.when(t == "ClusterComputeResource", F.col("moid"))).alias("cluster_count"),
-                  F.count_distinct(F.when(t == "HostSystem", F.col("moid"))).alias("host_count"),
-                  F.count_distinct(F.when((t == "VirtualMachine")
-                                          & ~F.coalesce(F.col("is_template"), F.lit(False)),
-                                          F.col("moid"))).alias("vm_count")))
+                  F.count_if(t == "ClusterComputeResource").alias("cluster_count"),
+                  F.count_if(t == "HostSystem").alias("host_count"),
+                  F.count_if((t == "VirtualMachine") & ~F.coalesce(F.col("is_template"), F.lit(False)))
+                  .alias("vm_count")))
     out = dcs.join(vc, POLL, "left").join(counts, [*POLL, "datacenter_moid"], "left")
     return out.select(
         "vcenter_uuid", "datacenter_moid", "poll_time", "datacenter_name", "vcenter_name",

@@ -66,8 +66,10 @@ def host_stats(stats: DataFrame) -> DataFrame:
 
 def _rollup(members: DataFrame, vms: DataFrame, stats: DataFrame, group: str) -> DataFrame:
     keys = [*RUN, group]
+    # members hold one row per host and run, so counting rows counts distinct hosts; only the
+    # cluster count needs a distinct aggregate (a single one, so rows are not expanded per aggregate)
     capacity = members.groupBy(*keys).agg(
-        F.count_distinct("host_moid").alias("host_count"),
+        F.count(F.lit(1)).alias("host_count"),
         F.count_distinct("cluster_moid").alias("cluster_count"),
         F.sum("cpu_capacity").alias("cpu_capacity_mhz"), F.sum("cpu_used").alias("cpu_used_mhz"),
         F.sum("mem_capacity").alias("memory_capacity_bytes"), F.sum("mem_used").alias("memory_used_bytes"))
@@ -128,12 +130,13 @@ def newest_run_hosts(host_snapshots: DataFrame) -> DataFrame:
 
 
 def _state_sums(hosts: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts and sums over one run's hosts (one row per host, so conditional counts are distinct counts)."""
     conn = F.col("connection_state")
     return hosts.groupBy(*keys).agg(
-        F.count_distinct("host_moid").alias("host_total"),
-        F.count_distinct(F.when(conn == "connected", F.col("host_moid"))).alias("hosts_connected"),
-        F.count_distinct(F.when(F.col("in_maintenance_mode"), F.col("host_moid"))).alias("hosts_maintenance"),
-        F.count_distinct(F.when(conn != "connected", F.col("host_moid"))).alias("hosts_disconnected"),
+        F.count(F.lit(1)).alias("host_total"),
+        F.count_if(F.coalesce(conn == "connected", F.lit(False))).alias("hosts_connected"),
+        F.count_if(F.coalesce(F.col("in_maintenance_mode"), F.lit(False))).alias("hosts_maintenance"),
+        F.count_if(F.coalesce(conn != "connected", F.lit(False))).alias("hosts_disconnected"),
         F.count_distinct("cluster_moid").alias("cluster_count"),
         F.sum("cpu_capacity").alias("cpu_capacity_mhz"), F.sum("cpu_used").alias("cpu_used_mhz"),
         F.sum("mem_capacity").alias("memory_capacity_bytes"), F.sum("mem_used").alias("memory_used_bytes"))
