@@ -342,7 +342,7 @@ def _s(field: str) -> str:
 API_ITEMS_SQL = " UNION ALL ".join([
     _items_sql("crm", None, "$.value"), _items_sql("itsm", None, "$.data"), _items_sql("netbox", None, "$.results"),
     _items_sql("netbackup", None, "$.data"), _items_sql("hmc", "LogicalPartition", "$.entities"),
-    _items_sql("hmc", "ProcessedMetrics", "$")]).replace("\n    SELECT page_id, source", "\nSELECT page_id, source", 1)
+    _items_sql("hmc", "ProcessedMetrics", "$"), _items_sql("hmc", "SharedStoragePool", "$")]).replace("\n    SELECT page_id, source", "\nSELECT page_id, source", 1)
 
 CRM_ACCOUNTS_SQL = f"""
 WITH v AS (

@@ -434,3 +434,52 @@ SELECT DISTINCT server, status, json_extract_string(err, '$.errId') AS err_id,
        json_extract_string(err, '$.reportedBy') AS reported_by, json_extract_string(err, '$.errMsg') AS message
 FROM e
 """
+
+
+# ---- shared storage pools ------------------------------------------------------
+
+SSP_DOCUMENT = StructType([StructField("sspUtil", StructType([
+    StructField("utilInfo", StructType([StructField(n, StringType()) for n in ("name", "clusterName", "frequency",
+                                                                               "startTimeStamp", "endTimeStamp")])),
+    StructField("utilSamples", ArrayType(StructType([
+        StructField("sampleInfo", StructType([StructField("timeStamp", StringType()),
+                                              StructField("status", IntegerType())])),
+        StructField("poolUtil", _with(
+            _metrics("size", "free", "numOfReads", "numOfWrites", "readBytes", "writeBytes", "readServiceTime",
+                     "writeServiceTime"),
+            StructField("nodeUtil", ArrayType(_with(_metrics("readBytes", "writeBytes"),
+                                                    StructField("name", StringType())))))),
+    ])))]))])
+
+
+def shared_pool_stats(pages: DataFrame) -> DataFrame:
+    """Per pool and sample: size, free space, operations, bytes and service times, plus per-VIOS
+    read and write kilobytes (VIOS name up to its first dot).
+
+    Reads the shared-storage-pool documents (``{"sspUtil": ...}``) among the
+    power-server pages; each sample is handled within its own row.
+    """
+    docs = items_of(pages, "hmc").filter(F.get_json_object("item", "$.sspUtil").isNotNull()).select(
+        "page_id", "fetched_at", F.from_json("item", SSP_DOCUMENT).alias("d"))
+    s = docs.select("page_id", "fetched_at", F.col("d.sspUtil.utilInfo.name").alias("pool"),
+                    F.col("d.sspUtil.utilInfo.clusterName").alias("cluster"),
+                    F.explode("d.sspUtil.utilSamples").alias("s"))
+    p = F.col("s.poolUtil")
+    nodes = F.coalesce(p["nodeUtil"], F.array())
+    vios = F.transform(nodes, lambda n: F.split_part(n["name"], F.lit("."), F.lit(1)))
+    rows = s.select(
+        "page_id", "fetched_at", "pool", "cluster", parse_utc(F.col("s.sampleInfo.timeStamp")).alias("sample_time"),
+        *[first(p[m]).alias(c) for m, c in [
+            ("size", "size"), ("free", "free"), ("numOfReads", "reads"), ("numOfWrites", "writes"),
+            ("readBytes", "read_bytes"), ("writeBytes", "write_bytes"), ("readServiceTime", "read_service_time"),
+            ("writeServiceTime", "write_service_time")]],
+        F.map_from_arrays(vios, F.transform(nodes, lambda n: first(n["readBytes"]) / 1024)).alias("vios_read_kb"),
+        F.map_from_arrays(vios, F.transform(nodes, lambda n: first(n["writeBytes"]) / 1024)).alias("vios_write_kb"))
+    return latest_per_key(rows.drop("vios_read_kb", "vios_write_kb"), ["pool", "sample_time"],
+                          ["fetched_at", "page_id"]).join(
+        rows.select("pool", "sample_time", "page_id", "vios_read_kb", "vios_write_kb"),
+        ["pool", "sample_time", "page_id"]).drop("fetched_at", "page_id")
+
+
+def hmc_shared_pool_stats(spark: SparkSession, root: str) -> DataFrame:
+    return shared_pool_stats(Tables(spark, root).api_pages)

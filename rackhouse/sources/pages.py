@@ -2,8 +2,8 @@
 
 Each source wraps its items in an envelope: CRM in ``value``, the service desk
 and the backup server in ``data``, the asset registry in ``results``, the
-partition listing of the power servers in ``entities``; a processed-metrics
-document is itself the item.  Pages are independent, so unwrapping is a
+partition listing of the power servers in ``entities``; a processed-metrics or
+shared-storage-pool document is itself the item.  Pages are independent, so unwrapping is a
 narrow (shuffle-free) projection.
 """
 
@@ -20,6 +20,7 @@ ENVELOPES: list[tuple[str, str | None, str | None]] = [
     ("netbackup", None, "$.data"),
     ("hmc", "LogicalPartition", "$.entities"),
     ("hmc", "ProcessedMetrics", None),
+    ("hmc", "SharedStoragePool", None),
 ]
 
 

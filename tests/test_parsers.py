@@ -63,3 +63,23 @@ def test_legacy_vm_rows_link_on_the_legacy_key(spark):
                                    "vm_uuid STRING, cpu DOUBLE")
     out = {r.vm_uuid: r.vm_name for r in link_legacy_vms(configs, legacy).collect()}
     assert out == {"VirtualMachine-vm-1:abc-def": "web", "VirtualMachine-vm-2:zzz": None}
+
+
+def test_shared_pool_stats_from_a_pool_document(spark):
+    import json
+
+    from rackhouse.plans.hmc import shared_pool_stats
+
+    # made-up shared storage pool document for the test
+    doc = {"sspUtil": {"utilInfo": {"name": "pool1", "clusterName": "c1"}, "utilSamples": [
+        {"sampleInfo": {"timeStamp": "2026-03-02T00:00:00Z", "status": 0},
+         "poolUtil": {"size": [1000.0], "free": [400.0], "numOfReads": [10.0], "numOfWrites": [5.0],
+                      "readBytes": [2048.0], "writeBytes": [1024.0], "readServiceTime": [1.5],
+                      "writeServiceTime": [2.5],
+                      "nodeUtil": [{"name": "vios1.example", "readBytes": [2048.0], "writeBytes": [1024.0]}]}}]}}
+    pages = spark.createDataFrame([(1, "hmc", "SharedStoragePool", datetime(2026, 3, 2), 0, 200, json.dumps(doc))],
+                                  "page_id BIGINT, source STRING, endpoint STRING, fetched_at TIMESTAMP, "
+                                  "page_no INT, http_status INT, body STRING")
+    row = shared_pool_stats(pages).first()
+    assert (row.pool, row.size, row.free, row.reads, row.write_service_time) == ("pool1", 1000.0, 400.0, 10.0, 2.5)
+    assert dict(row.vios_read_kb) == {"vios1": 2.0} and dict(row.vios_write_kb) == {"vios1": 1.0}
