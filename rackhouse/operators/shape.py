@@ -88,3 +88,46 @@ def conform(df: DataFrame, contract: StructType, keys: Sequence[str] = ()) -> tu
     for k in keys:
         bad = bad | F.col(k).isNull()
     return shaped.filter(~bad), shaped.filter(bad)
+
+
+def snake_case(name: str) -> str:
+    """camelCase and dashed names -> snake_case."""
+    import re
+
+    s = re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).replace("-", "_")
+    return s.lower()
+
+
+def flatten(df: DataFrame, sep: str = "_", snake: bool = True, first_of_arrays: Sequence[str] = ()) -> DataFrame:
+    """Nested structs -> ``parent_child`` columns (one ``select`` generated from the schema).
+
+    With ``snake`` names go to snake_case; columns named in ``first_of_arrays``
+    (metric arrays) are replaced by their first item.
+    """
+    from pyspark.sql.types import StructType as _Struct
+
+    cols: list[Column] = []
+
+    def walk(prefix: list[str], dtype, expr: Column) -> None:
+        if isinstance(dtype, _Struct):
+            for f in dtype.fields:
+                walk(prefix + [f.name], f.dataType, expr.getField(f.name))
+            return
+        name = sep.join(snake_case(p) if snake else p for p in prefix)
+        value = F.get(expr, 0) if prefix[-1] in first_of_arrays else expr
+        cols.append(value.alias(name))
+
+    for f in df.schema.fields:
+        walk([f.name], f.dataType, F.col(f"`{f.name}`"))
+    return df.select(*cols)
+
+
+def lookback(df: DataFrame, column: str, as_of, span, closed: bool = True) -> DataFrame:
+    """Rows whose ``column`` lies within ``span`` before ``as_of`` (>= when closed, > otherwise; <= as_of).
+
+    Written as a plain filter so it reaches the Parquet scan.
+    """
+    hi = F.lit(as_of).cast("timestamp")
+    lo = F.lit(as_of - span).cast("timestamp")
+    lower = F.col(column) >= lo if closed else F.col(column) > lo
+    return df.filter(lower & (F.col(column) <= hi))
