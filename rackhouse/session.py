@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Broadcast only sides whose on-disk size Spark has measured under 32 MB.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Scan splits and post-shuffle partitions of about 128 MB fit comfortably in executor memory;
+    # adaptive execution coalesces small shuffle partitions and splits skewed join partitions.
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
@@ -31,7 +35,8 @@ def build_session(master: str | None = None, app_name: str = "rackhouse",
 
     ``shuffle_partitions`` should be sized so one partition of the largest
     shuffle (the performance samples) fits in executor memory: about
-    total shuffle bytes / 128 MB on a cluster.
+    total shuffle bytes / 128 MB on a cluster (for example 40,000 for a 5 TB
+    shuffle); adaptive execution then coalesces the small ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
