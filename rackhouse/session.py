@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     # adaptive execution coalesces small shuffle partitions and splits skewed join partitions.
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    # Streaming state (open windows within the lateness bound, de-duplication keys) lives in RocksDB
+    # on local disk with checkpointed changes, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
