@@ -43,7 +43,7 @@ def latest_snapshot(df: DataFrame, time_col: str, per: Sequence[str] | None = No
     """
     per = list(per or [])
     newest = df.groupBy(*per).agg(F.max(time_col).alias(time_col))
-    return df.join(newest, on=[*per, time_col], how="left_semi")
+    return df.join(newest, on=[*per, time_col], how="left_semi").select(*df.columns)
 
 
 def drop_repeats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

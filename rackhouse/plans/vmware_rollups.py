@@ -562,3 +562,41 @@ LEFT JOIN vm ON vm.vcenter_uuid = w.vcenter_uuid AND vm.vm_moid = w.vm_moid
 LEFT JOIN names hn ON hn.vcenter_uuid = w.vcenter_uuid AND hn.moid = vm.host_moid
 LEFT JOIN names cn ON cn.vcenter_uuid = w.vcenter_uuid AND cn.moid = vm.cluster_moid
 """
+
+
+def vm_inventory_latest(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """VM inventory at each vCenter's newest collection run, stamped with the time it was materialized."""
+    t = Tables(spark, root)
+    return vm_inventory_newest(t.vm_snapshots, t.vc_objects, as_of)
+
+
+def cluster_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster rollup rows of each vCenter's newest collection run."""
+    t = Tables(spark, root)
+    return newest_per_vcenter(cluster_metrics(t.host_snapshots, t.vm_snapshots, stats_from(t)), "collection_timestamp")
+
+
+def datacenter_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Datacenter rollup rows of each vCenter's newest collection run."""
+    t = Tables(spark, root)
+    return newest_per_vcenter(datacenter_metrics(t.host_snapshots, t.vm_snapshots, stats_from(t)),
+                              "collection_timestamp")
+
+
+def host_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Wide host metrics of each vCenter's newest window."""
+    return newest_per_vcenter(V.host_metrics(V.rollups_from(Tables(spark, root))), "window_end")
+
+
+def _newest_sql(inner: str, time_col: str, extra: str = "") -> str:
+    return ("WITH q AS (" + inner + f"""),
+newest AS (SELECT vcenter_uuid, max({time_col}) AS t FROM q GROUP BY ALL)
+SELECT q.*{extra} FROM q JOIN newest ON newest.vcenter_uuid = q.vcenter_uuid AND newest.t = q.{time_col}
+""")
+
+
+VM_INVENTORY_LATEST_SQL = _newest_sql(V.VM_INVENTORY_SQL, "collection_timestamp",
+                                      ", TIMESTAMP '2026-03-04 00:00:00' AS materialized_at")
+CLUSTER_METRICS_LATEST_SQL = _newest_sql(CLUSTER_ROLLUP_SQL, "collection_timestamp")
+DATACENTER_METRICS_LATEST_SQL = _newest_sql(DATACENTER_ROLLUP_SQL, "collection_timestamp")
+HOST_METRICS_LATEST_SQL = _newest_sql(V.HOST_METRICS_SQL, "window_end")
