@@ -34,8 +34,10 @@ def _nonempty(c: Column) -> Column:
 def asset_vms(pages: DataFrame) -> DataFrame:
     """Newest version per VM id with status, site, cluster, device, role, customer and slots."""
     v = parse_items(items_of(pages, "netbox", "virtualization/virtual-machines"), VM_SCHEMA)
+
     def r(c):
         return F.col("r").getField(c)
+
     shaped = v.select(
         *VERSION_ORDER, as_long(r("id")).alias("id"), r("name").alias("name"),
         _nonempty(r("status")["value"]).alias("status"),

@@ -21,8 +21,10 @@ JOB_KEY = ["job_id", "last_update_time"]
 def backup_jobs(pages: DataFrame) -> DataFrame:
     """One row per job version; a missing partial flag is false; the real update time is kept."""
     v = parse_items(items_of(pages, "netbackup", "admin/jobs"), JOB_SCHEMA)
+
     def a(c):
         return F.col("r.attributes").getField(c)
+
     shaped = v.filter(F.coalesce(F.col("r.type"), F.lit("job")) == "job").select(
         "fetched_at", "page_id", "item_position",
         as_long(a("jobId")).alias("job_id"), as_time(a("lastUpdateTime")).alias("last_update_time"),

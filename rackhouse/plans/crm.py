@@ -52,6 +52,7 @@ def _id(c: Column) -> Column:
 def account_versions(pages: DataFrame) -> DataFrame:
     def r(n):
         return field("r", n)
+
     return records(pages, "accounts", string_schema(ACCOUNT_FIELDS)).select(
         *VERSION_ORDER, _id(r("accountid")).alias("accountid"), text(r("name")).alias("name"),
         text(r("accountnumber")).alias("accountnumber"), as_int(r("statecode")).alias("statecode"),
@@ -62,6 +63,7 @@ def account_versions(pages: DataFrame) -> DataFrame:
 def product_versions(pages: DataFrame) -> DataFrame:
     def r(n):
         return field("r", n)
+
     return records(pages, "products", string_schema(PRODUCT_FIELDS)).select(
         *VERSION_ORDER, _id(r("productid")).alias("productid"), text(r("name")).alias("name"),
         text(r("productnumber")).alias("productnumber"), as_int(r("statecode")).alias("statecode"),
@@ -73,6 +75,7 @@ def product_versions(pages: DataFrame) -> DataFrame:
 def order_versions(pages: DataFrame) -> DataFrame:
     def r(n):
         return field("r", n)
+
     return records(pages, "salesorders", ORDER_SCHEMA).select(
         *VERSION_ORDER, _id(r("salesorderid")).alias("salesorderid"), text(r("name")).alias("name"),
         text(r("ordernumber")).alias("ordernumber"), text(r("_customerid_value")).alias("customer_id"),
@@ -86,6 +89,7 @@ def order_versions(pages: DataFrame) -> DataFrame:
 def pricelevel_versions(pages: DataFrame) -> DataFrame:
     def r(n):
         return field("r", n)
+
     return records(pages, "pricelevels", string_schema(PRICELEVEL_FIELDS)).select(
         *VERSION_ORDER, _id(r("pricelevelid")).alias("pricelevelid"), text(r("name")).alias("name"))
 
@@ -93,6 +97,7 @@ def pricelevel_versions(pages: DataFrame) -> DataFrame:
 def price_versions(pages: DataFrame) -> DataFrame:
     def r(n):
         return field("r", n)
+
     return records(pages, "productpricelevels", string_schema(PRICE_FIELDS)).select(
         *VERSION_ORDER, _id(r("productpricelevelid")).alias("productpricelevelid"),
         _id(r("_pricelevelid_value")).alias("pricelevel_id"),

@@ -47,8 +47,10 @@ def kpis(host_snapshots: DataFrame, vm_snapshots: DataFrame, vcenters: Sequence[
         F.lit(None).cast("boolean").alias("maint"), F.col("runtime.power_state").alias("power"))
     rows = hosts.unionByName(vms)
     is_h, is_v = F.col("kind") == "h", F.col("kind") == "v"
+
     def pair(c):
         return F.concat_ws("\u0001", F.col("vcenter_uuid"), F.col(c))
+
     return rows.agg(
         F.count_distinct(F.when(is_h, pair("datacenter_moid"))).alias("datacenters"),
         F.count_distinct(F.when(is_h & F.col("cluster_moid").isNotNull(), pair("cluster_moid"))).alias("clusters"),

@@ -46,8 +46,10 @@ def host_stats(stats: DataFrame) -> DataFrame:
     name = F.col("counter_name")
     disk = name.isin("disk.read.average", "disk.write.average")
     net = name == "net.usage.average"
+
     def pick(cond, c, agg):
         return agg(F.when(cond, F.col(c)))
+
     return (stats.filter(F.col("entity_type") == "HostSystem")
             .groupBy("vcenter_uuid", F.col("entity_moid").alias("host_moid"), "window_end").agg(
                 pick(name == "cpu.usage.average", "stat_avg", F.max).alias("cpu_avg"),
@@ -114,8 +116,10 @@ def datacenter_metrics(host_snapshots: DataFrame, vm_snapshots: DataFrame, stats
     """Per datacenter and run, standalone hosts included; statistics default to 0."""
     members = host_members(host_snapshots)
     out = _rollup(members, _vm_runs(vm_snapshots), host_stats(stats), "datacenter_moid")
+
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0.0)).alias(c)
+
     return out.select(
         "vcenter_uuid", "datacenter_moid", "collection_timestamp", F.col("cluster_count").cast("bigint"),
         F.col("host_count").cast("bigint"), "vm_count", "cpu_capacity_mhz", "cpu_used_mhz",

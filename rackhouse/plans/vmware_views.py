@@ -225,8 +225,10 @@ def host_health(snapshots: DataFrame, objects: DataFrame, metrics: DataFrame) ->
                    disk_p.alias("disk_latency_status"), uptime.alias("uptime_status"),
                    conn.alias("_conn"), power.alias("_power"), F.col("in_maintenance_mode").alias("_maint"))
     checks = ["cpu_health", "memory_health", "storage_health", "cpu_perf_status", "disk_latency_status"]
+
     def any_of(v):
         return F.array_contains(F.array(*[F.col(c) for c in checks]), v)
+
     summary = (F.when((F.col("_conn") != "connected") | (F.col("_power") == "poweredOff") | any_of("CRITICAL"),
                       "CRITICAL")
                .when(F.col("_maint") | any_of("WARNING"), "WARNING")
@@ -292,8 +294,10 @@ def host_datastores(snapshots: DataFrame) -> DataFrame:
               .when(~has_cap, "UNKNOWN")
               .when(_at_least(used, cap, 95), "CRITICAL").when(_at_least(used, cap, 85), "WARNING")
               .when(_at_least(used, cap, 75), "ATTENTION").otherwise("HEALTHY"))
+
     def free_lt(p):
         return has_cap & (free.cast("decimal(38,0)") * F.lit(100) < cap.cast("decimal(38,0)") * F.lit(p))
+
     band = (F.when(free_lt(5), "CRITICAL_LOW").when(free_lt(10), "LOW").when(free_lt(15), "MODERATE")
             .otherwise("ADEQUATE"))
     ssd = F.coalesce((F.lower(F.col("datastore_type")) == "vsan")
@@ -309,8 +313,10 @@ def vm_inventory(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
     """VM inventory per run: names, CPU and memory use, committed/uncommitted storage, datastores."""
     vms = L.distinct_vm_snapshots(snapshots.filter(~F.col("template")))
     names = newest_names(objects, ["Datacenter", "ClusterComputeResource", "HostSystem"]).drop("object_type")
+
     def pick(col, alias):
         return names.select("vcenter_uuid", F.col("moid").alias(col), F.col("name").alias(alias))
+
     ds = F.col("datastores")
     base = vms.select(
         "vcenter_uuid", "vm_moid", "collection_timestamp", F.col("name").alias("vm_name"),

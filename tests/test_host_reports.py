@@ -31,8 +31,10 @@ def _host(ts, moid, cores, mhz, mem, cpu_used, mem_used, stores, cluster="domain
 
 def test_capacity_thresholds_and_edge_cases(spark):
     t = datetime(2026, 3, 2, 0, 0, 7)
+
     def ds(moid, cap, free):
         return (moid, f"ds {moid}", "VMFS", cap, free, True)
+
     rows = [
         # exactly 90 % CPU, 80 % memory, shared datastore listed twice
         _host(t, "h-exact", 10, 1000, 100 * 2 ** 20, 9000, 80, [ds("d1", 100, 10), ds("d1", 100, 10)]),
