@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rackhouse.catalog import Tables
 from rackhouse.operators.latest import latest_per_key
@@ -82,3 +82,50 @@ QUALIFY row_number() OVER (
                  TRY_CAST(nullif(json_extract_string(attrs, '$.lastUpdateTime'), '') AS TIMESTAMPTZ)
     ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
 """
+
+
+POOL_ATTRS = ["name", "sType", "storageCategory", "highWaterMark", "lowWaterMark", "diskPoolState", "rawSizeBytes",
+              "usableSizeBytes", "availableSpaceBytes", "usedCapacityBytes", "wormCapable", "readOnly",
+              "mediaServersCount"]
+VOLUME_ATTRS = ["name", "id", "diskMediaId", "state", "rawSizeBytes", "freeSizeBytes", "isReplicationSource",
+                "isReplicationTarget"]
+POOL_SCHEMA = StructType(string_schema(["type", "id"]).fields + [StructField("attributes", StructType(
+    string_schema(POOL_ATTRS).fields
+    + [StructField("diskVolumes", ArrayType(string_schema(VOLUME_ATTRS))),
+       StructField("maximumIoStreams", string_schema(["limitIoStreams"]))]))])
+
+
+def backup_pools(pages: DataFrame) -> DataFrame:
+    """Disk pools per fetch: sizes and watermarks, the first disk volume only, stream limit 0 when absent."""
+    v = parse_items(items_of(pages, "netbackup", "storage/disk-pools"), POOL_SCHEMA)
+    a = F.col("r.attributes")
+    vol = F.get(a["diskVolumes"], 0)
+
+    def flag(c: Column) -> Column:
+        return F.coalesce(as_bool(c), F.lit(False))
+
+    rows = v.select(
+        "fetched_at", "page_id", "item_position", text(F.col("r.id")).alias("pool_id"),
+        text(F.col("r.type")).alias("type"), text(a["name"]).alias("name"), text(a["sType"]).alias("stype"),
+        text(a["storageCategory"]).alias("storage_category"),
+        text(vol["name"]).alias("volume_name"), text(vol["id"]).alias("volume_id"),
+        text(vol["diskMediaId"]).alias("volume_disk_media_id"), text(vol["state"]).alias("volume_state"),
+        as_long(vol["rawSizeBytes"]).alias("volume_raw_size_bytes"),
+        as_long(vol["freeSizeBytes"]).alias("volume_free_size_bytes"),
+        flag(vol["isReplicationSource"]).alias("volume_is_replication_source"),
+        flag(vol["isReplicationTarget"]).alias("volume_is_replication_target"),
+        as_int(a["highWaterMark"]).alias("high_water_mark"), as_int(a["lowWaterMark"]).alias("low_water_mark"),
+        F.coalesce(as_long(a["maximumIoStreams"]["limitIoStreams"]), F.lit(0).cast("bigint"))
+        .alias("max_limit_io_streams"),
+        text(a["diskPoolState"]).alias("disk_pool_state"), as_long(a["rawSizeBytes"]).alias("raw_size_bytes"),
+        as_long(a["usableSizeBytes"]).alias("usable_size_bytes"),
+        as_long(a["availableSpaceBytes"]).alias("available_space_bytes"),
+        as_long(a["usedCapacityBytes"]).alias("used_capacity_bytes"), flag(a["wormCapable"]).alias("worm_capable"),
+        flag(a["readOnly"]).alias("read_only"), as_long(a["mediaServersCount"]).alias("media_servers_count"))
+    newest = latest_per_key(rows.filter(F.col("pool_id").isNotNull()), ["pool_id", "fetched_at"],
+                            ["page_id", "item_position"])
+    return newest.withColumnRenamed("fetched_at", "collection_timestamp").drop("page_id", "item_position")
+
+
+def backup_pools_load(spark: SparkSession, root: str) -> DataFrame:
+    return backup_pools(Tables(spark, root).api_pages)

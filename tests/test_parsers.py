@@ -83,3 +83,27 @@ def test_shared_pool_stats_from_a_pool_document(spark):
     row = shared_pool_stats(pages).first()
     assert (row.pool, row.size, row.free, row.reads, row.write_service_time) == ("pool1", 1000.0, 400.0, 10.0, 2.5)
     assert dict(row.vios_read_kb) == {"vios1": 2.0} and dict(row.vios_write_kb) == {"vios1": 1.0}
+
+
+def test_backup_pools_first_volume_and_defaults(spark):
+    import json
+
+    from rackhouse.plans.backup import backup_pools
+
+    # made-up disk-pool page for the test
+    body = {"data": [
+        {"type": "diskPool", "id": "dp1", "attributes": {
+            "name": "pool-a", "highWaterMark": 98, "lowWaterMark": 80, "rawSizeBytes": 1000,
+            "diskVolumes": [{"name": "vol1", "rawSizeBytes": 600, "freeSizeBytes": 100, "isReplicationSource": True},
+                            {"name": "vol2", "rawSizeBytes": 400}]}},
+        {"type": "diskPool", "id": "dp2", "attributes": {"name": "pool-b", "maximumIoStreams": {"limitIoStreams": 4},
+                                                         "readOnly": True}}]}
+    pages = spark.createDataFrame([(1, "netbackup", "storage/disk-pools", datetime(2026, 3, 2), 0, 200, json.dumps(body))],
+                                  "page_id BIGINT, source STRING, endpoint STRING, fetched_at TIMESTAMP, "
+                                  "page_no INT, http_status INT, body STRING")
+    out = {r.pool_id: r for r in backup_pools(pages).collect()}
+    a, b = out["dp1"], out["dp2"]
+    assert (a.volume_name, a.volume_raw_size_bytes, a.volume_is_replication_source, a.max_limit_io_streams) == \
+        ("vol1", 600, True, 0)
+    assert (a.high_water_mark, a.read_only, a.worm_capable) == (98, False, False)
+    assert (b.volume_name, b.max_limit_io_streams, b.read_only) == (None, 4, True)
