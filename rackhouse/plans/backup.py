@@ -129,3 +129,44 @@ def backup_pools(pages: DataFrame) -> DataFrame:
 
 def backup_pools_load(spark: SparkSession, root: str) -> DataFrame:
     return backup_pools(Tables(spark, root).api_pages)
+
+
+# ---- backup-server (Veeam-style) records ----------------------------------------
+
+RECORD_KINDS = ["proxies", "managedServers", "repositories_states", "jobs_states", "sessions"]
+TIME_FIELDS = [("lastRun", "last_run_ms"), ("nextRun", "next_run_ms"), ("creationTime", "creation_time_ms"),
+               ("endTime", "end_time_ms")]
+
+
+def _snake_keys(m: Column) -> Column:
+    def snake(k: Column) -> Column:
+        s = F.regexp_replace(k, r"(.)([A-Z][a-z]+)", "$1_$2")
+        return F.lower(F.regexp_replace(s, r"([a-z0-9])([A-Z])", "$1_$2"))
+
+    return F.transform_keys(m, lambda k, v: snake(k))
+
+
+def backup_server_records(records: DataFrame) -> DataFrame:
+    """Records of the five kinds with their fields as a snake_case map; server and result flattened.
+
+    Input: ``data_type, source_ip, collection_time, record`` (record as JSON text).
+    The four time fields also become UTC epoch milliseconds; text that does
+    not parse as a time gives NULL there and stays as given in the map.
+    """
+    from rackhouse.functions.time import parse_utc
+
+    m = F.from_json("record", "map<string,string>")
+    rows = records.filter(F.col("data_type").isin(RECORD_KINDS)).select(
+        "data_type", "source_ip", "collection_time", m.alias("m"))
+    nested = {"server": F.from_json(F.col("m")["server"], "map<string,string>"),
+              "result": F.from_json(F.col("m")["result"], "map<string,string>")}
+    own = F.map_filter("m", lambda k, v: ~k.isin("server", "result"))
+    def prefixer(prefix: str):
+        return lambda k, v: F.concat(F.lit(prefix + "_"), k)
+
+    prefixed = [F.transform_keys(F.coalesce(nested[p], F.create_map().cast("map<string,string>")), prefixer(p))
+                for p in ("server", "result")]
+    return rows.select(
+        "data_type", "source_ip", "collection_time",
+        *[F.unix_millis(parse_utc(F.col("m")[src])).alias(dst) for src, dst in TIME_FIELDS],
+        _snake_keys(F.map_concat(own, *prefixed)).alias("fields"))

@@ -107,3 +107,23 @@ def test_backup_pools_first_volume_and_defaults(spark):
         ("vol1", 600, True, 0)
     assert (a.high_water_mark, a.read_only, a.worm_capable) == (98, False, False)
     assert (b.volume_name, b.max_limit_io_streams, b.read_only) == (None, 4, True)
+
+
+def test_backup_server_records_flatten_and_times(spark):
+    import json
+
+    from rackhouse.plans.backup import backup_server_records
+
+    # made-up backup-server records for the test
+    recs = [("sessions", {"id": "s1", "creationTime": "2026-03-02T03:00:00+03:00", "endTime": "bad",
+                          "result": {"result": "Success", "isCanceled": False}}),
+            ("proxies", {"id": "p1", "server": {"hostId": "h9", "maxTaskCount": 4}, "lastRun": None}),
+            ("other", {"id": "x"})]
+    df = spark.createDataFrame([(k, "10.1.1.1", datetime(2026, 3, 2), json.dumps(r)) for k, r in recs],
+                               "data_type STRING, source_ip STRING, collection_time TIMESTAMP, record STRING")
+    out = {r.data_type: r for r in backup_server_records(df).collect()}
+    assert set(out) == {"sessions", "proxies"}
+    s, p = out["sessions"], out["proxies"]
+    assert s.creation_time_ms == int(datetime(2026, 3, 2).timestamp() * 1000) and s.end_time_ms is None
+    assert dict(s.fields)["result_result"] == "Success" and dict(s.fields)["end_time"] == "bad"
+    assert dict(p.fields)["server_host_id"] == "h9" and dict(p.fields)["server_max_task_count"] == "4"
