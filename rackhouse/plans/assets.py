@@ -86,3 +86,61 @@ FROM items WHERE TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) IS NOT NU
 QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.id') AS BIGINT)
                            ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
 """
+
+
+# ---- DCIM: devices, device types, locations, racks ----------------------------
+
+DCIM_ENDPOINTS = {"device": "dcim/devices", "device_type": "dcim/device-types", "location": "dcim/locations",
+                  "rack": "dcim/racks"}
+DCIM_SCHEMA = StructType([
+    StructField("id", StringType()), StructField("name", StringType()), StructField("model", StringType()),
+    StructField("slug", StringType()), StructField("serial", StringType()), StructField("asset_tag", StringType()),
+    StructField("position", StringType()), StructField("u_height", StringType()),
+    StructField("status", StructType([StructField("value", StringType())])),
+    StructField("manufacturer", NAMED), StructField("device_type", StructType([StructField("model", StringType())])),
+    StructField("role", NAMED), StructField("site", NAMED), StructField("location", NAMED), StructField("rack", NAMED),
+    StructField("parent", NAMED), StructField("tenant", NAMED),
+    StructField("primary_ip4", StructType([StructField("address", StringType())])),
+    StructField("tags", ArrayType(NAMED)),
+    StructField("last_updated", StringType()),
+])
+
+
+def dcim_records(pages: DataFrame) -> DataFrame:
+    """Devices, device types, locations and racks (newest version per kind and id), flattened.
+
+    Nested objects give their names; empty objects count as NULL; the first
+    five tags become slot columns; custom fields stay JSON text.
+    """
+    parts = []
+    for kind, endpoint in DCIM_ENDPOINTS.items():
+        items = items_of(pages, "netbox", endpoint)
+        parts.append(parse_items(items, DCIM_SCHEMA).select(
+            F.lit(kind).alias("kind"), *VERSION_ORDER, "r", F.get_json_object("item", "$.custom_fields")
+            .alias("custom_fields")))
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+
+    def r(c):
+        return F.col("r").getField(c)
+
+    shaped = allp.select(
+        "kind", *VERSION_ORDER, as_long(r("id")).alias("id"), r("name").alias("name"),
+        _nonempty(r("status")["value"]).alias("status"), _nonempty(r("manufacturer")["name"]).alias("manufacturer"),
+        F.coalesce(_nonempty(r("device_type")["model"]), r("model")).alias("model"), r("slug").alias("slug"),
+        _nonempty(r("role")["name"]).alias("role_name"), _nonempty(r("site")["name"]).alias("site_name"),
+        _nonempty(r("location")["name"]).alias("location_name"), _nonempty(r("rack")["name"]).alias("rack_name"),
+        _nonempty(r("parent")["name"]).alias("parent_name"), _nonempty(r("tenant")["name"]).alias("tenant_name"),
+        r("serial").alias("serial"), r("asset_tag").alias("asset_tag"), as_double(r("position")).alias("position"),
+        as_double(r("u_height")).alias("u_height"), r("primary_ip4")["address"].alias("primary_ip4"),
+        *spread_slots(r("tags"), 5, "tag", lambda x: x["name"]),
+        F.when(F.col("custom_fields").isin("{}", "null"), F.lit(None)).otherwise(F.col("custom_fields"))
+        .alias("custom_fields"),
+        as_time(r("last_updated")).alias("last_updated"))
+    newest = latest_per_key(shaped.filter(F.col("id").isNotNull()), ["kind", "id"], VERSION_ORDER)
+    return newest.drop(*VERSION_ORDER)
+
+
+def asset_dcim_load(spark: SparkSession, root: str) -> DataFrame:
+    return dcim_records(Tables(spark, root).api_pages)

@@ -127,3 +127,26 @@ def test_backup_server_records_flatten_and_times(spark):
     assert s.creation_time_ms == int(datetime(2026, 3, 2).timestamp() * 1000) and s.end_time_ms is None
     assert dict(s.fields)["result_result"] == "Success" and dict(s.fields)["end_time"] == "bad"
     assert dict(p.fields)["server_host_id"] == "h9" and dict(p.fields)["server_max_task_count"] == "4"
+
+
+def test_dcim_records_flatten_slots_and_custom_fields(spark):
+    import json
+
+    from rackhouse.plans.assets import dcim_records
+
+    # made-up asset-registry device and rack pages for the test
+    devices = {"results": [{"id": 5, "name": "sw-1", "status": {"value": "active"},
+                            "device_type": {"model": "X-48"}, "role": {}, "site": {"name": "IST"},
+                            "rack": {"name": "R12"}, "position": 40.0, "tags": [{"name": "core"}],
+                            "custom_fields": {"owner": "net"}},
+                           {"id": 6, "name": "sw-2", "custom_fields": {}}]}
+    racks = {"results": [{"id": 5, "name": "R12", "site": {"name": "IST"}, "u_height": 42}]}
+    cols = "page_id BIGINT, source STRING, endpoint STRING, fetched_at TIMESTAMP, page_no INT, http_status INT, body STRING"
+    pages = spark.createDataFrame([(1, "netbox", "dcim/devices", datetime(2026, 3, 2), 0, 200, json.dumps(devices)),
+                                   (2, "netbox", "dcim/racks", datetime(2026, 3, 2), 0, 200, json.dumps(racks))], cols)
+    out = {(r.kind, r.id): r for r in dcim_records(pages).collect()}
+    d = out[("device", 5)]
+    assert (d.model, d.role_name, d.rack_name, d.position, d.tag_1, d.tag_2) == ("X-48", None, "R12", 40.0, "core", None)
+    assert json.loads(d.custom_fields) == {"owner": "net"}
+    assert out[("device", 6)].custom_fields is None
+    assert out[("rack", 5)].u_height == 42.0 and out[("rack", 5)].site_name == "IST"
