@@ -95,3 +95,57 @@ def cluster_stats(clusters: DataFrame, hosts: DataFrame, host_series: DataFrame)
     return (clusters.select(F.col("uuid").alias("cluster_uuid"), F.col("name").alias("cluster_name"),
                             location_of(F.col("name")).alias("datacenter"))
             .join(per, "cluster_uuid", "left"))
+
+
+# ---- protection-domain snapshots and schedules ----------------------------------
+
+SNAPSHOT_KEY = ["prism_ip", "protection_domain_name", "snapshot_id", "schedule_id"]
+
+
+def _joined_names(arr: Column, field: str | None = None) -> Column:
+    items = arr if field is None else F.transform(arr, lambda x: x[field])
+    kept = F.filter(F.coalesce(items, F.array().cast("array<string>")), lambda v: v.isNotNull() & (v != ""))
+    return F.nullif(F.array_join(kept, ", "), F.lit(""))
+
+
+def _zero_null(c: Column) -> Column:
+    return F.when(c != 0, c)
+
+
+def snapshot_schedules(snapshots: DataFrame, schedules: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each snapshot joined to its protection domain's schedules (left join per source and domain).
+
+    VM names and missing-entity fields are joined by ', '; sizes default to 0;
+    schedule numbers that are 0 become NULL; only the first start time is kept;
+    remote policies become JSON text.  Rows whose (source, domain, snapshot,
+    schedule) key is already in ``stored`` are left out (insert only when new).
+    """
+    sched = schedules.select(
+        "prism_ip", "protection_domain_name", F.col("type").alias("schedule_type"),
+        _zero_null(F.col("every_nth")).alias("schedule_every_nth"),
+        _zero_null(F.col("user_start_time_in_usecs")).alias("schedule_user_start_time_in_usecs"),
+        _zero_null(F.get(F.col("start_times_in_usecs"), 0)).alias("schedule_start_times_in_usecs"),
+        _zero_null(F.col("end_time_in_usecs")).alias("schedule_end_time_in_usecs"),
+        F.col("id").alias("schedule_id"), F.col("suspended").alias("schedule_suspended"),
+        _zero_null(F.col("retention_policy.local_max_snapshots")).alias("schedule_local_max_snapshots"),
+        F.coalesce(F.to_json("retention_policy.remote_max_snapshots"), F.lit("{}"))
+        .alias("schedule_remote_max_snapshots"),
+        _zero_null(F.col("retention_policy.local_retention_period")).alias("schedule_local_retention_period"),
+        F.coalesce(F.to_json("retention_policy.remote_retention_period"), F.lit("{}"))
+        .alias("schedule_remote_retention_period"),
+        F.col("retention_policy.local_retention_type").alias("schedule_local_retention_type"),
+        F.col("retention_policy.remote_retention_type").alias("schedule_remote_retention_type"))
+    snaps = snapshots.select(
+        "prism_ip", "protection_domain_name", "state",
+        _joined_names(F.col("missing_entities"), "entity_name").alias("missing_entity_names"),
+        _joined_names(F.col("missing_entities"), "entity_type").alias("missing_entity_types"),
+        _joined_names(F.col("missing_entities"), "cg_name").alias("missing_cg_names"),
+        F.coalesce("size_in_bytes", F.lit(0)).cast("bigint").alias("size_in_bytes"),
+        F.coalesce("exclusive_usage_in_bytes", F.lit(0)).cast("bigint").alias("exclusive_usage_in_bytes"),
+        "snapshot_id", _zero_null(F.col("snapshot_create_time_usecs")).alias("snapshot_create_time_usecs"),
+        _zero_null(F.col("snapshot_expiry_time_usecs")).alias("snapshot_expiry_time_usecs"),
+        F.array_join(F.coalesce("vm_names", F.array().cast("array<string>")), ", ").alias("vm_names"))
+    rows = snaps.join(sched, ["prism_ip", "protection_domain_name"], "left")
+    from rackhouse.operators.state import insert_new
+
+    return insert_new(stored, rows, SNAPSHOT_KEY)
