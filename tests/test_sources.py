@@ -71,3 +71,19 @@ def test_xml_counter_dumps_read_with_their_names(spark, scratch):
     assert dumps.filter(F.col("element") == "mdsk").count() == 4
     deltas = {(r.object_key, r.delta_ro) for r in iostat_deltas(dumps).collect()}
     assert deltas == {("0", 60), ("1", 0)}
+
+
+def test_storage_details_explode_children_and_skip_parents_without_them(spark):
+    from datetime import datetime as _dt
+
+    from rackhouse.plans.storage import storage_details
+
+    # made-up nested pool listing for the test
+    rows = [("10.0.0.1", _dt(2026, 3, 2), ("0", "pool_a", [("ssd", "10TB"), ("nl", "40TB")])),
+            ("10.0.0.1", _dt(2026, 3, 2), ("1", "pool_b", [])),
+            ("10.0.0.1", _dt(2026, 3, 2), ("2", "pool_c", None))]
+    df = spark.createDataFrame(rows, "host_ip STRING, collected_at TIMESTAMP, r STRUCT<id: STRING, name: STRING, "
+                                     "tiers: ARRAY<STRUCT<tier: STRING, tier_capacity: STRING>>>")
+    out = sorted(tuple(r) for r in storage_details(df, "pool").select("pool_name", "tier_tier", "tier_tier_capacity")
+                 .collect())
+    assert out == [("pool_a", "nl", "40TB"), ("pool_a", "ssd", "10TB")]
