@@ -33,6 +33,7 @@ MERGE_ANCHORS = 40_000
 # Anchors whose surroundings are compared at a time; a larger group that shares a prefix stays together.
 COMPARE_ANCHORS = 8_192
 BROADCAST_TEXTS = 1_000_000
+BROADCAST_PREFIXES = 1_000_000
 # Places of candidates that may travel to the texts' tasks (about 40 MB); more are joined by a shuffle.
 BROADCAST_PLACES = 8_000_000
 _CHUNK_BYTES = 400_000
@@ -215,8 +216,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "places", "prefixes")).alias("one")))
     each = anchors.select("key", F.col("one.doc_id").alias("doc_id"), F.explode(F.arrays_zip("one.places", "one.prefixes")).alias("at")).select(
         "key", "doc_id", F.col("at.places").alias("place"), F.col("at.prefixes").alias("prefix"))
-    again = each.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("prefix")
-    candidates = cut_lineage(each.join(again, "prefix").groupBy("key", "doc_id").agg(
+    again = cut_lineage(each.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("prefix"))
+    # kept apart from the count's partitions, so that a prefix with very many places can be split or needs no shuffle
+    candidates = cut_lineage(each.join(bounded_broadcast(again, BROADCAST_PREFIXES), "prefix").groupBy("key", "doc_id").agg(
         F.collect_list("place").alias("places"), F.collect_list("prefix").alias("prefixes")))
     n_places = candidates.agg(F.sum(F.size("places"))).first()[0] or 0
     if n_places <= BROADCAST_PLACES:
