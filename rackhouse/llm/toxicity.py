@@ -40,12 +40,14 @@ MAX_TERMS = 20_000
 MIN_DOCUMENTS, MIN_WEIGHT, MIN_EVIDENCE = 3, 1.5, 20.0
 STEM_LENGTHS = range(3, 11)
 
-_LOOKALIKES = str.maketrans(
-    "абвеһіјкмнорѕтухԁαβεικνορτυχ" + "013457@$",
-    "abbehijkmhopstyxdabeiknoptux" + "oieastas")
-_OTHERS = re.compile(r"[\W_]+")
+_LOOKALIKES = str.maketrans("абвеһіјкмнорѕтухԁαβεικνορτυχ", "abbehijkmhopstyxdabeiknoptux")
+# Characters that need a closer look: marks and letters outside Latin.
+_UNUSUAL = re.compile("[\u0080-\u00bf\u0370-\u052f\u2000-\u303f]")
+_MARKS = re.compile("[\u0080-\u00bf\u2000-\u303f]")
+_DIGITS = dict(zip(b"013457@$", b"oieastas", strict=True))
+_BYTES = bytes(_DIGITS.get(b, b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32) for b in range(256))
 _STATS_SCHEMA = "stem STRING, documents BIGINT, toxic BIGINT, clean BIGINT"
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 60_000
 
 
 @dataclass(frozen=True)
@@ -58,10 +60,17 @@ class Lexicon:
     exceptions: tuple[str, ...] = EXCEPTIONS
 
 
+def folded_words(text: str | None) -> list[str]:
+    """Words in lower case, with look-alikes and digits as the letters they stand for."""
+    text = (text or "").lower()
+    if _UNUSUAL.search(text):
+        text = _MARKS.sub(" ", text.translate(_LOOKALIKES))
+    return text.encode().translate(_BYTES).decode().split()
+
+
 def fold(text: str | None) -> str:
-    """Folded words, a blank before each and one at the end."""
-    folded = (text or "").lower().translate(_LOOKALIKES)
-    return f" {_OTHERS.sub(' ', folded).strip()} "
+    """The folded words with a blank before each and one at the end."""
+    return f" {' '.join(folded_words(text))} "
 
 
 def _stems(word: str) -> list[str]:
@@ -89,7 +98,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, label in zip(batch.column("text"), batch.column("label"), strict=True):
-            found = set(fold(text.as_py()).split())
+            found = set(folded_words(text.as_py()))
             words[label.as_py()].update(found)
             if label.as_py():
                 documents.update({s for w in found for s in _stems(w)} | {""})
@@ -158,8 +167,8 @@ def _found(folded: str, lexicon: Lexicon) -> dict[str, float]:
 
 def score_text(text: str | None, lexicon: Lexicon) -> float:
     """Probability that a text is toxic; a text without words has the odds of any other."""
-    folded = fold(text)
-    odds = sum(_found(folded, lexicon).values()) - lexicon.rate * len(set(folded.split())) + lexicon.prior
+    words = folded_words(text)
+    odds = sum(_found(f" {' '.join(words)} ", lexicon).values()) - lexicon.rate * len(set(words)) + lexicon.prior
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
