@@ -28,10 +28,11 @@ from rackhouse.session import cut_lineage
 LENGTH = 400
 # Bytes whose hash decides where anchors lie.
 GRAM = 24
-# Anchors that meet in one merge, on average.
-MERGE_ANCHORS = 40_000
+# Anchors whose suffixes a task sorts at a time, and those that meet in one merge, on average.
+RUN_ANCHORS = 40_000
+MERGE_ANCHORS = 20_000
 # Anchors whose surroundings are compared at a time; a larger group that shares a prefix stays together.
-COMPARE_ANCHORS = 8_192
+COMPARE_ANCHORS = 4_096
 BROADCAST_TEXTS = 1_000_000
 BROADCAST_PREFIXES = 1_000_000
 # Places of candidates that may travel to the texts' tasks (about 40 MB); more are joined by a shuffle.
@@ -115,20 +116,28 @@ def _sorted_runs(length: int, parts: int):
     """Front-coded runs of the suffixes at candidate places, by part; equal prefixes go to one part."""
     reach = length // 2
 
+    def coded(by_part: dict[int, list[tuple[bytes, bytes, int, int]]]) -> Iterator[pa.RecordBatch]:
+        for part, suffixes in by_part.items():
+            suffixes.sort()
+            texts, lefts, keys, places = zip(*suffixes, strict=True)
+            shared, rests = front_coded(list(texts))
+            row = ([part], [shared], [rests], [lefts], [keys], [places])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, _RUN_TYPES, strict=True)], _RUN_NAMES)
+        by_part.clear()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_part, size = {}, 0
         for batch in batches:
-            by_part: dict[int, list[tuple[bytes, bytes, int, int]]] = {}
             for key, text, places, prefixes in zip(*(batch.column(c) for c in ("key", "text", "places", "prefixes")), strict=True):
                 data, name = text.as_py().encode(), key.as_py()
                 for place, prefix in zip(places.as_py(), prefixes.as_py(), strict=True):
                     by_part.setdefault(prefix % parts, []).append(
                         (data[place:place + length], data[max(0, place - reach + 1):place], name, place))
-            for part, suffixes in by_part.items():
-                suffixes.sort()
-                texts, lefts, keys, places = zip(*suffixes, strict=True)
-                shared, rests = front_coded(list(texts))
-                row = ([part], [shared], [rests], [lefts], [keys], [places])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, _RUN_TYPES, strict=True)], _RUN_NAMES)
+                    size += 1
+                    if size >= RUN_ANCHORS:
+                        yield from coded(by_part)
+                        size = 0
+        yield from coded(by_part)
     return run
 
 
