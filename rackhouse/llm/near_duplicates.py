@@ -56,7 +56,7 @@ def _sample(runs: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            for first, hashes, bounds in hashed_shingles(batch.column("text").to_pylist()):
+            for first, hashes, bounds in hashed_shingles(batch.column("text")):
                 some = np.flatnonzero(np.diff(bounds))
                 if not len(some):
                     continue
@@ -151,7 +151,7 @@ def _compare_sets(similarity: float):
             keys, copies, block = (table.column(c).to_numpy() for c in ("key", "copies", "block"))
             twice = table.column("twice").to_numpy()
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                sets = [np.unique(h[x:y]) for _, h, at in hashed_shingles(table.column("text")[a:b].to_pylist())
+                sets = [np.unique(h[x:y]) for _, h, at in hashed_shingles(table.column("text")[a:b])
                         for x, y in zip(at[:-1], at[1:], strict=True)]
                 sizes = np.array([len(s) for s in sets])
                 shared = _overlaps(sets) if b - a > 1 else np.zeros((1, 1))

@@ -10,10 +10,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 WORDS = 5
 # Bytes of text hashed in one go.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -67,12 +68,12 @@ def _hash_chunk(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mix(runs[kept]), bounds
 
 
-def hashed_shingles(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Pieces of the list as (number of the first text, shingle hashes, bounds of each text's hashes)."""
-    folded = [(t or "").encode().translate(_FOLD) for t in texts]
-    begin = size = 0
-    for i, text in enumerate(folded):
-        size += len(text)
-        if size >= CHUNK_BYTES or i == len(folded) - 1:
-            yield begin, *_hash_chunk(folded[begin:i + 1])
-            begin, size = i + 1, 0
+def hashed_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Pieces of the column as (number of the first text, shingle hashes, bounds of each text's hashes)."""
+    folded, size, begin = [], 0, 0
+    for i, text in enumerate(texts):
+        folded.append((text.as_py() or "").encode().translate(_FOLD))
+        size += len(folded[-1])
+        if size >= CHUNK_BYTES or i == len(texts) - 1:
+            yield begin, *_hash_chunk(folded)
+            folded, size, begin = [], 0, i + 1

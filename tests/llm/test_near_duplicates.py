@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def corpus(n=500):
 def test_hashes_stand_for_the_sets():
     texts = [t for _, t in corpus(200)]
     seen = {}
-    for first, hashes, bounds in hashed_shingles(texts):
+    for first, hashes, bounds in hashed_shingles(pa.array(texts)):
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             own = shingles(texts[first + i])
             assert len(set(hashes[a:b].tolist())) == len(own)
