@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +43,7 @@ def archive_number(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> int:
 
 
 def write_archives(pages: DataFrame, folder: str, archives: int) -> None:
-    """Store ``pages`` (page_id, url, html) as WARC files, one per folder ``archive=N`` of ``folder``.
+    """Store ``pages`` (page_id, url, html) as compressed WARC files, one per folder ``archive=N`` of ``folder``.
 
     Pages are dealt to archives by a hash of id and address and stand in order of the id. Null addresses are written
     as about:blank and null pages as empty ones; repeated rows are repeated records.
@@ -50,14 +51,32 @@ def write_archives(pages: DataFrame, folder: str, archives: int) -> None:
     dealt = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).cast("int").alias("archive"), "page_id",
                          _record(F.col("page_id"), F.col("url"), F.col("html")).alias("value"))
     (dealt.repartition(archives, "archive").sortWithinPartitions("archive", "page_id", "value").select("archive", "value")
-     .write.partitionBy("archive").option("lineSep", "\r\n\r\n").text(folder))
+     .write.partitionBy("archive").option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
+
+
+def _unpacked(data: bytes) -> bytes:
+    """Content of a file, unpacked if it is compressed; up to the damage if it is damaged."""
+    if not data.startswith(b"\x1f\x8b"):
+        return data
+    out = []
+    while data:
+        unpacker = zlib.decompressobj(31)
+        try:
+            for at in range(0, len(data), 1 << 16):
+                out.append(unpacker.decompress(data[at:at + (1 << 16)]))
+                if unpacker.eof:
+                    break
+        except zlib.error:
+            break
+        data = unpacker.unused_data + data[at + (1 << 16):] if unpacker.eof else b""
+    return b"".join(out)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records by the length in their headers; what can't be read as a record reaches to the next one's start."""
     for batch in batches:
         for archive, content in zip(batch.column("archive"), batch.column("content"), strict=True):
-            data, at, rows = content.as_py(), 0, []
+            data, at, rows = _unpacked(content.as_py()), 0, []
             while at < len(data):
                 head = data.find(b"\r\n\r\n", at)
                 length = _LENGTH.search(data, at, head) if head >= 0 and data.startswith(b"WARC/", at) else None
@@ -77,6 +96,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Place, offset, length, id and digest of every record of the archives in ``folder``.
 
+    Offsets and lengths are those of the unpacked content.
     Each archive is read as a whole, so its size bounds the memory of a task.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)

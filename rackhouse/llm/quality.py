@@ -93,8 +93,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
 
     place = F.arrow_udf(lambda texts: pa.array([features(t.as_py()).tobytes() for t in texts], pa.binary()), "binary")
-    fitted = rows.select(F.xxhash64("doc_id").alias("at"), "label", place("text").alias("places")).orderBy(
-        "at", "label", "places").limit(FIT_DOCUMENTS).select("label", "places").collect()
+    at = F.xxhash64("doc_id")
+    last = rows.select(at.alias("at")).orderBy("at").limit(FIT_DOCUMENTS).agg(F.max("at")).first()[0]
+    fitted = rows.filter(at <= last).select("label", place("text").alias("places")).orderBy("label", "places").collect()
     signs = np.array([2.0 * r["label"] - 1 for r in fitted])
     if len(set(signs)) < 2:
         return Model(ratios, np.zeros(FEATURES), 0.0)

@@ -1,6 +1,7 @@
 """Archives and their audit. Pages and damage are made up for the test."""
 
 import glob
+import gzip
 
 from rackhouse.llm import archive
 
@@ -17,7 +18,7 @@ def test_records_cover_the_archives_and_hold_their_pages(spark, scratch):
     records = archive.read_records(spark, f"{scratch}/a").collect()
     assert len(records) == 704 and sum("urn:page:" in r["record_id"] for r in records) == 704
     for path in glob.glob(f"{scratch}/a/archive=*/part-*"):
-        data, number = open(path, "rb").read(), int(path.split("archive=")[1].split("/")[0])
+        data, number = archive._unpacked(open(path, "rb").read()), int(path.split("archive=")[1].split("/")[0])
         own = sorted((r["offset"], r["length"]) for r in records if r["archive"] == number)
         assert sum(n for _, n in own) == len(data) and all(data[a:a + 5] == b"WARC/" for a, _ in own)
 
@@ -40,7 +41,7 @@ def test_lost_records_are_reported(spark, scratch):
 def test_unreadable_headers_cost_one_record(spark, scratch):
     archive.write_archives(pages(spark), f"{scratch}/a", 1)
     [path] = glob.glob(f"{scratch}/a/archive=0/part-*")
-    data = bytearray(open(path, "rb").read())
+    data = bytearray(archive._unpacked(open(path, "rb").read()))
     at = data.index(b"Content-Length", 5000)
     data[at:at + 7] = b"damaged"
     import pyarrow as pa
@@ -50,6 +51,14 @@ def test_unreadable_headers_cost_one_record(spark, scratch):
     assert 700 <= parsed.num_rows <= 712
 
 
+def test_damaged_compression_costs_what_follows():
+    text = b"".join(b"line %d\n" % i for i in range(50_000))
+    packed = gzip.compress(text[:200_000]) + gzip.compress(text[200_000:])
+    assert archive._unpacked(packed) == text and archive._unpacked(text) == text
+    broken = archive._unpacked(packed[:90_000] + b"\xff" * 50 + packed[90_050:])
+    assert broken != text and text.startswith(broken[:100_000])
+
+
 def test_no_pages(spark, scratch):
     none = pages(spark).limit(0)
     assert archive.archive_number(none) == 1
