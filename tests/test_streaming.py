@@ -51,13 +51,12 @@ def small(data_root):
 
 def test_window_stream_equals_batch_rollup_across_restart(spark, small):
     landing, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
-    files = _split(small, "perf_series", "collection_timestamp", 3, landing)
-    for f in files[:2]:
-        _land(f)
-    rollup.run_window_stream(spark, landing, out, close_input=False)
-    _land(files[2])
-    rollup.run_window_stream(spark, landing, out, close_input=True)
-    got = spark.read.parquet(os.path.join(out, "rollups"))
+    files = _split(small, "perf_series", "collection_timestamp", 5, landing)
+    for part in (files[:2], files[2:3], files[3:]):
+        for f in part:
+            _land(f)
+        rollup.run_window_stream(spark, landing, out)
+    got = rollup.read_rollups(spark, landing, out)
     t_series, t_counters = read_table(spark, small, "perf_series"), read_table(spark, small, "perf_counters")
     want = perf_rollups(perf_samples(t_series, t_counters)).select(*got.columns)
     assert rows_of(got) == rows_of(want)
