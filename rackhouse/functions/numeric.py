@@ -19,9 +19,13 @@ def exact_percent(numerator: Column, denominator: Column, scale: int = 2,
                   out: str = "decimal(12,2)", factor: int = 100) -> Column:
     """``numerator * factor / denominator`` rounded half-up; NULL unless the denominator is positive.
 
-    Both inputs must be integral (int or bigint); the division runs on decimals.
+    Both inputs must be integral (int or bigint). The result is rounded once, in whole numbers: with a unit of
+    ``10 ** -scale`` it is ``(2 * numerator * factor + denominator)`` over ``2 * denominator``, without its remainder.
     """
-    value = F.round(_dec(numerator) * F.lit(factor).cast("decimal(20,0)") / _dec(denominator), scale)
+    double = F.abs(_dec(numerator)) * F.lit(2 * factor * 10**scale).cast("decimal(12,0)") + _dec(denominator)
+    parts = _dec(denominator) * F.lit(2).cast("decimal(1,0)")
+    units = ((double - double % parts) / parts).cast("decimal(38,0)")
+    value = F.when(numerator < 0, -units).otherwise(units).cast("decimal(28,0)") / F.lit(10**scale).cast("decimal(10,0)")
     return F.when(denominator > 0, value.cast(out))
 
 
