@@ -11,6 +11,8 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +48,8 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     conflicting key: the stored side is filtered to those partition values,
     which Parquet partition pruning turns into reading a few folders instead of
     the whole table.  A batch covers a handful of dates, so the list of its
-    partition values is small.  Loading the same batch twice adds nothing.
+    partition partition values is small.  Keys compare NULL-safely, so loading the same
+    batch twice adds nothing.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path)
@@ -58,10 +61,12 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
             for row in touched:
                 match = F.lit(True)
                 for c in partition_by:
-                    match = match & (F.col(c) == F.lit(row[c]))
+                    match = match & F.col(c).eqNullSafe(F.lit(row[c]))
                 cond = cond | match
             stored = stored.filter(cond)
-        fresh = fresh.join(stored.select(*keys), on=list(keys), how="left_anti")
+        known = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+        fresh = fresh.join(known, reduce(and_, same), "left_anti")
     # Materialise before writing: the anti join reads the folder being appended to.
     fresh = _stage(fresh)
     append(fresh, path, partition_by)
