@@ -19,3 +19,10 @@ def norm_name(name: Column) -> Column:
 def normalize_wwpn(wwpn: Column) -> Column:
     """Fabric port names compare without ':' separators and case."""
     return F.lower(F.regexp_replace(wwpn, ":", ""))
+
+
+def last_value_map(names: Column, values: Column) -> Column:
+    """Map from two arrays of one length; of a name that occurs again the last value counts, and NULL names go."""
+    last = F.size(names) + 1
+    known = F.filter(F.array_distinct(names), lambda n: n.isNotNull())
+    return F.map_from_arrays(known, F.transform(known, lambda n: F.get(values, (last - F.array_position(F.reverse(names), n) - 1).cast("int"))))

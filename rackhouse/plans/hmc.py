@@ -14,6 +14,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, S
                                StructType)
 
 from rackhouse.catalog import Tables
+from rackhouse.functions.text import last_value_map
 from rackhouse.functions.time import parse_utc
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.sources.pages import items_of
@@ -171,7 +172,7 @@ def energy(pages: DataFrame) -> DataFrame:
     rows = good.select(
         "page_id", "fetched_at", "server", "sample_time",
         F.split_part(F.col("mtms"), F.lit("*"), F.lit(1)).alias("machine_type"),
-        F.when(F.col("mtms").contains("*"), F.substring_index(F.col("mtms"), "*", -1)).alias("serial"),
+        F.when(F.col("mtms").contains("*"), F.expr("substring(mtms, instr(mtms, '*') + 1)")).alias("serial"),
         first(F.col("s.energyUtil.powerUtil.powerReading")).alias("power_watts"),
         *_readings(th["inletTemperatures"], 1, "inlet_temp"),
         *_readings(th["baseboardTemperatures"], 4, "board_temp_"),
@@ -473,8 +474,8 @@ def shared_pool_stats(pages: DataFrame) -> DataFrame:
             ("size", "size"), ("free", "free"), ("numOfReads", "reads"), ("numOfWrites", "writes"),
             ("readBytes", "read_bytes"), ("writeBytes", "write_bytes"), ("readServiceTime", "read_service_time"),
             ("writeServiceTime", "write_service_time")]],
-        F.map_from_arrays(vios, F.transform(nodes, lambda n: first(n["readBytes"]) / 1024)).alias("vios_read_kb"),
-        F.map_from_arrays(vios, F.transform(nodes, lambda n: first(n["writeBytes"]) / 1024)).alias("vios_write_kb"))
+        last_value_map(vios, F.transform(nodes, lambda n: first(n["readBytes"]) / 1024)).alias("vios_read_kb"),
+        last_value_map(vios, F.transform(nodes, lambda n: first(n["writeBytes"]) / 1024)).alias("vios_write_kb"))
     return latest_per_key(rows.drop("vios_read_kb", "vios_write_kb"), ["pool", "sample_time"],
                           ["fetched_at", "page_id"]).join(
         rows.select("pool", "sample_time", "page_id", "vios_read_kb", "vios_write_kb"),

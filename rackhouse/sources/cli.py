@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackhouse.functions.text import last_value_map
+
 # split on commas that are not inside double quotes
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -14,7 +16,7 @@ _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 def parse_cli_tables(listings: DataFrame, output: str = "output") -> DataFrame:
     """One row per data line: ``host_ip, command, line_no, fields`` (column name -> text).
 
-    Empty values become NULL; quotes around a value are removed.
+    Empty values become NULL; quotes around a value are removed. Of columns with one name the last one counts.
     """
     lines = listings.select(
         "*", F.filter(F.split(F.regexp_replace(F.col(output), "\r", ""), "\n"), lambda l: F.trim(l) != "")
@@ -22,13 +24,13 @@ def parse_cli_tables(listings: DataFrame, output: str = "output") -> DataFrame:
     header = F.split(F.get(F.col("_lines"), 0), ",")
     rows = lines.select(
         *[c for c in listings.columns if c != output], header.alias("_header"),
-        F.posexplode(F.slice(F.col("_lines"), 2, 1_000_000)).alias("line_no", "_line"))
+        F.posexplode(F.slice("_lines", F.lit(2), F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("line_no", "_line"))
     values = F.transform(F.split(F.col("_line"), _CSV_SPLIT),
                          lambda v: F.nullif(F.regexp_replace(F.trim(v), r'^"(.*)"$', "$1"), F.lit("")))
     size = F.least(F.size("_header"), F.size(values))
     return rows.select(
         *[c for c in listings.columns if c != output], (F.col("line_no") + 1).alias("line_no"),
-        F.map_from_arrays(F.slice("_header", 1, size), F.slice(values, 1, size)).alias("fields"))
+        last_value_map(F.slice("_header", 1, size), F.slice(values, 1, size)).alias("fields"))
 
 
 def typed_listing(parsed: DataFrame, command: str, columns: Sequence[tuple[str, str]],
