@@ -114,18 +114,21 @@ def _kept_orders(orders: DataFrame, include_active: bool) -> DataFrame:
 
 
 def accounts_current(pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Active accounts, newest active version per id, with first and last observation."""
+    """Active accounts, newest active version per id, with first and last observation.
+
+    The version columns stay in the table: a later merge needs them to tell an older page from a newer one.
+    """
     kept = account_versions(pages).filter(F.col("accountid").isNotNull() & (F.col("statecode") == 0))
     merged = merge_current(kept, ["accountid"], VERSION_ORDER, observed="fetched_at", current=current)
     return merged.select("accountid", "name", "accountnumber", "statecode", "state_label", "owner_id",
-                         "owner_name", "modifiedon", "first_observed", "last_observed")
+                         "owner_name", "modifiedon", "first_observed", "last_observed", *VERSION_ORDER)
 
 
 def products_current(pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
     kept = product_versions(pages).filter(F.col("productid").isNotNull() & (F.col("statecode") == 0))
     merged = merge_current(kept, ["productid"], VERSION_ORDER, observed="fetched_at", current=current)
     return merged.select("productid", "name", "productnumber", "product_group", "product_group_label",
-                         "modifiedon", "first_observed", "last_observed")
+                         "modifiedon", "first_observed", "last_observed", *VERSION_ORDER)
 
 
 def orders_current(pages: DataFrame, include_active: bool = False) -> DataFrame:
@@ -262,11 +265,11 @@ def recent_changes(pages: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: time
 # ---- entry points ----------------------------------------------------------
 
 def crm_accounts_current(spark: SparkSession, root: str) -> DataFrame:
-    return accounts_current(Tables(spark, root).api_pages)
+    return accounts_current(Tables(spark, root).api_pages).drop(*VERSION_ORDER)
 
 
 def crm_products_current(spark: SparkSession, root: str) -> DataFrame:
-    return products_current(Tables(spark, root).api_pages)
+    return products_current(Tables(spark, root).api_pages).drop(*VERSION_ORDER)
 
 
 def crm_orders_current(spark: SparkSession, root: str, include_active: bool = False) -> DataFrame:
@@ -299,7 +302,7 @@ def crm_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crm_sparse_export(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
-    out = sparse_records(accounts_current(Tables(spark, root).api_pages), "accountid")
+    out = sparse_records(accounts_current(Tables(spark, root).api_pages).drop(*VERSION_ORDER), "accountid")
     if export_path:
         out.select("record").write.mode("overwrite").text(export_path)
     return out

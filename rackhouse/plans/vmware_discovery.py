@@ -133,8 +133,8 @@ def discovery_status(tree: DataFrame) -> DataFrame:
 def discovery_current(objects: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """One current-state row per tracked object: newest poll's fields, first and last observation.
 
-    Objects that vanish from later polls keep their last row; merging the same
-    polls again changes nothing.
+    Objects that vanish from later polls keep their last row. ``poll_time`` stays in the table, so that merging
+    the same or older polls again changes nothing.
     """
     tree = object_tree(objects).filter(
         F.col("object_type").isin(TRACKED_TYPES) & ~F.coalesce(F.col("is_template"), F.lit(False)))
@@ -145,7 +145,7 @@ def discovery_current(objects: DataFrame, current: DataFrame | None = None) -> D
 
     merged = merge_current(rows, ["vcenter_uuid", "moid"], ["poll_time"], observed="poll_time", current=current)
     return merged.select("vcenter_uuid", "moid", "object_type", "name", "parent_moid", "status",
-                         "first_observed", "last_observed")
+                         "first_observed", "last_observed", "poll_time")
 
 
 def current_objects(objects: DataFrame, types: list[str]) -> DataFrame:
@@ -244,7 +244,7 @@ def datacenter_inventory(objects: DataFrame) -> DataFrame:
 
 def vmware_discovery_sync(spark: SparkSession, root: str) -> DataFrame:
     """Current-state row per discovered vCenter object."""
-    return discovery_current(Tables(spark, root).vc_objects)
+    return discovery_current(Tables(spark, root).vc_objects).drop("poll_time")
 
 
 def object_hierarchy(spark: SparkSession, root: str) -> DataFrame:
