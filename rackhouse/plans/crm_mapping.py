@@ -21,8 +21,10 @@ KNOWN_CATEGORIES = ["compute", "storage", "backup", "network", "license", "coloc
 DEFAULT_UNIT = "Adet"
 # Reclassification rules (old category, case-insensitive product-name pattern, new category), applied in order.
 RECLASSIFY_RULES = [
-    ("virt_classic", "Klasik Mimari Veeam Replication", "backup_veeam"),
-    ("virt_classic", "Klasik Mimari Zerto Replication", "backup_zerto"),
+    ("other", r"^colocation\b", "colocation"),
+    ("other", r"^licen[cs]e\b", "license"),
+    ("other", r"^(backup|storage|network|compute|support)\b.*\bblock\b", "storage"),
+    ("support", r"^colocation\b", "colocation"),
 ]
 
 
