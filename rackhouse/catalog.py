@@ -69,6 +69,8 @@ SCHEMAS: dict[str, str] = {
         "crm_accountid STRING, crm_account_name STRING, canonical_customer_key STRING, "
         "netbox_musteri_value STRING, source STRING, created_at TIMESTAMP, updated_at TIMESTAMP"
     ),
+    "storage_listings": "system_ip STRING, collected_at TIMESTAMP, command STRING, output STRING",
+    "legacy_texts": "text_id BIGINT, kind STRING, file_name STRING, body STRING",
     "service_mappings": (
         "productid STRING, category STRING, unit STRING, source STRING, updated_at TIMESTAMP"
     ),
