@@ -48,9 +48,13 @@ def write_archives(pages: DataFrame, folder: str, archives: int) -> None:
     Pages are dealt to archives by a hash of id and address and stand in order of the id. Null addresses are written
     as about:blank and null pages as empty ones; repeated rows are repeated records.
     """
+    pack = F.arrow_udf(lambda records: pa.array([zlib.compress(r.as_py().encode(), 1) for r in records], pa.binary()), "binary")
+    unpack = F.arrow_udf(lambda records: pa.array([zlib.decompress(r.as_py()).decode() for r in records], pa.string()), "string")
+    record = _record(F.col("page_id"), F.col("url"), F.col("html"))
     dealt = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).cast("int").alias("archive"), "page_id",
-                         _record(F.col("page_id"), F.col("url"), F.col("html")).alias("value"))
-    (dealt.repartition(archives, "archive").sortWithinPartitions("archive", "page_id", "value").select("archive", "value")
+                         pack(record).alias("record"))  # compressed, since all of it is shuffled
+    (dealt.repartition(archives, "archive").sortWithinPartitions("archive", "page_id", "record")
+     .select("archive", unpack("record").alias("value"))
      .write.partitionBy("archive").option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder))
 
 
