@@ -65,6 +65,10 @@ SCHEMAS: dict[str, str] = {
         "page_id BIGINT, source STRING, endpoint STRING, fetched_at TIMESTAMP, page_no INT, "
         "http_status INT, body STRING"
     ),
+    "device_pages": (
+        "page_id BIGINT, source STRING, endpoint STRING, source_ip STRING, fetched_at TIMESTAMP, page_no INT, "
+        "http_status INT, body STRING"
+    ),
     "customer_aliases": (
         "crm_accountid STRING, crm_account_name STRING, canonical_customer_key STRING, "
         "netbox_musteri_value STRING, source STRING, created_at TIMESTAMP, updated_at TIMESTAMP"

@@ -143,4 +143,4 @@ def dcim_records(pages: DataFrame) -> DataFrame:
 
 
 def asset_dcim_load(spark: SparkSession, root: str) -> DataFrame:
-    return dcim_records(Tables(spark, root).api_pages)
+    return dcim_records(Tables(spark, root).device_pages)

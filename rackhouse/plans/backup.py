@@ -128,7 +128,7 @@ def backup_pools(pages: DataFrame) -> DataFrame:
 
 
 def backup_pools_load(spark: SparkSession, root: str) -> DataFrame:
-    return backup_pools(Tables(spark, root).api_pages)
+    return backup_pools(Tables(spark, root).device_pages)
 
 
 # ---- backup-server (Veeam-style) records ----------------------------------------

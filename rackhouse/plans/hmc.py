@@ -483,4 +483,4 @@ def shared_pool_stats(pages: DataFrame) -> DataFrame:
 
 
 def hmc_shared_pool_stats(spark: SparkSession, root: str) -> DataFrame:
-    return shared_pool_stats(Tables(spark, root).api_pages)
+    return shared_pool_stats(Tables(spark, root).device_pages)
