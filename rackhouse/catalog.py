@@ -73,6 +73,10 @@ SCHEMAS: dict[str, str] = {
         "crm_accountid STRING, crm_account_name STRING, canonical_customer_key STRING, "
         "netbox_musteri_value STRING, source STRING, created_at TIMESTAMP, updated_at TIMESTAMP"
     ),
+    "hci_series": (
+        "polled_at TIMESTAMP, source_ip STRING, entity_type STRING, entity_uuid STRING, metric STRING, "
+        "successful BOOLEAN, message STRING, values ARRAY<BIGINT>"
+    ),
     "storage_listings": "system_ip STRING, collected_at TIMESTAMP, command STRING, output STRING",
     "legacy_texts": "text_id BIGINT, kind STRING, file_name STRING, body STRING",
     "service_mappings": (

@@ -8,6 +8,7 @@ become NULL instead of failing the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,3 +132,9 @@ def lookback(df: DataFrame, column: str, as_of, span, closed: bool = True) -> Da
     lo = F.lit(as_of - span).cast("timestamp")
     lower = F.col(column) >= lo if closed else F.col(column) > lo
     return df.filter(lower & (F.col(column) <= hi))
+
+
+def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Several tables as one, each row with its ``table_name``; columns a table lacks are NULL."""
+    parts = [df.select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

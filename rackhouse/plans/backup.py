@@ -170,3 +170,12 @@ def backup_server_records(records: DataFrame) -> DataFrame:
         "data_type", "source_ip", "collection_time",
         *[F.unix_millis(parse_utc(F.col("m")[src])).alias(dst) for src, dst in TIME_FIELDS],
         _snake_keys(F.map_concat(own, *prefixed)).alias("fields"))
+
+
+def veeam_records_load(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every backup-server poll, the kind taken from the page's endpoint."""
+    items = items_of(Tables(spark, root).device_pages, "veeam")
+    kind = F.regexp_replace(F.regexp_replace("endpoint", "^v1/(backupInfrastructure/)?", ""), "/", "_")
+    return backup_server_records(items.select(
+        kind.alias("data_type"), "source_ip", F.col("fetched_at").alias("collection_time"),
+        F.col("item").alias("record")).distinct())

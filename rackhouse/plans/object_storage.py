@@ -1,17 +1,18 @@
 """Object-storage vaults: an inventory row, a metrics row and a row per non-empty storage pool.
 
 Input: vault records as JSON text (``vault`` column) with the fetch time and the
-storage manager's address; vaults without an id give no rows.  No table in the
-landing zone carries this feed yet.
+storage manager's address; vaults without an id give no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from rackhouse.operators.shape import as_bool, as_double, as_int, as_long, string_schema
+from rackhouse.catalog import Tables
+from rackhouse.operators.shape import as_bool, as_double, as_int, as_long, stack_tables, string_schema
+from rackhouse.sources.pages import items_of
 
 POOL = string_schema(["id", "name", "usableSize", "usedPhysicalSizeFromStorage", "usedLogicalSizeFromStorage",
                       "estimateUsableUsedLogicalSizeFromStorage", "estimateUsableTotalLogicalSizeFromStorage"])
@@ -55,3 +56,11 @@ def vault_tables(vaults: DataFrame) -> dict[str, DataFrame]:
                      as_long(F.col("p.storagePool.usedPhysicalSizeFromStorage")).alias("used_physical_size_bytes"),
                      as_long(F.col("p.storagePool.usedLogicalSizeFromStorage")).alias("used_logical_size_bytes")))
     return {"inventory": inventory, "metrics": metrics, "pools": pools}
+
+
+def object_vault_load(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory, metrics and pool rows of all fetched vaults, told apart by ``table_name``."""
+    items = items_of(Tables(spark, root).device_pages, "objectstore", "listVaults")
+    return stack_tables(vault_tables(items.select(
+        F.col("fetched_at").alias("collection_timestamp"), F.col("source_ip").alias("manager"),
+        F.col("item").alias("vault")).distinct()))

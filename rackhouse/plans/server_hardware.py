@@ -4,16 +4,20 @@ Input: one row per server and collection with the documents as JSON text:
 ``collection_timestamp, chassis, system, thermal, power`` and ``drives`` (array of
 drive documents).  Every document is parsed with a declared schema; per-CPU
 metrics come from ``sequence`` over the processor count and a map lookup of
-the ``CPU{i}Power`` / ``AvgCPU{i}Freq`` keys.  No table in the landing zone
-carries this feed yet.
+the ``CPU{i}Power`` / ``AvgCPU{i}Freq`` keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
+from rackhouse.catalog import Tables
+from rackhouse.operators.shape import stack_tables
+from rackhouse.session import cut_lineage
+from rackhouse.sources.pages import items_of
+
 STATUS = StructType([StructField("State", StringType()), StructField("Health", StringType()),
                      StructField("HealthRollup", StringType())])
 CHASSIS = StructType([StructField(n, StringType()) for n in ("SerialNumber", "Model", "Manufacturer")])
@@ -99,3 +103,31 @@ def server_hardware(docs: DataFrame) -> dict[str, DataFrame]:
                     F.col("x.ReadingUnits").alias("reading_units"), F.col("x.Status.Health").alias("status_health")))
     return {"inventory": inventory, "disks": disks, "disk_metrics": disk_metrics, "psus": psus,
             "system_metrics": system_metrics, "cpu_metrics": cpu_metrics, "temperatures": temperatures, "fans": fans}
+
+
+# Where each document lives under the server's management address.
+DOCUMENT_PATHS = {
+    "chassis": r"^/redfish/v1/Chassis/[^/]+/$",
+    "system": r"^/redfish/v1/Systems/[^/]+/$",
+    "thermal": r"/Thermal/$",
+    "power": r"/Power/$",
+}
+DRIVE_PATH = r"/DiskDrives/[^/]+/$"
+
+
+def documents_by_server(pages: DataFrame) -> DataFrame:
+    """One row per server and poll with its documents side by side; polls without a chassis serial are left out."""
+    items = items_of(pages, "redfish").filter(
+        F.col("endpoint").rlike("|".join([*DOCUMENT_PATHS.values(), DRIVE_PATH])))
+    docs = items.groupBy("source_ip", F.col("fetched_at").alias("collection_timestamp")).agg(
+        *[F.max(F.when(F.col("endpoint").rlike(path), F.col("item"))).alias(name)
+          for name, path in DOCUMENT_PATHS.items()],
+        F.collect_set(F.when(F.col("endpoint").rlike(DRIVE_PATH), F.col("item"))).alias("drives"))
+    return docs.filter(F.get_json_object("chassis", "$.SerialNumber").isNotNull())
+
+
+def server_hardware_load(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory and metric rows of every polled server, told apart by ``table_name``."""
+    # eight tables read the same documents, so they are put together once
+    documents = cut_lineage(documents_by_server(Tables(spark, root).device_pages))
+    return stack_tables(server_hardware(documents))

@@ -2,8 +2,9 @@
 
 Each source wraps its items in an envelope: CRM in ``value``, the service desk
 and the backup server in ``data``, the asset registry in ``results``, the
-partition listing of the power servers in ``entities``; a processed-metrics or
-shared-storage-pool document is itself the item.  Pages are independent, so unwrapping is a
+partition listing of the power servers and the hyper-converged listings in
+``entities``, object-storage vaults in ``responseData.vaults``; a processed-metrics,
+shared-storage-pool or server-management document is itself the item.  Pages are independent, so unwrapping is a
 narrow (shuffle-free) projection.
 """
 
@@ -21,6 +22,15 @@ ENVELOPES: list[tuple[str, str | None, str | None]] = [
     ("hmc", "LogicalPartition", "$.entities"),
     ("hmc", "ProcessedMetrics", None),
     ("hmc", "SharedStoragePool", None),
+    ("nutanix", "clusters", "$.entities"),
+    ("nutanix", "hosts", "$.entities"),
+    ("nutanix", "vms", "$.entities"),
+    ("nutanix", "protection_domains/dr_snapshots", "$.entities"),
+    ("nutanix", None, None),
+    ("veeam", None, "$.data"),
+    ("objectstore", None, "$.responseData.vaults"),
+    ("redfish", None, None),
+    ("storage", None, None),
 ]
 
 
@@ -45,7 +55,7 @@ def _as_items(text: Column) -> Column:
 
 def page_checks(pages: DataFrame) -> DataFrame:
     """Pages with ``reject_reason``: NULL when usable, else why not."""
-    valid_json = F.json_object_keys(F.col("body")).isNotNull()
+    valid_json = F.json_object_keys(F.col("body")).isNotNull() | F.json_array_length(F.col("body")).isNotNull()
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_status "), F.col("http_status").cast("string")))
               .when(~valid_json | F.col("body").isNull(), F.lit("invalid_json")))
     return pages.withColumn("reject_reason", reason)
@@ -54,13 +64,15 @@ def page_checks(pages: DataFrame) -> DataFrame:
 def unwrap_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(items, quarantine).
 
-    items: ``page_id, source, endpoint, fetched_at, item_position, item`` (item as JSON text).
+    items: ``page_id, source, endpoint, fetched_at, item_position, item`` (item as JSON text), and
+    ``source_ip`` where the pages name the polled device.
     quarantine: ``page_id, source, endpoint, fetched_at, reason`` for failed or malformed pages.
     """
     checked = page_checks(pages)
     good = checked.filter(F.col("reject_reason").isNull())
+    device = [c for c in ("source_ip",) if c in pages.columns]
     items = good.select(
-        "page_id", "source", "endpoint", "fetched_at",
+        "page_id", "source", "endpoint", "fetched_at", *device,
         F.posexplode(F.coalesce(_as_items(_envelope_text(F.col("source"), F.col("endpoint"), F.col("body"))),
                                 F.array().cast("array<string>"))).alias("item_position", "item"))
     items = items.withColumn("item_position", F.col("item_position").cast("int"))
@@ -80,5 +92,4 @@ def items_of(pages: DataFrame, source: str, endpoint: str | None = None) -> Data
 
 def parse_items(items: DataFrame, schema) -> DataFrame:
     """Parse item JSON text with a declared schema into column ``r``; keeps the page coordinates."""
-    return items.select("page_id", "source", "endpoint", "fetched_at", "item_position", "item",
-                        F.from_json("item", schema).alias("r"))
+    return items.withColumn("r", F.from_json("item", schema))
