@@ -46,6 +46,20 @@ def latest_snapshot(df: DataFrame, time_col: str, per: Sequence[str] | None = No
     return df.join(newest, on=[*per, time_col], how="left_semi").select(*df.columns)
 
 
+def newest_run(df: DataFrame, time_col: str = "collection_timestamp",
+               per: Sequence[str] = ("vcenter_uuid",)) -> DataFrame:
+    """``latest_snapshot`` of a stored history that reads little of it.
+
+    The newest time of every group comes from the time column alone.  The
+    least of them becomes a constant filter, so that the scan of the other
+    columns skips the files and row groups of earlier runs.
+    """
+    newest = df.groupBy(*per).agg(F.max(F.unix_micros(time_col)).alias("_newest"))
+    bound = newest.agg(F.min("_newest")).first()[0]
+    recent = df if bound is None else df.filter(F.col(time_col) >= F.timestamp_micros(F.lit(bound)))
+    return latest_snapshot(recent, time_col, per)
+
+
 def drop_repeats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the first row per key by ``order``; rows with any NULL key part are all kept."""
     any_null = F.lit(False)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackhouse.functions.time import ceil_to_slot, floor_to_slot
@@ -33,6 +35,40 @@ def counter_names(counters: DataFrame) -> DataFrame:
     )
 
 
+def of_counters(series: DataFrame, counters: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Series of the named counters.
+
+    Their ids are looked up in the catalog first (a few per name), so the scan itself filters by id.
+    """
+    ids = counter_names(counters).filter(F.col("counter_name").isin(list(names))).select("counter_id").collect()
+    return series.filter(F.col("counter_id").isin([r.counter_id for r in ids]))
+
+
+def _last_sample() -> Column:
+    steps = (F.size("values") - 1).cast("bigint") * F.col("interval_id")
+    return F.timestamp_micros(F.unix_micros("start_time") + steps * F.lit(1_000_000))
+
+
+def newest_windows(series: DataFrame, keys: Sequence[str] = ("vcenter_uuid",)) -> DataFrame:
+    """Per group the end of the last window that holds a sample, found without expanding the series."""
+    return series.filter(F.size("values") > 0).groupBy(*keys).agg(
+        ceil_to_slot(F.max(_last_sample())).alias("window_end"))
+
+
+def series_in_windows(series: DataFrame, windows: DataFrame, keys: Sequence[str] = ("vcenter_uuid",),
+                      seconds: int = 900, max_windows: int = 1_000_000) -> DataFrame:
+    """Series rows that span a sample time in one of their group's windows.
+
+    All samples of those windows are kept; windows beside them may be incomplete.
+    """
+    wanted = bounded_broadcast(windows.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                                              F.col("window_end").alias("_end")).distinct(), max_windows)
+    reaches = ((F.size("values") > 0) & (F.col("start_time") <= F.col("_end"))
+               & (F.unix_micros(_last_sample()) > F.unix_micros("_end") - F.lit(seconds * 1_000_000)))
+    same = reduce(and_, [F.col(k) == F.col(f"_{k}") for k in keys])
+    return series.join(wanted, same & reaches, "left_semi")
+
+
 def distinct_series(series: DataFrame) -> DataFrame:
     """Series rows with exact repeats removed and a NULL instance read as ''.
 

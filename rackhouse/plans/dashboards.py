@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rackhouse.catalog import Tables
 from rackhouse.functions.text import location_of
-from rackhouse.operators.latest import latest_per_key, latest_snapshot
+from rackhouse.operators.latest import latest_per_key, newest_run
 from rackhouse.operators.ordering import top_k, with_position
-from rackhouse.plans import vmware_load as L
+from rackhouse.operators.series import newest_windows, series_in_windows
 from rackhouse.plans import vmware_views as V
 from rackhouse.plans.vmware_discovery import newest_names, object_tree
 from rackhouse.plans.vmware_rollups import DEFAULT_AS_OF, HOST_INVENTORY_LATEST_SQL, host_inventory_newest
@@ -35,13 +35,11 @@ def kpis(host_snapshots: DataFrame, vm_snapshots: DataFrame, vcenters: Sequence[
         return df.filter(_in(F.col("vcenter_uuid"), vcenters) & _in(F.col("datacenter_moid"), datacenters)
                          & _in(F.col("cluster_moid"), clusters))
 
-    hosts = keep(latest_snapshot(L.distinct_host_snapshots(host_snapshots), "collection_timestamp",
-                                 per=["vcenter_uuid"])).select(
+    hosts = keep(newest_run(host_snapshots)).select(
         F.lit("h").alias("kind"), "vcenter_uuid", "datacenter_moid", "cluster_moid",
         F.col("host_moid").alias("moid"), F.col("runtime.connection_state").alias("conn"),
         F.col("runtime.in_maintenance_mode").alias("maint"), F.lit(None).cast("string").alias("power"))
-    vms = keep(latest_snapshot(vm_snapshots, "collection_timestamp", per=["vcenter_uuid"])
-               .filter(~F.col("template"))).select(
+    vms = keep(newest_run(vm_snapshots).filter(~F.col("template"))).select(
         F.lit("v").alias("kind"), "vcenter_uuid", "datacenter_moid", "cluster_moid",
         F.col("vm_moid").alias("moid"), F.lit(None).cast("string").alias("conn"),
         F.lit(None).cast("boolean").alias("maint"), F.col("runtime.power_state").alias("power"))
@@ -151,7 +149,8 @@ def dashboard_time_series(spark: SparkSession, root: str, metric: str = "cpu_usa
                           start: datetime = DEFAULT_START, end: datetime = DEFAULT_END,
                           host_moids: Sequence[str] = ()) -> DataFrame:
     t = Tables(spark, root)
-    return time_series(V.host_metrics(V.rollups_from(t)), t.vc_objects, metric, start, end, host_moids)
+    series = V.host_series(t).filter(F.col("start_time") <= F.lit(end))
+    return time_series(V.host_metrics(V.rollups_from(t, series)), t.vc_objects, metric, start, end, host_moids)
 
 
 def dashboard_top_k(spark: SparkSession, root: str, k: int = 20, metric: str = "cpu_usage_percent") -> DataFrame:
@@ -161,9 +160,11 @@ def dashboard_top_k(spark: SparkSession, root: str, k: int = 20, metric: str = "
 
 def dashboard_detail_table(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    inv = latest_snapshot(V.host_inventory(t.host_snapshots, t.vc_objects), "collection_timestamp",
-                          per=["vcenter_uuid"])
-    return detail_table(inv, V.host_metrics(V.rollups_from(t)))
+    host = ["vcenter_uuid", "entity_moid"]
+    series = V.host_series(t)
+    recent = series_in_windows(series, newest_windows(series, host), host)
+    return detail_table(V.host_inventory(newest_run(t.host_snapshots), t.vc_objects),
+                        V.host_metrics(V.rollups_from(t, recent)))
 
 
 def dashboard_filter_options(spark: SparkSession, root: str, vcenters: Sequence[str] = (),

@@ -12,7 +12,6 @@ from rackhouse.catalog import Tables, read_table
 from rackhouse.operators.latest import drop_repeats, with_ingest_position
 from rackhouse.plans import vmware_load as L
 from rackhouse.plans import vmware_rollups as R
-from rackhouse.plans import vmware_views as V
 from rackhouse.session import scratch_path
 from rackhouse.sources.sinks import VersionedTable, export_json
 
@@ -53,23 +52,15 @@ LATEST_VIEWS = ["host_inventory_latest", "vm_inventory_latest", "cluster_latest"
 
 
 def latest_view_builders(t: Tables, as_of: datetime) -> dict[str, callable]:
-    def rollups():
-        return V.rollups_from(t)
-
-    def stats():
-        return R.stats_from(t)
-
     return {
         "host_inventory_latest": lambda: R.host_inventory_newest(t.host_snapshots, t.vc_objects, as_of),
         "vm_inventory_latest": lambda: R.vm_inventory_newest(t.vm_snapshots, t.vc_objects, as_of),
         "cluster_latest": lambda: R.cluster_latest_state(t.vc_objects, t.host_snapshots),
         "datacenter_latest": lambda: R.datacenter_latest_state(t.vc_objects, t.host_snapshots),
-        "vm_metrics_latest": lambda: R.vm_metrics_newest(V.vm_metrics(rollups()), t.vm_snapshots, t.vc_objects),
-        "cluster_metrics_latest": lambda: R.newest_per_vcenter(
-            R.cluster_metrics(t.host_snapshots, t.vm_snapshots, stats()), "collection_timestamp"),
-        "datacenter_metrics_latest": lambda: R.newest_per_vcenter(
-            R.datacenter_metrics(t.host_snapshots, t.vm_snapshots, stats()), "collection_timestamp"),
-        "host_metrics_latest": lambda: R.newest_per_vcenter(V.host_metrics(rollups()), "window_end"),
+        "vm_metrics_latest": lambda: R.vm_metrics_newest(R.current_vm_metrics(t), t.vm_snapshots, t.vc_objects),
+        "cluster_metrics_latest": lambda: R.current_cluster_metrics(t),
+        "datacenter_metrics_latest": lambda: R.current_datacenter_metrics(t),
+        "host_metrics_latest": lambda: R.current_host_metrics(t),
     }
 
 

@@ -7,16 +7,18 @@ feeds an aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackhouse.catalog import Tables
 from rackhouse.functions.numeric import exact_percent
 from rackhouse.functions.text import location_of
 from rackhouse.functions.time import floor_to_slot
-from rackhouse.operators.latest import latest_per_key, latest_snapshot
+from rackhouse.operators import series as S
+from rackhouse.operators.latest import latest_per_key, latest_snapshot, newest_run
 from rackhouse.plans import vmware_load as L
 from rackhouse.plans import vmware_views as V
 from rackhouse.plans.vmware_discovery import current_objects, newest_names
@@ -24,6 +26,8 @@ from rackhouse.plans.vmware_discovery import current_objects, newest_names
 MIB = 1024 * 1024
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
 RUN = ["vcenter_uuid", "collection_timestamp"]
+STAT_COUNTERS = ["cpu.usage.average", "mem.usage.average", "disk.read.average", "disk.write.average",
+                 "net.usage.average"]
 
 
 def host_members(snapshots: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def datacenter_metrics(host_snapshots: DataFrame, vm_snapshots: DataFrame, stats
 
 def newest_run_hosts(host_snapshots: DataFrame) -> DataFrame:
     """Host rows of each vCenter's newest collection run."""
-    return latest_snapshot(host_members(host_snapshots), "collection_timestamp", per=["vcenter_uuid"])
+    return host_members(newest_run(host_snapshots))
 
 
 def _state_sums(hosts: DataFrame, keys: list[str]) -> DataFrame:
@@ -202,22 +206,19 @@ def newest_per_vcenter(df: DataFrame, time_col: str) -> DataFrame:
 
 
 def host_inventory_newest(host_snapshots: DataFrame, objects: DataFrame, as_of: datetime) -> DataFrame:
-    inv = V.host_inventory(host_snapshots, objects)
-    return newest_per_vcenter(inv, "collection_timestamp").select(
+    return V.host_inventory(newest_run(host_snapshots), objects).select(
         "vcenter_uuid", "host_moid", "collection_timestamp", "host_name", "cluster_name", "cpu_usage_percent",
         "memory_usage_percent", "datastore_count", "datastore_names",
         F.lit(as_of).cast("timestamp").alias("materialized_at"))
 
 
 def vm_inventory_newest(vm_snapshots: DataFrame, objects: DataFrame, as_of: datetime) -> DataFrame:
-    inv = V.vm_inventory(vm_snapshots, objects)
-    return newest_per_vcenter(inv, "collection_timestamp").withColumn(
-        "materialized_at", F.lit(as_of).cast("timestamp"))
+    newest = newest_run(vm_snapshots.filter(~F.col("template")))
+    return V.vm_inventory(newest, objects).withColumn("materialized_at", F.lit(as_of).cast("timestamp"))
 
 
-def vm_metrics_newest(metrics: DataFrame, vm_snapshots: DataFrame, objects: DataFrame) -> DataFrame:
-    """Newest wide VM metrics per vCenter with VM, host and cluster names."""
-    newest = newest_per_vcenter(metrics, "window_end")
+def vm_metrics_newest(newest: DataFrame, vm_snapshots: DataFrame, objects: DataFrame) -> DataFrame:
+    """The given newest VM metrics with VM, host and cluster names."""
     vm = latest_per_key(vm_snapshots.select("vcenter_uuid", "vm_moid", "collection_timestamp", "name",
                                             "host_moid", "cluster_moid"),
                         ["vcenter_uuid", "vm_moid"], ["collection_timestamp"]).drop("collection_timestamp")
@@ -231,24 +232,58 @@ def vm_metrics_newest(metrics: DataFrame, vm_snapshots: DataFrame, objects: Data
                       "net_total_kbps")
 
 
-def stats_from(t: Tables) -> DataFrame:
-    return L.counter_stats(L.perf_samples(t.perf_series, t.perf_counters))
+def stats_from(t: Tables, windows: DataFrame | None = None,
+               entity_types: Sequence[str] = ("HostSystem",)) -> DataFrame:
+    """Pooled statistics of the counters that the rollups use, for the given windows only where stated."""
+    series = S.of_counters(t.perf_series.filter(F.col("entity_type").isin(list(entity_types))), t.perf_counters,
+                           STAT_COUNTERS)
+    if windows is not None:
+        series = S.series_in_windows(series, windows)
+    return L.counter_stats(L.perf_samples(series, t.perf_counters))
 
 
-# ---- slot reports ------------------------------------------------------------
+def run_windows(snapshots: DataFrame) -> DataFrame:
+    """The window that each run of ``snapshots`` reports on."""
+    return snapshots.select("vcenter_uuid", floor_to_slot(F.col("collection_timestamp")).alias("window_end")).distinct()
+
+
+def current_cluster_metrics(t: Tables) -> DataFrame:
+    """Cluster metrics of each vCenter's newest run that saw a cluster, computed from that run alone."""
+    hosts = newest_run(t.host_snapshots.filter(F.col("cluster_moid").isNotNull()))
+    return cluster_metrics(hosts, t.vm_snapshots, stats_from(t, run_windows(hosts)))
+
+
+def current_datacenter_metrics(t: Tables) -> DataFrame:
+    """Datacenter metrics of each vCenter's newest run, computed from that run alone."""
+    hosts = newest_run(t.host_snapshots)
+    return datacenter_metrics(hosts, t.vm_snapshots, stats_from(t, run_windows(hosts)))
+
+
+def current_vm_metrics(t: Tables) -> DataFrame:
+    """Wide VM metrics of each vCenter's newest window."""
+    series = t.perf_series.filter(F.col("entity_type") == "VirtualMachine")
+    totals = S.with_counter_info(series, S.counter_names(t.perf_counters)).filter(V.is_vm_total())
+    recent = S.series_in_windows(series, S.newest_windows(totals))
+    return newest_per_vcenter(V.vm_metrics(V.rollups_from(t, recent)), "window_end")
 
-def last_full_slot(host_snapshots: DataFrame) -> Column:
-    """Start of the last complete 15-minute slot before each vCenter's newest run."""
-    return F.timestamp_micros(F.unix_micros(floor_to_slot(F.col("collection_timestamp"))) - F.lit(900_000_000))
+
+def current_host_metrics(t: Tables) -> DataFrame:
+    """Wide host metrics of each vCenter's newest window."""
+    series = V.host_series(t)
+    recent = S.series_in_windows(series, S.newest_windows(series))
+    return newest_per_vcenter(V.host_metrics(V.rollups_from(t, recent)), "window_end")
+
+
+# ---- slot reports ------------------------------------------------------------
 
 
 def interval_host_vm(host_snapshots: DataFrame, vm_snapshots: DataFrame, stats: DataFrame) -> DataFrame:
-    """Last full 15-minute slot per host and per VM in GHz and GB.
+    """Last full 15-minute slot per host and per VM in GHz and GB, from the snapshots of the newest runs.
 
     Capacity, used and free CPU (GHz) and memory (GB); disk = read + write;
     missing statistics count 0; provisioned = committed + uncommitted.
     """
-    hosts = newest_per_vcenter(host_members(host_snapshots), "collection_timestamp")
+    hosts = host_members(host_snapshots)
     hs = host_stats(stats)
     h = hosts.join(hs, ["vcenter_uuid", "host_moid", "window_end"], "left").select(
         F.lit("host").alias("level"), "vcenter_uuid", F.col("host_moid").alias("entity_moid"),
@@ -261,7 +296,7 @@ def interval_host_vm(host_snapshots: DataFrame, vm_snapshots: DataFrame, stats:
         F.round((F.col("mem_capacity") - F.col("mem_used")) / float(2 ** 30), 2).alias("memory_free_gb"),
         F.round(F.coalesce(F.col("disk_avg"), F.lit(0.0)), 2).alias("disk_kbps"),
         F.lit(None).cast("double").alias("provisioned_gb"))
-    vms = newest_per_vcenter(L.distinct_vm_snapshots(vm_snapshots.filter(~F.col("template"))), "collection_timestamp")
+    vms = L.distinct_vm_snapshots(vm_snapshots)
     disk = stats.filter(F.col("counter_name").isin("disk.read.average", "disk.write.average")).groupBy(
         "vcenter_uuid", "entity_moid", "window_end").agg(
         F.sum("stat_avg").alias("disk_avg"), F.count(F.lit(1)).alias("disk_parts"))
@@ -284,12 +319,12 @@ def interval_host_vm(host_snapshots: DataFrame, vm_snapshots: DataFrame, stats:
 
 
 def interval_cluster_dc(host_snapshots: DataFrame, stats: DataFrame) -> DataFrame:
-    """Last full slot per cluster and per vCenter-wide datacenter.
+    """Last full slot per cluster and per vCenter-wide datacenter, from the snapshots of the newest runs.
 
     Average, minimum and maximum CPU and memory percentages are summed over the
     reporting hosts and divided by the count of all hosts, reporting or not.
     """
-    hosts = newest_per_vcenter(host_members(host_snapshots), "collection_timestamp")
+    hosts = host_members(host_snapshots)
     j = hosts.join(host_stats(stats), ["vcenter_uuid", "host_moid", "window_end"], "left")
 
     def level(name: str, keys: list[str]) -> DataFrame:
@@ -356,17 +391,20 @@ def host_inventory_latest(spark: SparkSession, root: str, as_of: datetime = DEFA
 
 def vm_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return vm_metrics_newest(V.vm_metrics(V.rollups_from(t)), t.vm_snapshots, t.vc_objects)
+    return vm_metrics_newest(current_vm_metrics(t), t.vm_snapshots, t.vc_objects)
 
 
 def host_vm_interval_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return interval_host_vm(t.host_snapshots, t.vm_snapshots, stats_from(t))
+    hosts, vms = newest_run(t.host_snapshots), newest_run(t.vm_snapshots.filter(~F.col("template")))
+    slots = run_windows(hosts).unionByName(run_windows(vms))
+    return interval_host_vm(hosts, vms, stats_from(t, slots, ("HostSystem", "VirtualMachine")))
 
 
 def cluster_dc_interval_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return interval_cluster_dc(t.host_snapshots, stats_from(t))
+    hosts = newest_run(t.host_snapshots)
+    return interval_cluster_dc(hosts, stats_from(t, run_windows(hosts)))
 
 
 # ---- reference SQL (DuckDB dialect), used by the tests ----
@@ -576,20 +614,17 @@ def vm_inventory_latest(spark: SparkSession, root: str, as_of: datetime = DEFAUL
 
 def cluster_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
     """Cluster rollup rows of each vCenter's newest collection run."""
-    t = Tables(spark, root)
-    return newest_per_vcenter(cluster_metrics(t.host_snapshots, t.vm_snapshots, stats_from(t)), "collection_timestamp")
+    return current_cluster_metrics(Tables(spark, root))
 
 
 def datacenter_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
     """Datacenter rollup rows of each vCenter's newest collection run."""
-    t = Tables(spark, root)
-    return newest_per_vcenter(datacenter_metrics(t.host_snapshots, t.vm_snapshots, stats_from(t)),
-                              "collection_timestamp")
+    return current_datacenter_metrics(Tables(spark, root))
 
 
 def host_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
     """Wide host metrics of each vCenter's newest window."""
-    return newest_per_vcenter(V.host_metrics(V.rollups_from(Tables(spark, root))), "window_end")
+    return current_host_metrics(Tables(spark, root))
 
 
 def _newest_sql(inner: str, time_col: str, extra: str = "") -> str:

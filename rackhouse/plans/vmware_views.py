@@ -8,6 +8,8 @@ inputs are integers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rackhouse.catalog import Tables
 from rackhouse.functions.numeric import exact_percent, round_to
 from rackhouse.functions.text import location_of
 from rackhouse.functions.time import floor_to_slot
+from rackhouse.operators.series import bounded_broadcast, of_counters
 from rackhouse.plans import vmware_load as L
 from rackhouse.plans.reference import exact_ratio_sql
 from rackhouse.plans.vmware_discovery import newest_names, vcenter_names
@@ -36,6 +39,10 @@ HOST_METRIC_COUNTERS = {
     "power.power.average": "power_watts",
 }
 
+HEALTH_COUNTERS = ["cpu.usage.average", "disk.deviceLatency.average", "disk.kernelLatency.average"]
+POWER_COUNTERS = ["power.power.average", "power.energy.summation", "power.powerCap.average"]
+MAX_NAMES = 500_000
+
 VM_METRIC_COUNTERS = {
     "cpu.usage.average": "cpu_usage_percent",
     "cpu.usagemhz.average": "cpu_usage_mhz",
@@ -71,7 +78,8 @@ def _sum_entries(entries: Column, field: str) -> Column:
 def host_base(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
     """Distinct host runs with runtime fields, names and a per-datastore summary."""
     hosts = L.distinct_host_snapshots(snapshots)
-    names = newest_names(objects, ["Datacenter", "ClusterComputeResource", "HostSystem"]).drop("object_type")
+    names = bounded_broadcast(
+        newest_names(objects, ["Datacenter", "ClusterComputeResource", "HostSystem"]).drop("object_type"), MAX_NAMES)
     dc = names.select("vcenter_uuid", F.col("moid").alias("datacenter_moid"), F.col("name").alias("datacenter_name"))
     cl = names.select("vcenter_uuid", F.col("moid").alias("cluster_moid"), F.col("name").alias("cluster_name"))
     hn = names.select("vcenter_uuid", F.col("moid").alias("host_moid"), F.col("name").alias("host_name"))
@@ -156,9 +164,11 @@ def host_capacity(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def host_metrics(rollups: DataFrame) -> DataFrame:
-    """Host rollups long -> wide: one row per host and window, max across instances."""
-    src = rollups.filter((F.col("entity_type") == "HostSystem")
-                         & F.col("counter_name").isin(list(HOST_METRIC_COUNTERS)))
+    """Host rollups long -> wide: one row per host and window, max across instances.
+
+    A window with other counters only has its row too.
+    """
+    src = rollups.filter(F.col("entity_type") == "HostSystem")
     wide = src.groupBy("vcenter_uuid", F.col("entity_moid").alias("host_moid"), "window_end").agg(
         *[F.max(F.when(F.col("counter_name") == k, F.col("value_avg"))).alias(v)
           for k, v in HOST_METRIC_COUNTERS.items()])
@@ -173,14 +183,18 @@ def host_metrics(rollups: DataFrame) -> DataFrame:
         "power_watts")
 
 
+def is_vm_total() -> Column:
+    """Whether a VM's series covers the whole VM instead of one of its devices."""
+    whole = F.when(F.col("counter_name").startswith("datastore."), "*").otherwise("")
+    return F.coalesce("instance", F.lit("")) == whole
+
+
 def vm_metrics(rollups: DataFrame) -> DataFrame:
     """VM rollups long -> wide: instance '' only ('*' for datastore counters).
 
     Memory use is divided by 100 twice: the published column is defined that way.
     """
-    is_ds = F.col("counter_name").startswith("datastore.")
-    src = rollups.filter((F.col("entity_type") == "VirtualMachine")
-                         & F.when(is_ds, F.col("instance") == "*").otherwise(F.col("instance") == ""))
+    src = rollups.filter((F.col("entity_type") == "VirtualMachine") & is_vm_total())
     wide = src.groupBy("vcenter_uuid", F.col("entity_moid").alias("vm_moid"), "window_end").agg(
         *[F.max(F.when(F.col("counter_name") == k, F.col("value_avg"))).alias(v)
           for k, v in VM_METRIC_COUNTERS.items()])
@@ -244,8 +258,7 @@ def host_power(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
         (F.col("num_cpu_cores").cast("bigint") * F.col("cpu_mhz")).alias("cpu_total_mhz"),
         floor_to_slot(F.col("collection_timestamp")).alias("window_end"))
     src = rollups.filter((F.col("entity_type") == "HostSystem") & (F.col("instance") == "")
-                         & F.col("counter_name").isin("power.power.average", "power.energy.summation",
-                                                      "power.powerCap.average"))
+                         & F.col("counter_name").isin(POWER_COUNTERS))
     name = F.col("counter_name")
     p = src.groupBy("vcenter_uuid", F.col("entity_moid").alias("host_moid"), "window_end").agg(
         F.avg(F.when(name == "power.power.average", F.col("value_avg"))).alias("avg"),
@@ -312,7 +325,8 @@ def host_datastores(snapshots: DataFrame) -> DataFrame:
 def vm_inventory(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
     """VM inventory per run: names, CPU and memory use, committed/uncommitted storage, datastores."""
     vms = L.distinct_vm_snapshots(snapshots.filter(~F.col("template")))
-    names = newest_names(objects, ["Datacenter", "ClusterComputeResource", "HostSystem"]).drop("object_type")
+    names = bounded_broadcast(
+        newest_names(objects, ["Datacenter", "ClusterComputeResource", "HostSystem"]).drop("object_type"), MAX_NAMES)
 
     def pick(col, alias):
         return names.select("vcenter_uuid", F.col("moid").alias(col), F.col("name").alias(alias))
@@ -337,9 +351,15 @@ def vm_inventory(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
         (F.col("committed_bytes") + F.col("uncommitted_bytes")).alias("provisioned_bytes"), "datastore_names")
 
 
-def rollups_from(t: Tables) -> DataFrame:
-    """15-minute rollups computed from the landed series."""
-    return L.perf_rollups(L.perf_samples(t.perf_series, t.perf_counters))
+def rollups_from(t: Tables, series: DataFrame | None = None) -> DataFrame:
+    """15-minute rollups computed from the landed series, or from the given part of them."""
+    return L.perf_rollups(L.perf_samples(t.perf_series if series is None else series, t.perf_counters))
+
+
+def host_series(t: Tables, counters: Sequence[str] | None = None) -> DataFrame:
+    """Landed series of hosts, of the named counters only where given."""
+    series = t.perf_series.filter(F.col("entity_type") == "HostSystem")
+    return series if counters is None else of_counters(series, t.perf_counters, counters)
 
 
 # ---- entry points ----------------------------------------------------------
@@ -365,12 +385,12 @@ def vm_metrics_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def host_health_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return host_health(t.host_snapshots, t.vc_objects, host_metrics(rollups_from(t)))
+    return host_health(t.host_snapshots, t.vc_objects, host_metrics(rollups_from(t, host_series(t, HEALTH_COUNTERS))))
 
 
 def host_power_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return host_power(t.host_snapshots, rollups_from(t))
+    return host_power(t.host_snapshots, rollups_from(t, host_series(t, POWER_COUNTERS)))
 
 
 def host_datastore_report(spark: SparkSession, root: str) -> DataFrame:
@@ -485,10 +505,7 @@ HOST_METRICS_SQL = _ROLLUPS_SQL + """
       max(value_avg) FILTER (WHERE counter_name = 'net.transmitted.average') AS tx,
       max(value_avg) FILTER (WHERE counter_name = 'power.power.average') AS pw
     FROM rollups
-    WHERE entity_type = 'HostSystem' AND counter_name IN ('cpu.usage.average', 'cpu.usagemhz.average',
-      'cpu.ready.summation', 'mem.usage.average', 'disk.read.average', 'disk.write.average',
-      'disk.deviceLatency.average', 'disk.kernelLatency.average', 'net.received.average',
-      'net.transmitted.average', 'power.power.average')
+    WHERE entity_type = 'HostSystem'
     GROUP BY ALL
 )
 SELECT vcenter_uuid, host_moid, window_end, cpu / 100 AS cpu_usage_percent, cpu_mhz AS cpu_usage_mhz,
