@@ -117,6 +117,34 @@ def _family_sum(parent: Column, families: list[str], metric: str) -> Column:
     return total
 
 
+def vios_rollup(pages: DataFrame) -> DataFrame:
+    """Per virtual I/O server and good sample: memory, processor and summed adapter traffic."""
+    v = F.col("v")
+    rows = samples(pages).filter(F.col("status") == 0).select(
+        "page_id", "fetched_at", "server", "sample_time", F.explode("s.viosUtil").alias("v")).select(
+        "page_id", "fetched_at", "server", F.col("v.name").alias("vios"), "sample_time",
+        first(v["memory"]["assignedMem"]).alias("mem_assigned"), first(v["memory"]["utilizedMem"]).alias("mem_used"),
+        first(v["processor"]["entitledProcUnits"]).alias("proc_entitled"),
+        first(v["processor"]["utilizedProcUnits"]).alias("proc_used"),
+        first(v["processor"]["maxVirtualProcessors"]).alias("proc_max_virtual"),
+        _family_sum(v["network"], NET_FAMILIES_VIOS, "receivedBytes").alias("net_rbytes"),
+        _family_sum(v["network"], NET_FAMILIES_VIOS, "sentBytes").alias("net_wbytes"),
+        _family_sum(v["storage"], STO_FAMILIES_VIOS, "readBytes").alias("disk_rbytes"),
+        _family_sum(v["storage"], STO_FAMILIES_VIOS, "writeBytes").alias("disk_wbytes"))
+    return _newest(rows, ["server", "vios", "sample_time"])
+
+
+def hmc_vios_rollup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Virtual I/O server figures per good sample, optionally appended to a table by date."""
+    out = vios_rollup(Tables(spark, root).api_pages)
+    if warehouse:
+        from rackhouse.sources.sinks import append_new
+
+        append_new(out.withColumn("sample_date", F.to_date("sample_time")), f"{warehouse}/hmc_vios",
+                   ["server", "vios", "sample_time"], ["sample_date"])
+    return out
+
+
 def server_rollup(pages: DataFrame) -> DataFrame:
     """Per server and good sample (status 0, with VIOS data): server figures and sums over all VIOS."""
     good = samples(pages).filter((F.col("status") == 0) & F.col("s.viosUtil").isNotNull())

@@ -9,6 +9,7 @@ inputs are integers.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,11 +252,12 @@ def host_health(snapshots: DataFrame, objects: DataFrame, metrics: DataFrame) ->
     return out.withColumn("summary_status", summary).drop("_conn", "_power", "_maint")
 
 
-def host_power(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Per host and run: watts, energy, efficiency, cap use, power status and stability."""
+def power_readings(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Per host and run: average, least and greatest watts, joules and power cap of the run's window."""
     hosts = L.distinct_host_snapshots(snapshots).select(
         "vcenter_uuid", "host_moid", "collection_timestamp",
         (F.col("num_cpu_cores").cast("bigint") * F.col("cpu_mhz")).alias("cpu_total_mhz"),
+        F.col("runtime.power_state").alias("power_state"),
         floor_to_slot(F.col("collection_timestamp")).alias("window_end"))
     src = rollups.filter((F.col("entity_type") == "HostSystem") & (F.col("instance") == "")
                          & F.col("counter_name").isin(POWER_COUNTERS))
@@ -266,7 +268,27 @@ def host_power(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
         F.max(F.when(name == "power.power.average", F.col("value_max"))).alias("max"),
         F.max(F.when(name == "power.energy.summation", F.col("value_last"))).alias("joules"),
         F.avg(F.when(name == "power.powerCap.average", F.col("value_avg"))).alias("cap"))
-    j = hosts.join(p, ["vcenter_uuid", "host_moid", "window_end"], "left")
+    return hosts.join(p, ["vcenter_uuid", "host_moid", "window_end"], "left")
+
+
+def energy_cost(readings: DataFrame, price_per_kwh: str) -> DataFrame:
+    """Per host and run: idle and active watts of running hosts, their spread and the price of the energy used."""
+    avg, low, high, joules = (F.col(c) for c in ("avg", "min", "max", "joules"))
+    runs = F.col("power_state") == "poweredOn"
+    price = Fraction(price_per_kwh)
+    cost = exact_percent(joules * F.lit(price.numerator), F.lit(3_600_000 * price.denominator), scale=4,
+                         out="decimal(16,4)", factor=1)
+    return readings.select(
+        "vcenter_uuid", "host_moid", "collection_timestamp",
+        F.when(runs, low).cast("decimal(14,2)").alias("idle_watts"),
+        F.when(runs, round_to(avg - low, 2, "decimal(14,2)")).alias("active_watts"),
+        F.when(avg > 0, round_to((high - low) / avg * 100, 2, "decimal(12,2)")).alias("variability_percent"),
+        F.when(joules > 0, cost).alias("cost_usd"))
+
+
+def host_power(snapshots: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Per host and run: watts, energy, efficiency, cap use, power status and stability."""
+    j = power_readings(snapshots, rollups)
     avg, cap = F.col("avg"), F.col("cap")
     ghz = F.col("cpu_total_mhz") / 1000.0
     status = (F.when(avg.isNull(), "NO_DATA")
@@ -393,6 +415,13 @@ def host_power_report(spark: SparkSession, root: str) -> DataFrame:
     return host_power(t.host_snapshots, rollups_from(t, host_series(t, POWER_COUNTERS)))
 
 
+def host_energy_cost(spark: SparkSession, root: str, price_per_kwh: str = "0.12") -> DataFrame:
+    """What each host's electricity costs per run, and how much of its power is idle and how much active load."""
+    t = Tables(spark, root)
+    readings = power_readings(t.host_snapshots, rollups_from(t, host_series(t, POWER_COUNTERS)))
+    return energy_cost(readings, str(price_per_kwh))
+
+
 def host_datastore_report(spark: SparkSession, root: str) -> DataFrame:
     return host_datastores(Tables(spark, root).host_snapshots)
 
