@@ -10,6 +10,7 @@ from rackhouse.catalog import Tables
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.shape import as_double, as_long, as_time, spread_slots
 from rackhouse.sources.pages import items_of, parse_items
+from rackhouse.sources.sinks import keep_newest
 
 VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
 NAMED = StructType([StructField("name", StringType())])
@@ -32,7 +33,12 @@ def _nonempty(c: Column) -> Column:
 
 
 def asset_vms(pages: DataFrame) -> DataFrame:
-    """Newest version per VM id with status, site, cluster, device, role, customer and slots."""
+    """Registered virtual machines as they are now."""
+    return asset_vm_versions(pages).drop(*VERSION_ORDER)
+
+
+def asset_vm_versions(pages: DataFrame) -> DataFrame:
+    """Newest version per VM id, with its place among the pages, status, site, cluster, device, role, customer and slots."""
     v = parse_items(items_of(pages, "netbox", "virtualization/virtual-machines"), VM_SCHEMA)
 
     def r(c):
@@ -48,12 +54,15 @@ def asset_vms(pages: DataFrame) -> DataFrame:
         *spread_slots(r("tags"), 5, "tag", lambda x: x["name"]),
         *[as_long(F.get(r("disks"), i)["size"]).alias(f"disk_{i + 1}_size") for i in range(5)],
         as_time(r("last_updated")).alias("last_updated"))
-    newest = latest_per_key(shaped.filter(F.col("id").isNotNull()), ["id"], VERSION_ORDER)
-    return newest.drop(*VERSION_ORDER)
+    return latest_per_key(shaped.filter(F.col("id").isNotNull()), ["id"], VERSION_ORDER)
 
 
-def asset_vm_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return asset_vms(Tables(spark, root).api_pages)
+def asset_vm_inventory(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Registered virtual machines, merged into the stored table where a warehouse is given."""
+    pages = Tables(spark, root).api_pages
+    if not warehouse:
+        return asset_vms(pages)
+    return keep_newest(asset_vm_versions(pages), f"{warehouse}/asset_vms", ["id"], VERSION_ORDER).drop(*VERSION_ORDER)
 
 
 # ---- reference SQL (DuckDB dialect), used by the tests ----

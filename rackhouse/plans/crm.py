@@ -20,6 +20,7 @@ from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.shape import ANNOTATION, as_double, as_int, as_long, as_time, field, string_schema, text
 from rackhouse.operators.state import merge_current
 from rackhouse.sources.pages import items_of, parse_items, unwrap_pages
+from rackhouse.sources.sinks import keep_current, keep_newest
 
 VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
@@ -131,11 +132,19 @@ def products_current(pages: DataFrame, current: DataFrame | None = None) -> Data
                          "modifiedon", "first_observed", "last_observed", *VERSION_ORDER)
 
 
+ORDER_COLUMNS = ["salesorderid", "name", "ordernumber", "customer_id", "customer_name", "totalamount", "statecode",
+                 "state_label", "submitdate", "datefulfilled", "modifiedon"]
+
+
 def orders_current(pages: DataFrame, include_active: bool = False) -> DataFrame:
+    """Kept orders as they are now."""
+    return newest_orders(pages, include_active).select(*ORDER_COLUMNS)
+
+
+def newest_orders(pages: DataFrame, include_active: bool = False) -> DataFrame:
+    """Newest version of every kept order, with its place among the pages."""
     kept = _kept_orders(order_versions(pages), include_active).drop("order_details")
-    newest = latest_per_key(kept, ["salesorderid"], VERSION_ORDER)
-    return newest.select("salesorderid", "name", "ordernumber", "customer_id", "customer_name", "totalamount",
-                         "statecode", "state_label", "submitdate", "datefulfilled", "modifiedon")
+    return latest_per_key(kept, ["salesorderid"], VERSION_ORDER, columns=[*ORDER_COLUMNS, *VERSION_ORDER])
 
 
 def order_lines_current(pages: DataFrame, include_active: bool = False) -> DataFrame:
@@ -264,16 +273,26 @@ def recent_changes(pages: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: time
 
 # ---- entry points ----------------------------------------------------------
 
-def crm_accounts_current(spark: SparkSession, root: str) -> DataFrame:
-    return accounts_current(Tables(spark, root).api_pages).drop(*VERSION_ORDER)
+def crm_accounts_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    pages = Tables(spark, root).api_pages
+    if not warehouse:
+        return accounts_current(pages).drop(*VERSION_ORDER)
+    return keep_current(spark, f"{warehouse}/crm_accounts", lambda stored: accounts_current(pages, stored)).drop(*VERSION_ORDER)
 
 
-def crm_products_current(spark: SparkSession, root: str) -> DataFrame:
-    return products_current(Tables(spark, root).api_pages).drop(*VERSION_ORDER)
+def crm_products_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    pages = Tables(spark, root).api_pages
+    if not warehouse:
+        return products_current(pages).drop(*VERSION_ORDER)
+    return keep_current(spark, f"{warehouse}/crm_products", lambda stored: products_current(pages, stored)).drop(*VERSION_ORDER)
 
 
-def crm_orders_current(spark: SparkSession, root: str, include_active: bool = False) -> DataFrame:
-    return orders_current(Tables(spark, root).api_pages, include_active)
+def crm_orders_current(spark: SparkSession, root: str, include_active: bool = False,
+                       warehouse: str | None = None) -> DataFrame:
+    rows = newest_orders(Tables(spark, root).api_pages, include_active)
+    if warehouse:
+        rows = keep_newest(rows, f"{warehouse}/crm_orders", ["salesorderid"], VERSION_ORDER)
+    return rows.select(*ORDER_COLUMNS)
 
 
 def crm_order_lines_current(spark: SparkSession, root: str, include_active: bool = False) -> DataFrame:

@@ -18,6 +18,7 @@ from rackhouse.functions.text import last_value_map
 from rackhouse.functions.time import parse_utc
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.sources.pages import items_of
+from rackhouse.sources.sinks import append_new
 
 METRIC = ArrayType(DoubleType())
 
@@ -136,13 +137,14 @@ def vios_rollup(pages: DataFrame) -> DataFrame:
 
 def hmc_vios_rollup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Virtual I/O server figures per good sample, optionally appended to a table by date."""
-    out = vios_rollup(Tables(spark, root).api_pages)
-    if warehouse:
-        from rackhouse.sources.sinks import append_new
+    return _stored(vios_rollup(Tables(spark, root).api_pages), warehouse, "hmc_vios", ["server", "vios", "sample_time"])
 
-        append_new(out.withColumn("sample_date", F.to_date("sample_time")), f"{warehouse}/hmc_vios",
-                   ["server", "vios", "sample_time"], ["sample_date"])
-    return out
+
+def _stored(rows: DataFrame, warehouse: str | None, table: str, keys: list[str]) -> DataFrame:
+    """Append new samples to a table by date where a warehouse is given; the rows are returned as they are."""
+    if warehouse:
+        append_new(rows.withColumn("sample_date", F.to_date("sample_time")), f"{warehouse}/{table}", keys, ["sample_date"])
+    return rows
 
 
 def server_rollup(pages: DataFrame) -> DataFrame:
@@ -323,12 +325,12 @@ def widen_measurements(points: DataFrame) -> dict[str, DataFrame]:
 
 # ---- entry points ----------------------------------------------------------
 
-def hmc_server_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return server_rollup(Tables(spark, root).api_pages)
+def hmc_server_rollup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(server_rollup(Tables(spark, root).api_pages), warehouse, "hmc_servers", ["server", "sample_time"])
 
 
-def hmc_lpar_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return lpar_rollup(Tables(spark, root).api_pages)
+def hmc_lpar_rollup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(lpar_rollup(Tables(spark, root).api_pages), warehouse, "hmc_lpars", ["server", "lpar", "sample_time"])
 
 
 def hmc_energy_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from rackhouse.catalog import Tables
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.shape import as_bool, as_long, as_time, json_array_text, string_schema, text
 from rackhouse.sources.pages import items_of, parse_items
+from rackhouse.sources.sinks import keep_newest
 
 VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
 
@@ -42,7 +43,7 @@ def incidents(pages: DataFrame) -> DataFrame:
         as_bool(F.col("IsMerged")).alias("is_merged"), json_array_text(F.col("AttachmentFiles")).alias("attachments"),
         as_long(F.col("AssignedUserId")).alias("assigned_user_id"))
     newest = latest_per_key(shaped.filter(F.col("ticket_id").isNotNull()), ["ticket_id"], VERSION_ORDER)
-    return newest.drop(*VERSION_ORDER)
+    return newest
 
 
 def requests(pages: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def requests(pages: DataFrame) -> DataFrame:
         as_bool(F.col("IsActive")).alias("is_active"), F.col("Tags").alias("tags"),
         json_array_text(F.col("AttachmentFiles")).alias("attachments"))
     newest = latest_per_key(shaped.filter(F.col("request_id").isNotNull()), ["request_id"], VERSION_ORDER)
-    return newest.drop(*VERSION_ORDER)
+    return newest
 
 
 def users(pages: DataFrame) -> DataFrame:
@@ -66,19 +67,26 @@ def users(pages: DataFrame) -> DataFrame:
         text(F.col("FullName")).alias("full_name"), text(F.col("JobTitle")).alias("job_title"),
         as_bool(F.col("IsEnabled")).alias("is_enabled"), as_bool(F.col("SoftDeleted")).alias("soft_deleted"))
     newest = latest_per_key(shaped.filter(F.col("user_id").isNotNull()), ["user_id"], VERSION_ORDER)
-    return newest.drop(*VERSION_ORDER)
+    return newest
 
 
-def itsm_incidents_current(spark: SparkSession, root: str) -> DataFrame:
-    return incidents(Tables(spark, root).api_pages)
+def _kept(rows: DataFrame, warehouse: str | None, table: str, key: str) -> DataFrame:
+    """``rows`` merged into the stored table where a warehouse is given."""
+    if warehouse:
+        rows = keep_newest(rows, f"{warehouse}/{table}", [key], VERSION_ORDER)
+    return rows.drop(*VERSION_ORDER)
 
 
-def itsm_requests_current(spark: SparkSession, root: str) -> DataFrame:
-    return requests(Tables(spark, root).api_pages)
+def itsm_incidents_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _kept(incidents(Tables(spark, root).api_pages), warehouse, "itsm_incidents", "ticket_id")
 
 
-def itsm_users_current(spark: SparkSession, root: str) -> DataFrame:
-    return users(Tables(spark, root).api_pages)
+def itsm_requests_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _kept(requests(Tables(spark, root).api_pages), warehouse, "itsm_requests", "request_id")
+
+
+def itsm_users_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _kept(users(Tables(spark, root).api_pages), warehouse, "itsm_users", "user_id")
 
 
 # ---- reference SQL (DuckDB dialect), used by the tests ----

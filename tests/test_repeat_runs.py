@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rackhouse.catalog import read_table
 from rackhouse.functions.numeric import exact_percent
 from rackhouse.functions.time import parse_utc
-from rackhouse.plans import crm, landed_texts, monitoring
+from rackhouse.plans import assets, crm, hmc, itsm, landed_texts, monitoring
 from rackhouse.plans.vmware_discovery import discovery_current
 from rackhouse.sources.cli import parse_cli_tables
 from rackhouse.sources.sinks import append_new
@@ -84,3 +84,25 @@ def test_landed_texts_give_typed_rows(spark, small):
     linked = landed_texts.legacy_vm_link(spark, small)
     assert linked.filter("vm_moid IS NOT NULL").count() > linked.count() / 2
     assert linked.count() == spark.read.parquet(f"{small}/legacy_vm_metrics.parquet").count()
+
+
+STORED = {"itsm_incidents": itsm.itsm_incidents_current, "itsm_requests": itsm.itsm_requests_current,
+          "itsm_users": itsm.itsm_users_current, "asset_vms": assets.asset_vm_inventory,
+          "crm_orders": crm.crm_orders_current, "crm_accounts": crm.crm_accounts_current}
+
+
+@pytest.mark.parametrize("table", sorted(STORED))
+def test_stored_tables_keep_the_newest_version(spark, small, scratch, table):
+    pages = read_table(spark, small, "api_pages")
+    middle = pages.agg(F.expr("percentile_approx(unix_micros(fetched_at), 0.5)")).first()[0]
+    pages.filter(F.unix_micros("fetched_at") <= middle).write.parquet(f"{scratch}/older/api_pages.parquet")
+    load, expected = STORED[table], rows_of(STORED[table](spark, small))
+    for root in (f"{scratch}/older", small, f"{scratch}/older"):      # the older pages come back at the end
+        stored = rows_of(load(spark, root, warehouse=scratch))
+    assert stored == expected
+
+
+def test_sample_tables_are_appended_once(spark, small, scratch):
+    for load, table in ((hmc.hmc_server_rollup, "hmc_servers"), (hmc.hmc_lpar_rollup, "hmc_lpars")):
+        rows = [load(spark, small, scratch).count() for _ in range(2)]
+        assert spark.read.parquet(f"{scratch}/{table}").count() == rows[0] > 0
