@@ -54,9 +54,9 @@ def storage_stats_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_report_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Typed host rows from the 'Key: value' reports of older collectors."""
-    texts = read_table(spark, root, "legacy_texts").filter("kind = 'host_report'")
-    return parse_reports(texts.select("text_id", "file_name", F.col("body").alias("block")))
+    """Typed rows from the 'Key: value' reports of older collectors on hosts and clusters, told apart by ``kind``."""
+    texts = read_table(spark, root, "legacy_texts").filter(F.col("kind").isin("host_report", "cluster_report"))
+    return parse_reports(texts.select("text_id", "kind", "file_name", F.col("body").alias("block")))
 
 
 def measurement_lines_read(spark: SparkSession, root: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Labels of the legacy host report, in report order, with the column and type they fill.
-HOST_REPORT_FIELDS = [
+# Labels of the legacy host and cluster reports (as patterns), in report order, with the column and type they fill.
+REPORT_FIELDS = [
     ("Datacenter", "datacenter", "string"),
     ("Cluster", "cluster", "string"),
     ("VMHost", "host", "string"),
     ("Timestamp", "report_time", "timestamp"),
+    ("vHost Count", "host_count", "bigint"),
+    ("VM Count", "vm_count", "bigint"),
     ("ESXi System UUID", "system_uuid", "string"),
     ("ESXi BIOS UUID", "bios_uuid", "string"),
     ("CPU GHz Capacity", "cpu_ghz_capacity", "double"),
@@ -31,8 +33,8 @@ HOST_REPORT_FIELDS = [
     ("CPU Usage Avg perc", "cpu_avg_percent", "double"),
     ("CPU Usage Min perc", "cpu_min_percent", "double"),
     ("CPU Usage Max perc", "cpu_max_percent", "double"),
-    ("Total CapacityGB", "storage_gb_capacity", "double"),
-    ("Total FreeSpaceGB", "storage_gb_free", "double"),
+    (r"Total Capacity\s*GB", "storage_gb_capacity", "double"),
+    (r"Total FreeSpace\s*GB", "storage_gb_free", "double"),
     ("Power Usage", "power", "double"),
     ("Uptime", "uptime", "string"),
 ]
@@ -44,7 +46,7 @@ def read_report_blocks(spark: SparkSession, path: str) -> DataFrame:
             .filter(F.trim("block") != ""))
 
 
-def parse_reports(blocks: DataFrame, fields=HOST_REPORT_FIELDS, column: str = "block") -> DataFrame:
+def parse_reports(blocks: DataFrame, fields=REPORT_FIELDS, column: str = "block") -> DataFrame:
     """Typed columns from 'Key: value' lines; values may contain ':' (only the first one splits).
 
     A missing key or a value that does not parse gives NULL.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from rackhouse.plans.landed_texts import legacy_report_backfill
 from rackhouse.sources.cli import parse_cli_tables, pivot_stats, typed_listing
 from rackhouse.sources.legacy import link_legacy_vms, parse_reports
 from rackhouse.sources.measurements import parse_measurement_lines
@@ -21,6 +22,17 @@ def test_legacy_report_values_may_contain_colons_and_missing_keys_are_null(spark
     assert row.memory_gb_used is None
 
 
+def test_host_and_cluster_reports_are_both_read(spark, scratch):
+    # made-up legacy reports for the test
+    texts = [(1, "cluster_report", "c.txt", "Cluster: C1\nvHost Count: 4\nVM Count: 40\nTotal FreeSpace GB: 2.5\nTotal Capacity GB: 9.5"),
+             (2, "host_report", "h.txt", "Cluster: C1\nVMHost: esx01\nTotal CapacityGB: 7.5\nTotal FreeSpaceGB: 1.5"),
+             (3, "measurement", "m.txt", "{}")]
+    spark.createDataFrame(texts, "text_id BIGINT, kind STRING, file_name STRING, body STRING").write.parquet(f"{scratch}/legacy_texts.parquet")
+    rows = legacy_report_backfill(spark, scratch).orderBy("text_id").select(
+        "kind", "cluster", "host", "host_count", "vm_count", "storage_gb_capacity", "storage_gb_free").collect()
+    assert [tuple(r) for r in rows] == [("cluster_report", "C1", None, 4, 40, 9.5, 2.5), ("host_report", "C1", "esx01", None, None, 7.5, 1.5)]
+
+
 def test_measurement_lines_single_quotes_and_rejects(spark):
     # made-up measurement lines for the test; the last two are broken
     lines = ["{'measurement': 'lpar_memory', 'time': '2026-03-02T00:00:00Z', 'tags': {'lparname': 'lp1'}, "
