@@ -17,6 +17,7 @@ from rackhouse.catalog import Tables
 from rackhouse.functions.text import last_value_map
 from rackhouse.functions.time import parse_utc
 from rackhouse.operators.latest import latest_per_key
+from rackhouse.operators.shape import stack_tables
 from rackhouse.sources.pages import items_of
 from rackhouse.sources.sinks import append_new
 
@@ -346,8 +347,8 @@ def hmc_measurement_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hmc_measurement_widen(spark: SparkSession, root: str) -> DataFrame:
-    """The LPAR table of the widened points (server and VIOS tables come from ``widen_measurements``)."""
-    return widen_measurements(measurement_points(Tables(spark, root).api_pages))["lpar"]
+    """The widened server, VIOS and LPAR tables and the adapters' points, told apart by ``table_name``."""
+    return stack_tables(widen_measurements(measurement_points(Tables(spark, root).api_pages)))
 
 
 # ---- reference SQL (DuckDB dialect), used by the tests ----
