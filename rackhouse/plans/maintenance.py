@@ -83,9 +83,16 @@ def refresh_views(spark: SparkSession, builders: dict, target: str, order: list[
 
 # ---- entry points ----------------------------------------------------------
 
-def snapshot_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired performance series with each kept row's ingest position."""
-    return repair_snapshots(spark, root)["perf_series"].select(
+def snapshot_dedup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Repaired performance series with each kept row's ingest position.
+
+    The repaired host and VM snapshots are stored as new versions of their tables under ``warehouse``, or under a
+    fresh scratch folder when none is given.
+    """
+    repaired, target = repair_snapshots(spark, root), warehouse or scratch_path(spark, "snapshot-repair")
+    for name in ("host_snapshots", "vm_snapshots"):
+        VersionedTable(spark, f"{target}/{name}").write(repaired[name])
+    return repaired["perf_series"].select(
         "ingest_position", "collection_timestamp", "vcenter_uuid", "entity_moid", "counter_id", "instance",
         "start_time", "values")
 
