@@ -35,9 +35,10 @@ EXCEPTIONS = ("clown fish", "clownfish", "idiot proof", "loser bracket", "pathet
               "trash can", "worthless check")
 
 THRESHOLD = 0.7
-MAX_TERMS = 20_000
 # A learned term occurs in so many toxic documents, is so much likelier there (log ratio), and so surely (log-likelihood ratio).
 MIN_DOCUMENTS, MIN_WEIGHT, MIN_EVIDENCE = 3, 1.5, 20.0
+# Least share of the toxic documents that a learned term occurs in. It bounds the lexicon however many documents are labelled.
+MIN_SHARE = 1e-5
 STEM_LENGTHS = range(3, 11)
 
 _LOOKALIKES = str.maketrans("абвеһіјкмнорѕтухԁαβεικνορτυχ", "abbehijkmhopstyxdabeiknoptux")
@@ -107,10 +108,29 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def _surest_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stems of which none begins another, from rows with the surest first among those that begin alike."""
+    kept: set[str] = set()
+    beginnings: set[str] = set()
+    group = None
+    for batch in batches:
+        chosen = []
+        for i, stem in enumerate(batch.column("stem").to_pylist()):
+            if stem[:STEM_LENGTHS[0]] != group:
+                group = stem[:STEM_LENGTHS[0]]
+                kept.clear()
+                beginnings.clear()
+            if stem not in beginnings and not any(stem[:n] in kept for n in range(1, len(stem))):
+                kept.add(stem)
+                beginnings.update(stem[:n] for n in range(1, len(stem) + 1))
+                chosen.append(i)
+        yield batch.take(pa.array(chosen, pa.int64()))
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """A lexicon from all labelled documents that are not held out, on top of the terms known without labels.
 
-    Of terms that begin alike the surest is kept. At most ``MAX_TERMS`` terms, the surest ones, reach the driver.
+    Of terms that begin alike the surest is kept, and only those kept reach the driver.
     """
     counts = training_rows(docs, labels, "toxic").select("text", "label").mapInArrow(_count_stems, _STATS_SCHEMA)
     counts = counts.groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("documents", "toxic", "clean")]).filter(
@@ -125,19 +145,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     share = (toxic + clean) / (toxic_words + clean_words)
     evidence = 2 * (toxic * F.log(toxic / (share * toxic_words))
                     + F.when(clean > 0, clean * F.log(clean / (share * clean_words))).otherwise(0.0))
-    surest = (counts.filter("stem <> '' AND toxic > 0").withColumns({"weight": weight, "evidence": evidence})
-              .filter((F.col("weight") >= MIN_WEIGHT) & (F.col("evidence") >= MIN_EVIDENCE))
-              .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(MAX_TERMS).collect())
+    likely = (counts.filter((F.col("stem") != "") & (toxic > 0) & (F.col("documents") >= MIN_SHARE * total["documents"]))
+              .withColumns({"weight": weight, "evidence": evidence, "group": F.substring("stem", 1, STEM_LENGTHS[0])})
+              .filter((F.col("weight") >= MIN_WEIGHT) & (F.col("evidence") >= MIN_EVIDENCE)))
+    likely = likely.repartition("group").sortWithinPartitions("group", F.desc("evidence"), F.desc(F.length("stem")), "stem")
+    surest = likely.select("stem", "toxic", "clean", "weight").mapInArrow(
+        _surest_stems, "stem STRING, toxic BIGINT, clean BIGINT, weight DOUBLE").collect()
     counts.unpersist()
-    kept: dict[str, float] = {}
-    beginnings: set[str] = set()
-    toxic_hits = clean_hits = 0
-    for row in surest:
-        stem = row["stem"]
-        if stem not in beginnings and not any(stem[:n] in kept for n in range(1, len(stem))):
-            kept[stem] = row["weight"]
-            beginnings.update(stem[:n] for n in range(1, len(stem) + 1))
-            toxic_hits, clean_hits = toxic_hits + row["toxic"], clean_hits + row["clean"]
+    kept = {row["stem"]: row["weight"] for row in surest}
+    beginnings = {stem[:n] for stem in kept for n in range(1, len(stem) + 1)}
+    toxic_hits, clean_hits = sum(row["toxic"] for row in surest), sum(row["clean"] for row in surest)
     for term in (fold(t).strip() for t in TERMS):
         if term not in beginnings and not any(term[:n] in kept for n in range(1, len(term))):
             kept[term] = TERM_WEIGHT

@@ -1,7 +1,9 @@
 """Toxicity: folding, exceptions, learned word beginnings, and held-out accuracy. All insults are made up for the test."""
 
+import itertools
 import os
 import random
+import string
 
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def test_new_words_are_learned_by_their_beginnings(spark):
     assert toxicity.reject_toxic(docs, lexicon).columns == docs.columns
 
 
+def test_every_sure_term_is_learned(spark):
+    letters = string.ascii_lowercase + "26"
+    insults = ["".join(w) for w in itertools.product(letters, repeat=3)]
+    texts = [" ".join(f"ü{w}" for w in insults), " ".join(insults)]
+    docs = spark.createDataFrame([(i, texts[i % 2], "own") for i in range(60)], DOCS)
+    lexicon = toxicity.learn(docs, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id BIGINT, toxic INT"))
+    assert {f" {w}" for w in insults} <= {term for term, _ in lexicon.weights}
+
+
 def test_without_labels_the_known_terms_remain(spark):
     docs = spark.createDataFrame([(1, "a moron"), (2, "a man")], "doc_id BIGINT, text STRING")
     lexicon = toxicity.learn(docs, spark.createDataFrame([], "doc_id BIGINT, toxic INT"))
