@@ -30,9 +30,9 @@ from rackhouse.session import cut_lineage
 SIMILARITY = 0.8
 RECALL = 1 - 1e-8
 # Smallest shingles per text; the share of equal ones estimates the similarity of two texts.
-SKETCH = 32
-# Two texts are worth an exact comparison if so many are equal. At a similarity of 0.8, 1 pair in 20,000 has fewer.
-SKETCH_MATCHES = 16
+SKETCH = 64
+# Two texts are worth an exact comparison if so many are equal. At a similarity of 0.8, 1 pair in a billion has fewer.
+SKETCH_MATCHES = 30
 # A larger bucket is split again, by SPLITS further tokens of each text; at MAX_DEPTH shared tokens it is one loose group.
 BUCKET = 4096
 SPLITS = 4

@@ -75,6 +75,13 @@ def test_classes_and_links_equal_the_comparison_of_all_pairs(spark, monkeypatch,
     assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found.collect()) == brute(docs)
 
 
+def test_a_similar_pair_with_few_equal_samples_is_found(spark):
+    # eight of ten shingles are shared, but only 15 of the first 32 sampled ones
+    shared = " ".join(f"w143723n{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"left {shared}"), (2, f"right {shared}")], "doc_id BIGINT, text STRING")
+    assert [(r["class_id"], r["n_links"]) for r in near_duplicates.document_classes(docs).collect()] == [(1, 1)] * 2
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = corpus()
     table = spark.createDataFrame([(*d, "own", None) for d in docs], SCHEMA)
