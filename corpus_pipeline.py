@@ -42,8 +42,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in which no benchmark item shows."""
-    return decontamination.scan(docs, read_table(spark, root, "benchmark")).filter("n_hit = 0").select("doc.*")
+    """Documents without a whole window of benchmark words.
+
+    An item shorter than a window, such as a one-word answer, counts only where it stands next to other items.
+    """
+    found = decontamination.scan(docs, read_table(spark, root, "benchmark"))
+    return found.filter(F.col("n_run") < decontamination.WINDOW).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

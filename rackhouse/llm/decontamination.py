@@ -81,8 +81,9 @@ def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW, part_bytes: in
     """Benchmark passages in each document.
 
     ``docs`` has a ``text`` column; ``items`` has ``item_id`` and ``text``. The result has the documents as a
-    struct ``doc``, and: n_words; n_hit, the words inside any occurrence; item_ids, the items with occurrences
-    (those without an id count as hits but have no entry); spans, the character ranges of the hits. An item of
+    struct ``doc``, and: n_words; n_hit, the words inside any occurrence; n_run, the words of the longest unbroken
+    run of them; item_ids, the items with occurrences (those without an id count as hits but have no entry); spans,
+    the character ranges of the hits. An item of
     fewer than ``window`` words is matched as a whole; null and empty texts have no words and match nothing.
 
     The benchmark is read to the driver in parts of at most ``part_bytes`` (one part in practice), and each part's
@@ -91,7 +92,7 @@ def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW, part_bytes: in
     parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     packed = packed.select("doc", F.col("doc.text").alias("text"), F.lit(0).alias("n_words"),
-                           F.lit(0).alias("n_hit"), F.array().cast("array<string>").alias("item_ids"),
+                           F.lit(0).alias("n_hit"), F.lit(0).alias("n_run"), F.array().cast("array<string>").alias("item_ids"),
                            F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
     wanted = items.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text IS NOT NULL")
     for part in range(parts):
@@ -111,7 +112,7 @@ def _scan_part(packed: DataFrame, items: list[tuple[str | None, str]], window: i
             columns = {name: batch.column(name) for name in batch.schema.names}
             found = [_document(t.as_py(), automaton, ids, s.as_py(), i.as_py()) for t, s, i in zip(
                 columns["text"], columns["spans"], columns["item_ids"], strict=True)]
-            for k, name in enumerate(("n_words", "n_hit", "item_ids", "spans")):
+            for k, name in enumerate(("n_words", "n_hit", "n_run", "item_ids", "spans")):
                 columns[name] = pa.array([f[k] for f in found], batch.schema.field(name).type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)
 
@@ -119,17 +120,18 @@ def _scan_part(packed: DataFrame, items: list[tuple[str | None, str]], window: i
 
 
 def _document(text: str | None, automaton, ids: tuple, spans: list[dict], known: list[str]) -> tuple:
-    """n_words, n_hit, item ids and spans of one text, with what earlier parts of the benchmark found in it."""
+    """n_words, n_hit, n_run, item ids and spans of one text, with what earlier parts of the benchmark found in it."""
     words = words_of(text)
     hits = _find(words, automaton)
     if not hits and not spans:
-        return len(words), 0, known, []
+        return len(words), 0, 0, known, []
     places = [m.span() for m in _WORD.finditer(text)]
     starts = [a for a, _ in places]
     earlier = [(bisect_left(starts, s["start"]), bisect_left(starts, s["end"]) - 1) for s in spans]
     runs = _merged(earlier + [(first, last) for first, last, _ in hits])
     items = sorted({*known, *(ids[n] for _, _, n in hits if ids[n] is not None)})
-    return (len(words), sum(last - first + 1 for first, last in runs), items,
+    sizes = [last - first + 1 for first, last in runs]
+    return (len(words), sum(sizes), max(sizes), items,
             [{"start": places[first][0], "end": places[last][1]} for first, last in runs])
 
 

@@ -34,3 +34,11 @@ def test_each_stage_catches_its_own_and_leaves_the_rest(spark, scratch):
 
     corpus = corpus_pipeline.run(spark, scratch)
     assert corpus.count() > len(clean) and {r["doc_id"] for r in corpus.collect()} <= left[3].keys()
+
+
+def test_a_short_answer_alone_is_no_leak(spark, scratch):
+    items = [(1, "Paris"), (2, "which of the old towns lies by the sea"), (3, "a b c d e f g h i j k")]
+    spark.createDataFrame(items, "item_id BIGINT, text STRING").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = [(1, "we went to Paris in May, and Paris was warm"), (2, f"quiz: {items[1][1]}? Paris!"), (3, "so b c d e f g h i j k"), (4, None)]
+    left = corpus_pipeline.reject_benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id BIGINT, text STRING"), scratch)
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 4]
