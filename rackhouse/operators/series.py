@@ -44,7 +44,8 @@ def of_counters(series: DataFrame, counters: DataFrame, names: Sequence[str]) ->
     return series.filter(F.col("counter_id").isin([r.counter_id for r in ids]))
 
 
-def _last_sample() -> Column:
+def last_sample() -> Column:
+    """Time of a series row's last value."""
     steps = (F.size("values") - 1).cast("bigint") * F.col("interval_id")
     return F.timestamp_micros(F.unix_micros("start_time") + steps * F.lit(1_000_000))
 
@@ -52,7 +53,7 @@ def _last_sample() -> Column:
 def newest_windows(series: DataFrame, keys: Sequence[str] = ("vcenter_uuid",)) -> DataFrame:
     """Per group the end of the last window that holds a sample, found without expanding the series."""
     return series.filter(F.size("values") > 0).groupBy(*keys).agg(
-        ceil_to_slot(F.max(_last_sample())).alias("window_end"))
+        ceil_to_slot(F.max(last_sample())).alias("window_end"))
 
 
 def series_in_windows(series: DataFrame, windows: DataFrame, keys: Sequence[str] = ("vcenter_uuid",),
@@ -64,7 +65,7 @@ def series_in_windows(series: DataFrame, windows: DataFrame, keys: Sequence[str]
     wanted = bounded_broadcast(windows.select(*[F.col(k).alias(f"_{k}") for k in keys],
                                               F.col("window_end").alias("_end")).distinct(), max_windows)
     reaches = ((F.size("values") > 0) & (F.col("start_time") <= F.col("_end"))
-               & (F.unix_micros(_last_sample()) > F.unix_micros("_end") - F.lit(seconds * 1_000_000)))
+               & (F.unix_micros(last_sample()) > F.unix_micros("_end") - F.lit(seconds * 1_000_000)))
     same = reduce(and_, [F.col(k) == F.col(f"_{k}") for k in keys])
     return series.join(wanted, same & reaches, "left_semi")
 

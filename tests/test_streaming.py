@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from rackhouse.catalog import read_table
+from rackhouse.catalog import SCHEMAS, read_table
 from rackhouse.operators.state import merge_current
 from rackhouse.plans.san import port_deltas
 from rackhouse.plans.vmware_load import perf_rollups, perf_samples
@@ -116,3 +117,14 @@ def test_latest_state_stream_equals_batch_upsert(spark, small):
     want = merge_current(rows, ["vcenter_uuid", "host_moid"], ["collection_timestamp"],
                          observed="collection_timestamp").select(*latest.CURRENT_COLUMNS)
     assert rows_of(got.select(*latest.CURRENT_COLUMNS)) == rows_of(want)
+
+
+def test_open_windows_count_series_that_began_days_ago(spark, scratch):
+    # made-up series of 49 hourly values; the windows up to noon of its second day are final
+    series = (datetime(2026, 3, 3), "vc", "host", "h1", 1, "", 3600, datetime(2026, 3, 1), list(range(49)))
+    pq.write_table(spark.createDataFrame([series], SCHEMAS["perf_series"]).toArrow(), f"{scratch}/perf_series.parquet")
+    noon = datetime(2026, 3, 2, 12)
+    final = ("vc", "h1", 1, "", datetime(2026, 3, 2, 11, 45), noon, 1, 36.0, 36, 36)
+    spark.createDataFrame([final], rollup.ROLLUP_SCHEMA).write.parquet(f"{scratch}/out/rollups")
+    still_open = rollup.read_rollups(spark, scratch, f"{scratch}/out").filter("window_end > '2026-03-02 12:00'")
+    assert sorted(r["value_min"] for r in still_open.collect()) == list(range(37, 49))
