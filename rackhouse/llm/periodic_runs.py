@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackhouse.operators.series import bounded_broadcast
+from rackhouse.session import cut_lineage
 
 MIN_PERIODS = 4
 MIN_WORDS = 6
@@ -194,7 +195,7 @@ def collapsed(docs: DataFrame) -> DataFrame:
     Null and empty texts come back empty. Repeated rows stay repeated; other columns play no part. The time grows
     with a text's length times its logarithm. An empty table gives an empty result.
     """
-    runs = bounded_broadcast(text_runs(docs), BROADCAST_TEXTS)
+    runs = bounded_broadcast(cut_lineage(text_runs(docs)), BROADCAST_TEXTS)
     schema = _COLLAPSED_SCHEMA.format(docs.schema["doc_id"].dataType.simpleString())
     return _keyed(docs).join(runs, ["low", "high"], "left").select("doc_id", "text", "runs").mapInArrow(_collapse, schema)
 
