@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rackhouse.catalog import Tables
 from rackhouse.operators import series as S
 from rackhouse.sources.sinks import append_new
+from rackhouse.sources.store import Store, sample_hour, window_hour
 
 HOST_KEY = ["vcenter_uuid", "host_moid", "collection_timestamp"]
 VM_KEY = ["vcenter_uuid", "vm_moid", "collection_timestamp"]
@@ -143,17 +144,25 @@ def store_vm_collection(parts: dict[str, DataFrame], warehouse: str) -> None:
                [*VM_KEY, "datastore_moid"], ["collection_date"])
 
 
-def store_samples(samples: DataFrame, warehouse: str) -> None:
-    """Append samples by sample date; samples already stored are not inserted again."""
-    dated = samples.withColumn("sample_date", F.to_date("sample_timestamp"))
-    append_new(dated, os.path.join(warehouse, "perf_samples"), S.SAMPLE_KEY, ["sample_date"])
+SAMPLES_SCHEMA = ("vcenter_uuid STRING, entity_type STRING, entity_moid STRING, counter_id INT, instance STRING, "
+                  "sample_timestamp TIMESTAMP, value BIGINT, collection_timestamp TIMESTAMP, counter_name STRING, "
+                  "unit STRING, in_catalog BOOLEAN")
 
 
-def store_rollups(rollups: DataFrame, warehouse: str) -> None:
-    """Append rollups by window date."""
-    dated = rollups.withColumn("window_date", F.to_date("window_start"))
-    append_new(dated, os.path.join(warehouse, "perf_rollups"),
-               ["vcenter_uuid", "entity_moid", "counter_id", "instance", "window_start"], ["window_date"])
+def store_samples(store: Store, samples: DataFrame) -> None:
+    """Add samples by the hour of their window; samples already stored are not inserted again."""
+    columns = [c.split()[0] for c in SAMPLES_SCHEMA.split(", ")]
+    store.add_new("perf_samples_load", samples.select(*columns), S.SAMPLE_KEY, sample_hour(F.col("sample_timestamp")))
+
+
+def stored_samples(store: Store, parts: list[str] | None = None) -> DataFrame:
+    return store.read("perf_samples_load", SAMPLES_SCHEMA, parts)
+
+
+def update_rollups(store: Store) -> list[str]:
+    """Roll up every hour anew that got samples since it was last rolled up, so that a window holds those of all loads."""
+    return store.follow("perf_rollup_15m", ["perf_samples_load"], window_hour(F.col("window_start")),
+                        lambda hours: perf_rollups(stored_samples(store, hours)))
 
 
 # ---- entry points ----------------------------------------------------------
@@ -177,21 +186,26 @@ def vm_collection_load(spark: SparkSession, root: str, warehouse: str | None = N
 def perf_samples_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Performance series -> named samples, each stored once."""
     t = Tables(spark, root)
-    samples = perf_samples(t.perf_series, t.perf_counters).select(
-        "vcenter_uuid", "entity_type", "entity_moid", "counter_id", "counter_name", "unit", "instance",
-        "sample_timestamp", "value", "collection_timestamp")
+    samples = perf_samples(t.perf_series, t.perf_counters)
     if warehouse:
-        store_samples(samples, warehouse)
-    return samples
+        store_samples(Store(spark, warehouse), samples)
+    return samples.select("vcenter_uuid", "entity_type", "entity_moid", "counter_id", "counter_name", "unit", "instance",
+                          "sample_timestamp", "value", "collection_timestamp")
 
 
 def perf_rollup_15m(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Samples -> 15-minute rollups per entity, counter and instance."""
+    """Samples -> 15-minute rollups per entity, counter and instance.
+
+    With a ``warehouse``, the samples are stored there and the result holds the windows of everything stored.
+    """
     t = Tables(spark, root)
-    rollups = perf_rollups(perf_samples(t.perf_series, t.perf_counters))
-    if warehouse:
-        store_rollups(rollups, warehouse)
-    return rollups
+    samples = perf_samples(t.perf_series, t.perf_counters)
+    if not warehouse:
+        return perf_rollups(samples)
+    store = Store(spark, warehouse)
+    store_samples(store, samples)
+    update_rollups(store)
+    return store.read("perf_rollup_15m", perf_rollups(samples).schema)
 
 
 def counter_scaled_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ MIB = 1024 * 1024
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
 RUN = ["vcenter_uuid", "collection_timestamp"]
 STAT_COUNTERS = ["cpu.usage.average", "mem.usage.average", "disk.read.average", "disk.write.average",
-                 "net.usage.average"]
+                 "net.received.average", "net.transmitted.average"]
 
 
 def host_members(snapshots: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def host_stats(stats: DataFrame) -> DataFrame:
     """Per host and window: CPU and memory avg/min/max, disk and network sums (HostSystem stats)."""
     name = F.col("counter_name")
     disk = name.isin("disk.read.average", "disk.write.average")
-    net = name == "net.usage.average"
+    net = name.isin("net.received.average", "net.transmitted.average")
 
     def pick(cond, c, agg):
         return agg(F.when(cond, F.col(c)))
@@ -428,9 +428,9 @@ hs AS (
            sum(stat_avg) FILTER (WHERE counter_name IN ('disk.read.average', 'disk.write.average')) AS disk_avg,
            sum(stat_min) FILTER (WHERE counter_name IN ('disk.read.average', 'disk.write.average')) AS disk_min,
            sum(stat_max) FILTER (WHERE counter_name IN ('disk.read.average', 'disk.write.average')) AS disk_max,
-           sum(stat_avg) FILTER (WHERE counter_name = 'net.usage.average') AS net_avg,
-           sum(stat_min) FILTER (WHERE counter_name = 'net.usage.average') AS net_min,
-           sum(stat_max) FILTER (WHERE counter_name = 'net.usage.average') AS net_max
+           sum(stat_avg) FILTER (WHERE counter_name IN ('net.received.average', 'net.transmitted.average')) AS net_avg,
+           sum(stat_min) FILTER (WHERE counter_name IN ('net.received.average', 'net.transmitted.average')) AS net_min,
+           sum(stat_max) FILTER (WHERE counter_name IN ('net.received.average', 'net.transmitted.average')) AS net_max
     FROM stats WHERE entity_type = 'HostSystem' GROUP BY ALL
 ),
 m AS (

@@ -112,9 +112,10 @@ def host_base(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
 def host_inventory(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
     """Host inventory per run: names, CPU and memory use, free capacity, uptime, datastores."""
     b = host_base(snapshots, objects)
-    cpu_free = F.round((F.col("cpu_total_mhz") - F.col("overall_cpu_usage")).cast("decimal(20,0)") / F.lit(1000), 2)
-    mem_free = F.round((F.col("memory_size") - F.col("memory_used_bytes")).cast("decimal(20,0)")
-                       / F.lit(GIB).cast("decimal(20,0)"), 2)
+    cpu_free = F.when((F.col("num_cpu_cores") > 0) & (F.col("cpu_mhz") > 0), F.round(
+        (F.col("cpu_total_mhz") - F.col("overall_cpu_usage")).cast("decimal(20,0)") / F.lit(1000), 2))
+    mem_free = F.when(F.col("memory_size") > 0, F.round(
+        (F.col("memory_size") - F.col("memory_used_bytes")).cast("decimal(20,0)") / F.lit(GIB).cast("decimal(20,0)"), 2))
     uptime = F.when(F.col("uptime") > 0, F.round(F.col("uptime").cast("decimal(20,0)") / F.lit(86400), 1))
     return b.select(
         "vcenter_uuid", "host_moid", "collection_timestamp", "host_name", "vcenter_name", "datacenter_name",
@@ -622,10 +623,10 @@ SELECT h.vcenter_uuid, h.host_moid, h.collection_timestamp, hn.name AS host_name
          AS cpu_usage_percent,
        CASE WHEN h.memory_size > 0 THEN """ + _exact_ratio_sql(
     "h.runtime.overall_memory_usage::HUGEINT * 104857600", "h.memory_size") + """ END AS memory_usage_percent,
-       """ + _exact_ratio_sql("h.num_cpu_cores::BIGINT * h.cpu_mhz - h.runtime.overall_cpu_usage", "1000",
-                              out="DECIMAL(14,2)") + """ AS cpu_free_ghz,
-       """ + _exact_ratio_sql("h.memory_size - h.runtime.overall_memory_usage::BIGINT * 1048576", "1073741824",
-                              out="DECIMAL(14,2)") + """ AS memory_free_gb,
+       CASE WHEN h.num_cpu_cores > 0 AND h.cpu_mhz > 0 THEN """ + _exact_ratio_sql(
+    "h.num_cpu_cores::BIGINT * h.cpu_mhz - h.runtime.overall_cpu_usage", "1000", out="DECIMAL(14,2)") + """ END AS cpu_free_ghz,
+       CASE WHEN h.memory_size > 0 THEN """ + _exact_ratio_sql(
+    "h.memory_size - h.runtime.overall_memory_usage::BIGINT * 1048576", "1073741824", out="DECIMAL(14,2)") + """ END AS memory_free_gb,
        CASE WHEN h.runtime.uptime > 0 THEN """ + _exact_ratio_sql("h.runtime.uptime", "86400", 1, "DECIMAL(10,1)") + """ END AS uptime_days,
        coalesce(d.n, 0)::INT AS datastore_count, d.cap AS datastore_capacity, d.free AS datastore_free_space,
        d.names AS datastore_names
