@@ -62,27 +62,36 @@ def bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
 
 
 class Store:
+    """The tables under ``root`` as they were when the store was opened, and as its own commits leave them."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _log(self) -> DataFrame:
-        log = read_if_exists(self.spark, f"{self.root}/_commits", LOG_SCHEMA)
-        return self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
+        self._commits: list[tuple[int, Change]] | None = None
+
+    def _log(self) -> list[tuple[int, Change]]:
+        """Every change since its part was last replaced, read once: a few per part, however many commits there were."""
+        if self._commits is None:
+            log = read_if_exists(self.spark, f"{self.root}/_commits", LOG_SCHEMA)
+            rows = []
+            if log is not None:
+                replaced = log.filter("replaces").groupBy("table", "part").agg(F.max("commit").alias("since"))
+                rows = log.join(replaced, ["table", "part"], "left").filter("since IS NULL OR commit >= since").collect()
+            self._commits = [(r["commit"], Change(r["table"], r["part"], r["replaces"], r["folder"])) for r in rows]
+        return self._commits
 
     def changes(self, table: str) -> dict[str, int]:
         """The newest commit of each part."""
-        rows = self._log().filter(F.col("table") == table).groupBy("part").agg(F.max("commit").alias("newest")).collect()
-        return {r["part"]: r["newest"] for r in rows}
+        newest: dict[str, int] = {}
+        for number, change in self._log():
+            if change.table == table:
+                newest[change.part] = max(number, newest.get(change.part, 0))
+        return newest
 
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """Where the rows of a table lie: what was added to each part since it was last replaced."""
-        log = self._log().filter(F.col("table") == table)
-        if parts is not None:
-            log = log.filter(F.col("part").isin(list(parts)))
-        replaced = (log.filter("replaces").groupBy(F.col("part").alias("_part")).agg(F.max("commit").alias("since")))
-        kept = log.join(replaced, F.col("part") == F.col("_part"), "left").filter("since IS NULL OR commit >= since")
-        return sorted(f"{self.root}/{r['folder']}/{PART}={r['part']}" for r in kept.filter("folder IS NOT NULL").collect())
+        return sorted(f"{self.root}/{c.folder}/{PART}={c.part}" for _, c in self._log()
+                      if c.table == table and c.folder and (parts is None or c.part in parts))
 
     def read(self, table: str, schema: StructType | str | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some parts. ``schema`` is that of an empty table."""
@@ -111,9 +120,11 @@ class Store:
     def commit(self, changes: list[Change]) -> None:
         """Make the changes visible, all at once."""
         if changes:
-            number = (self._log().agg(F.max("commit")).first()[0] or 0) + 1
+            number = max((n for n, _ in self._log()), default=0) + 1
             self.spark.createDataFrame([(number, *c) for c in changes], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
                 f"{self.root}/_commits")
+            gone = {(c.table, c.part) for c in changes if c.replaces}
+            self._commits = [(n, c) for n, c in self._log() if (c.table, c.part) not in gone] + [(number, c) for c in changes]
 
     def add_new(self, table: str, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
         """Add the rows whose key isn't stored yet. The part must follow from the key; keys compare NULL-safely."""

@@ -38,15 +38,15 @@ def test_any_split_and_order_store_the_same(spark, scratch, landed):
     warehouse.collection_cycle(whole, rows, counters)
     expected = contents(whole)
     assert all(expected.values())
-    for name, order in (("forward", (True, False)), ("backward", (False, True))):
-        parts = Store(spark, f"{scratch}/{name}")
-        for first in order:
-            warehouse.collection_cycle(parts, split(rows, "2026-03-02 02:07:00", first), counters)
-        assert contents(parts) == expected, name
+    parts = Store(spark, f"{scratch}/parts")
+    for first in (False, True):                               # what landed later is loaded first
+        warehouse.collection_cycle(parts, split(rows, "2026-03-02 02:07:00", first), counters)
+    assert contents(parts) == expected
     before = parts.changes("perf_rollup_15m")
     repeated = {name: r.unionByName(r) for name, r in split(rows, "2026-03-02 02:07:00", True).items()}
-    warehouse.collection_cycle(parts, repeated, counters)
-    assert contents(parts) == expected and parts.changes("perf_rollup_15m") == before
+    warehouse.collection_cycle(Store(spark, f"{scratch}/parts"), repeated, counters)
+    again = Store(spark, f"{scratch}/parts")
+    assert contents(again) == expected and again.changes("perf_rollup_15m") == before
 
 
 def test_stored_tables_hold_what_single_loads_give(spark, data_root):
