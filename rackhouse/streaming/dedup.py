@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rackhouse.session import scratch_path
 from rackhouse.streaming.common import read_stream, run_until_done
+from rackhouse.streaming.lateness import LATE_AFTER_HOURS, set_late_aside, timely_stream
 
 DEDUP_KEY = ["collection_timestamp", "vcenter_uuid", "entity_moid", "counter_id", "instance"]
 OUTPUT_COLUMNS = ["collection_timestamp", "vcenter_uuid", "entity_moid", "counter_id", "instance", "start_time",
                   "values"]
 
 
-def dedup_series(series: DataFrame, delay: str = "24 hours") -> DataFrame:
+def dedup_series(series: DataFrame, delay: str = f"{LATE_AFTER_HOURS} hours") -> DataFrame:
     """One row per key within ``delay``; rows with a NULL key part bypass de-duplication."""
     marked = series.withWatermark("collection_timestamp", delay)
     has_null = F.lit(False)
@@ -25,11 +26,18 @@ def dedup_series(series: DataFrame, delay: str = "24 hours") -> DataFrame:
     return keyed.unionByName(marked.filter(has_null)).select(*OUTPUT_COLUMNS)
 
 
+def run_dedup_stream(spark: SparkSession, source_folder: str, out: str, max_files: int | None = None) -> None:
+    """Append rows that weren't there before to ``out/series``; those too late to tell are kept in ``out/late``."""
+    series = read_stream(spark, source_folder, "perf_series", max_files)
+    set_late_aside(series, "collection_timestamp", out)
+    writer = dedup_series(timely_stream(spark, out, series.schema)).writeStream.format("parquet").outputMode("append").option(
+        "path", os.path.join(out, "series"))
+    run_until_done(writer, os.path.join(out, "_checkpoint"))
+
+
 def sample_dedup_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "sample-dedup-stream")
-    writer = (dedup_series(read_stream(spark, root, "perf_series")).writeStream.format("parquet")
-              .outputMode("append").option("path", os.path.join(out, "series")))
-    run_until_done(writer, os.path.join(out, "_checkpoint"))
+    run_dedup_stream(spark, root, out)
     return spark.read.parquet(os.path.join(out, "series"))
 
 

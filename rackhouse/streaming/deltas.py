@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackhouse.catalog import SCHEMAS
-from rackhouse.plans.san import PORT_KEY, last_polls, port_deltas
+from rackhouse.plans.san import deltas_since
 from rackhouse.session import scratch_path
 from rackhouse.sources.sinks import read_if_exists
 from rackhouse.streaming.common import batch_folder, read_batches, read_stream, run_until_done, write_batch
@@ -39,24 +39,11 @@ def run_delta_stream(spark: SparkSession, source_folder: str, out: str, max_file
     stream = read_stream(spark, source_folder, "san_port_counters", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(PORT_KEY)
         state = _state_before(spark, out, batch_id)
-        if state is not None:
-            stored = state.groupBy("switch_host").agg(F.max("collection_timestamp").alias("_stored"))
-            tagged = rows.join(stored, "switch_host", "left")
-            late = tagged.filter(F.col("_stored").isNotNull() & (F.col("collection_timestamp") <= F.col("_stored")))
-            fresh = tagged.filter(F.col("_stored").isNull() | (F.col("collection_timestamp") > F.col("_stored")))
-            rows, late = fresh.drop("_stored"), late.drop("_stored")
-            combined = rows.unionByName(state)
-            deltas = port_deltas(combined).join(state.select(*PORT_KEY), PORT_KEY, "left_anti")
-            new_state = last_polls(combined)
-        else:
-            late = rows.limit(0)
-            deltas = port_deltas(rows)
-            new_state = last_polls(rows)
-        write_batch(deltas, out, "deltas", batch_id)
-        write_batch(late, out, "late", batch_id)
-        write_batch(new_state, out, "state", batch_id)
+        if state is None:
+            state = spark.createDataFrame([], SCHEMAS["san_port_counters"])
+        for name, rows in deltas_since(batch, state).items():
+            write_batch(rows, out, name, batch_id)
         (spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("append")
          .parquet(os.path.join(out, "state_log")))
 

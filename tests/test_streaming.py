@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from rackhouse.operators.state import merge_current
 from rackhouse.plans.san import port_deltas
 from rackhouse.plans.vmware_load import perf_rollups, perf_samples
 from rackhouse.sources.pages import unwrap_pages
+from rackhouse.sources.store import Store
 from rackhouse.streaming import deltas, dedup, ingest, latest, rollup
 from tests.conftest import rows_of
 
@@ -119,6 +121,24 @@ def test_latest_state_stream_equals_batch_upsert(spark, small):
     assert rows_of(got.select(*latest.CURRENT_COLUMNS)) == rows_of(want)
 
 
+def test_latest_views_equal_a_full_rebuild_after_each_batch(spark, small, scratch):
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(landing)
+    objects, landed = read_table(spark, small, "vc_objects"), []
+    # the second batch holds one vCenter only, the third the oldest rows
+    table = pq.read_table(os.path.join(small, "host_snapshots.parquet")).to_pandas().sort_values("collection_timestamp")
+    one = table["vcenter_uuid"] == table["vcenter_uuid"].iloc[0]
+    third = len(table) // 3
+    for i, rows in enumerate((table[third:2 * third], table[2 * third:][one[2 * third:]], table[:third])):
+        spark_rows = read_table(spark, small, "host_snapshots").limit(0).toArrow().schema
+        pq.write_table(pa.Table.from_pandas(rows, spark_rows, preserve_index=False), f"{landing}/host_snapshots-{i}.parquet")
+        latest.run_latest_stream(spark, landing, out, objects=objects)
+        landed.append(f"{landing}/host_snapshots-{i}.parquet")
+        store = Store(spark, out)
+        for view, want in latest.latest_views(spark.read.parquet(*landed), objects).items():
+            assert rows_of(store.read(view)) == rows_of(want), (i, view)
+
+
 def test_open_windows_count_series_that_began_days_ago(spark, scratch):
     # made-up series of 49 hourly values; the windows up to noon of its second day are final
     series = (datetime(2026, 3, 3), "vc", "host", "h1", 1, "", 3600, datetime(2026, 3, 1), list(range(49)))
