@@ -7,13 +7,14 @@ nearest datacenter, cluster and host, and each VM's folder path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackhouse.catalog import Tables
 from rackhouse.functions.text import location_of
-from rackhouse.operators.hierarchy import POLL, walk_up
+from rackhouse.operators.hierarchy import POLL, ancestor_paths, until_repeat
 from rackhouse.operators.latest import latest_per_key
+from rackhouse.sources.store import Store, bucket
 
 TRACKED_TYPES = ["VCenter", "Datacenter", "ClusterComputeResource", "HostSystem", "VirtualMachine"]
 # Folder names vSphere creates itself; they are left out of VM folder paths.
@@ -31,8 +32,9 @@ def infrastructure(objects: DataFrame) -> DataFrame:
         *POLL, "moid", "object_type", "name", "parent_moid")
 
 
-def _nearest(node_type: str, col: str):
-    return F.coalesce(F.col(col), F.when(F.col("n_object_type") == node_type, F.col("cur")))
+def _nearest(wanted: Column) -> Column:
+    """Id of the first of the ``wanted`` nodes."""
+    return F.get(wanted, F.lit(0))["moid"]
 
 
 def ancestors(objects: DataFrame) -> DataFrame:
@@ -42,23 +44,11 @@ def ancestors(objects: DataFrame) -> DataFrame:
     counts the links followed to objects present in the poll.
     """
     objs = distinct_objects(objects)
-    nodes = infrastructure(objs)
-    frontier = nodes.select(
-        *POLL, F.col("moid").alias("start"), F.col("parent_moid").alias("cur"),
-        F.lit(None).cast("string").alias("datacenter_moid"),
-        F.lit(None).cast("string").alias("cluster_moid"),
-        F.lit(None).cast("string").alias("host_moid"),
-        F.lit(None).cast("string").alias("parent_non_folder"),
-        F.lit(0).alias("depth"))
-    walked = walk_up(nodes, frontier, lambda j: {
-        "datacenter_moid": _nearest("Datacenter", "datacenter_moid"),
-        "cluster_moid": _nearest("ClusterComputeResource", "cluster_moid"),
-        "host_moid": _nearest("HostSystem", "host_moid"),
-        "parent_non_folder": F.coalesce(F.col("parent_non_folder"),
-                                        F.when(F.col("n_object_type") != "Folder", F.col("cur"))),
-        "depth": F.col("depth") + 1,
-    })
-    infra = walked.withColumnRenamed("start", "moid")
+    nearest = lambda kind: _nearest(F.filter("path", lambda n: n["object_type"] == kind))
+    infra = ancestor_paths(infrastructure(objs)).select(
+        *POLL, "moid", nearest("Datacenter").alias("datacenter_moid"), nearest("ClusterComputeResource").alias("cluster_moid"),
+        nearest("HostSystem").alias("host_moid"), _nearest(F.filter("path", lambda n: n["object_type"] != "Folder")).alias("parent_non_folder"),
+        F.size("path").alias("depth"))
     # VMs: one hop to their host, then the host's own ancestors.
     vms = objs.filter(F.col("object_type") == "VirtualMachine").select(*POLL, "moid", F.col("host_moid").alias("h"))
     host_rows = objs.filter(F.col("object_type") == "HostSystem").select(*POLL, F.col("moid").alias("h"))
@@ -95,16 +85,14 @@ def folder_paths(objects: DataFrame) -> DataFrame:
     """Per poll and VM: folder names from the datacenter down, built-in folders left out."""
     objs = distinct_objects(objects)
     nodes = infrastructure(objs)
-    frontier = nodes.select(*POLL, F.col("moid").alias("start"), F.col("moid").alias("cur"),
-                            F.array().cast("array<string>").alias("names"))
-    walked = walk_up(
-        nodes, frontier,
-        lambda j: {"names": F.when((F.col("n_object_type") == "Folder") & ~F.col("n_name").isin(BUILTIN_FOLDERS),
-                                   F.concat(F.array(F.col("n_name")), F.col("names")))
-                   .otherwise(F.col("names"))},
-        stop=lambda j: F.col("n_object_type") == "Datacenter")
-    paths = walked.select(*POLL, F.col("start").alias("parent_moid"),
-                          F.array_join("names", "/").alias("folder_path"))
+    here = nodes.select(*POLL, "moid", F.struct("moid", "object_type", "name").alias("node"))
+    upwards = until_repeat(F.concat(F.array("node"), "path"))
+    datacenter = F.array_position(F.transform("up", lambda n: n["object_type"] == "Datacenter"), F.lit(True))
+    folders = F.filter("up", lambda n, i: (n["object_type"] == "Folder") & ~n["name"].isin(BUILTIN_FOLDERS)
+                       & ((datacenter == 0) | (i < datacenter)))
+    paths = (here.join(ancestor_paths(nodes), [*POLL, "moid"]).withColumn("up", upwards)
+             .select(*POLL, F.col("moid").alias("parent_moid"),
+                     F.array_join(F.reverse(F.transform(folders, lambda n: n["name"])), "/").alias("folder_path")))
     vms = objs.filter(F.col("object_type") == "VirtualMachine").select(
         *POLL, F.col("moid").alias("vm_moid"), "parent_moid")
     return (vms.join(paths, [*POLL, "parent_moid"], "left")
@@ -242,9 +230,14 @@ def datacenter_inventory(objects: DataFrame) -> DataFrame:
 
 # ---- entry points ----------------------------------------------------------
 
-def vmware_discovery_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state row per discovered vCenter object."""
-    return discovery_current(Tables(spark, root).vc_objects).drop("poll_time")
+def vmware_discovery_sync(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Current-state row per discovered vCenter object; with a ``warehouse``, merged into the table stored there."""
+    objects = Tables(spark, root).vc_objects
+    if not warehouse:
+        return discovery_current(objects).drop("poll_time")
+    store = Store(spark, warehouse)
+    store.merge("vmware_discovery_sync", objects, bucket(["vcenter_uuid", "moid"]), discovery_current)
+    return store.read("vmware_discovery_sync", discovery_current(objects.limit(0)).schema).drop("poll_time")
 
 
 def object_hierarchy(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from rackhouse.catalog import SCHEMAS
-from rackhouse.operators.hierarchy import walk_up
+from rackhouse.operators.hierarchy import ancestor_paths
 from rackhouse.operators.latest import newest_run
 from rackhouse.operators.series import newest_windows, series_in_windows
 from rackhouse.plans import capacity, hmc, overviews, vmware_rollups, vmware_views
@@ -45,15 +45,15 @@ def test_series_of_the_newest_window_are_found_unexpanded(spark):
 
 
 def test_circular_parents_end_the_walk(spark):
-    # made-up tree: a and b are each other's parent, c hangs below them, d has a proper root
+    # made-up tree: a and b are each other's parent, c hangs below them, d has a proper root, n0 to n19 are a chain
     nodes = spark.createDataFrame([(T0, "vc", m, "Folder", m, p) for m, p in
-                                   [("a", "b"), ("b", "a"), ("c", "a"), ("d", "root"), ("root", None)]],
+                                   [("a", "b"), ("b", "a"), ("c", "a"), ("d", "root"), ("root", None)]
+                                   + [(f"n{i}", f"n{i - 1}") for i in range(20)]],
                                   "poll_time TIMESTAMP, vcenter_uuid STRING, moid STRING, object_type STRING, name STRING, "
                                   "parent_moid STRING")
-    start = nodes.select("poll_time", "vcenter_uuid", F.col("moid").alias("start"), F.col("parent_moid").alias("cur"),
-                         F.lit(0).alias("depth"))
-    out = walk_up(nodes, start, lambda joined: {"depth": F.col("depth") + 1})
-    assert {r.start: r.depth for r in out.collect()} == {"a": 2, "b": 2, "c": 2, "d": 1, "root": 0}
+    paths = {r.moid: [n.moid for n in r.path] for r in ancestor_paths(nodes).collect()}
+    assert {m: paths[m] for m in ("a", "b", "c", "d", "root")} == {"a": ["b", "a"], "b": ["a", "b"], "c": ["a", "b"], "d": ["root"], "root": []}
+    assert all(paths[f"n{i}"] == [f"n{j}" for j in reversed(range(i))] for i in range(20))
 
 
 def test_fill_forecast_counts_shared_datastores_once(spark):
