@@ -10,7 +10,7 @@ from rackhouse.catalog import Tables
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.shape import as_double, as_long, as_time, spread_slots
 from rackhouse.sources.pages import items_of, parse_items
-from rackhouse.sources.sinks import keep_newest
+from rackhouse.sources.store import keep_newest
 
 VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
 NAMED = StructType([StructField("name", StringType())])

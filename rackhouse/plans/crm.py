@@ -9,6 +9,7 @@ which wins with its NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.shape import ANNOTATION, as_double, as_int, as_long, as_time, field, string_schema, text
 from rackhouse.operators.state import merge_current
 from rackhouse.sources.pages import items_of, parse_items, unwrap_pages
-from rackhouse.sources.sinks import keep_current, keep_newest
+from rackhouse.sources.sinks import append_new, archive_raw
+from rackhouse.sources.store import Store, bucket, keep_newest
 
 VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
@@ -119,15 +121,25 @@ def accounts_current(pages: DataFrame, current: DataFrame | None = None) -> Data
 
     The version columns stay in the table: a later merge needs them to tell an older page from a newer one.
     """
-    kept = account_versions(pages).filter(F.col("accountid").isNotNull() & (F.col("statecode") == 0))
-    merged = merge_current(kept, ["accountid"], VERSION_ORDER, observed="fetched_at", current=current)
+    return merged_accounts(_active(account_versions(pages), "accountid"), current)
+
+
+def _active(versions: DataFrame, key: str) -> DataFrame:
+    return versions.filter(F.col(key).isNotNull() & (F.col("statecode") == 0))
+
+
+def merged_accounts(versions: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    merged = merge_current(versions, ["accountid"], VERSION_ORDER, observed="fetched_at", current=current)
     return merged.select("accountid", "name", "accountnumber", "statecode", "state_label", "owner_id",
                          "owner_name", "modifiedon", "first_observed", "last_observed", *VERSION_ORDER)
 
 
 def products_current(pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    kept = product_versions(pages).filter(F.col("productid").isNotNull() & (F.col("statecode") == 0))
-    merged = merge_current(kept, ["productid"], VERSION_ORDER, observed="fetched_at", current=current)
+    return merged_products(_active(product_versions(pages), "productid"), current)
+
+
+def merged_products(versions: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    merged = merge_current(versions, ["productid"], VERSION_ORDER, observed="fetched_at", current=current)
     return merged.select("productid", "name", "productnumber", "product_group", "product_group_label",
                          "modifiedon", "first_observed", "last_observed", *VERSION_ORDER)
 
@@ -147,7 +159,15 @@ def newest_orders(pages: DataFrame, include_active: bool = False) -> DataFrame:
     return latest_per_key(kept, ["salesorderid"], VERSION_ORDER, columns=[*ORDER_COLUMNS, *VERSION_ORDER])
 
 
+LINE_ORDER = [*VERSION_ORDER, "line_position"]
+
+
 def order_lines_current(pages: DataFrame, include_active: bool = False) -> DataFrame:
+    """Order lines as they are now."""
+    return newest_order_lines(pages, include_active).drop(*LINE_ORDER)
+
+
+def newest_order_lines(pages: DataFrame, include_active: bool = False) -> DataFrame:
     """Lines of every kept order version; the header's id fills a missing order id."""
     orders = _kept_orders(order_versions(pages), include_active)
     lines = orders.select(*VERSION_ORDER, "salesorderid",
@@ -159,10 +179,9 @@ def order_lines_current(pages: DataFrame, include_active: bool = False) -> DataF
         _id(F.col("l._productid_value")).alias("productid"),
         as_double(F.col("l.quantity")).alias("quantity"), as_double(F.col("l.priceperunit")).alias("priceperunit"),
         as_double(F.col("l.extendedamount")).alias("extendedamount"))
-    newest = latest_per_key(shaped.filter(F.col("salesorderdetailid").isNotNull()), ["salesorderdetailid"],
-                            [*VERSION_ORDER, "line_position"])
+    newest = latest_per_key(shaped.filter(F.col("salesorderdetailid").isNotNull()), ["salesorderdetailid"], LINE_ORDER)
     return newest.select("salesorderdetailid", "salesorderid", "productid", "quantity", "priceperunit",
-                         "extendedamount")
+                         "extendedamount", *LINE_ORDER)
 
 
 def price_catalog(pages: DataFrame) -> DataFrame:
@@ -273,18 +292,25 @@ def recent_changes(pages: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: time
 
 # ---- entry points ----------------------------------------------------------
 
+def _kept(path: str, versions: DataFrame, key: str, merged: Callable[..., DataFrame]) -> DataFrame:
+    """The current-state table at ``path`` after merging ``versions`` into it."""
+    store = Store(versions.sparkSession, path)
+    store.merge("current", versions, bucket([key]), merged)
+    return store.read("current", merged(versions).schema).drop(*VERSION_ORDER)
+
+
 def crm_accounts_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     pages = Tables(spark, root).api_pages
     if not warehouse:
         return accounts_current(pages).drop(*VERSION_ORDER)
-    return keep_current(spark, f"{warehouse}/crm_accounts", lambda stored: accounts_current(pages, stored)).drop(*VERSION_ORDER)
+    return _kept(f"{warehouse}/crm_accounts", _active(account_versions(pages), "accountid"), "accountid", merged_accounts)
 
 
 def crm_products_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     pages = Tables(spark, root).api_pages
     if not warehouse:
         return products_current(pages).drop(*VERSION_ORDER)
-    return keep_current(spark, f"{warehouse}/crm_products", lambda stored: products_current(pages, stored)).drop(*VERSION_ORDER)
+    return _kept(f"{warehouse}/crm_products", _active(product_versions(pages), "productid"), "productid", merged_products)
 
 
 def crm_orders_current(spark: SparkSession, root: str, include_active: bool = False,
@@ -295,8 +321,12 @@ def crm_orders_current(spark: SparkSession, root: str, include_active: bool = Fa
     return rows.select(*ORDER_COLUMNS)
 
 
-def crm_order_lines_current(spark: SparkSession, root: str, include_active: bool = False) -> DataFrame:
-    return order_lines_current(Tables(spark, root).api_pages, include_active)
+def crm_order_lines_current(spark: SparkSession, root: str, include_active: bool = False,
+                            warehouse: str | None = None) -> DataFrame:
+    rows = newest_order_lines(Tables(spark, root).api_pages, include_active)
+    if warehouse:
+        rows = keep_newest(rows, f"{warehouse}/crm_order_lines", ["salesorderdetailid"], LINE_ORDER)
+    return rows.drop(*LINE_ORDER)
 
 
 def crm_price_catalog(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
@@ -338,10 +368,8 @@ def api_items_unwrap(spark: SparkSession, root: str, quarantine_path: str | None
     pages = Tables(spark, root).api_pages
     items, quarantine = unwrap_pages(pages)
     if quarantine_path:
-        quarantine.write.mode("append").parquet(quarantine_path)
+        append_new(quarantine, quarantine_path, ["page_id"])
     if archive_path:
-        from rackhouse.sources.sinks import archive_raw
-
         archive_raw(pages, archive_path)
     return items
 

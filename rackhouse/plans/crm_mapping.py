@@ -12,8 +12,9 @@ from rackhouse.catalog import Tables
 from rackhouse.functions.text import norm_name
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.ordering import with_position
-from rackhouse.plans.assets import asset_vms
-from rackhouse.plans.crm import accounts_current, order_lines_current, orders_current, products_current
+from rackhouse.plans.assets import asset_vm_inventory, asset_vms
+from rackhouse.plans.crm import accounts_current, crm_accounts_current, order_lines_current, orders_current, products_current
+from rackhouse.sources.store import BUCKETS, Store, bucket
 
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
 # Service categories that have a page in the service catalogue.
@@ -69,12 +70,12 @@ def _mapping(mappings: DataFrame, source: str) -> DataFrame:
 
 def category_map(products: DataFrame, mappings: DataFrame) -> DataFrame:
     """Category and unit per active product: override, else preset ('yaml'), else 'other' ('default')."""
-    o = _mapping(mappings, "override").select("productid", F.col("category").alias("o_cat"), F.col("unit").alias("o_unit"))
-    p = _mapping(mappings, "preset").select("productid", F.col("category").alias("p_cat"), F.col("unit").alias("p_unit"))
+    o = _mapping(mappings, "override").select("productid", F.col("category").alias("o_cat"), F.col("unit").alias("o_unit"), F.lit(True).alias("has_o"))
+    p = _mapping(mappings, "preset").select("productid", F.col("category").alias("p_cat"), F.col("unit").alias("p_unit"), F.lit(True).alias("has_p"))
     j = products.select("productid", F.col("name").alias("product_name")).join(o, "productid", "left").join(
         p, "productid", "left")
-    has_o, has_p = F.col("o_cat").isNotNull(), F.col("p_cat").isNotNull()
-    category = F.when(has_o, F.col("o_cat")).when(has_p, F.col("p_cat")).otherwise(F.lit("other"))
+    has_o, has_p = F.col("has_o").isNotNull(), F.col("has_p").isNotNull()
+    category = F.coalesce(F.when(has_o, F.col("o_cat")).when(has_p, F.col("p_cat")), F.lit("other"))
     source = F.when(has_o, "override").when(has_p, "yaml").otherwise("default")
     unit = F.when(has_o, F.col("o_unit")).when(has_p, F.col("p_unit"))
     unit = F.when(F.trim(F.coalesce(unit, F.lit(""))) == "", F.lit(DEFAULT_UNIT)).otherwise(unit)
@@ -142,9 +143,19 @@ def sold_unmapped(pages: DataFrame, mappings: DataFrame, as_of: datetime = DEFAU
 
 # ---- entry points ----------------------------------------------------------
 
-def customer_alias_seed(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def customer_alias_seed(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The alias table with rows for all active accounts; with a ``warehouse``, merged into the table stored there.
+
+    The stored table begins as the landed one, and accounts and VMs are then those of all pages so far.
+    """
     t = Tables(spark, root)
-    return seed_aliases(accounts_current(t.api_pages), asset_vms(t.api_pages), t.customer_aliases, as_of)
+    if not warehouse:
+        return seed_aliases(accounts_current(t.api_pages), asset_vms(t.api_pages), t.customer_aliases, as_of)
+    store, part = Store(spark, warehouse), bucket(["crm_accountid"])
+    stored = store.read("customer_aliases") if store.folders("customer_aliases") else t.customer_aliases
+    seeded = seed_aliases(crm_accounts_current(spark, root, warehouse), asset_vm_inventory(spark, root, warehouse), stored, as_of)
+    store.commit(store.write("customer_aliases", seeded, part, [str(i) for i in range(BUCKETS)]))
+    return store.read("customer_aliases", seeded.schema)
 
 
 def unmatched_aliases(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -167,8 +178,14 @@ def category_reclassify(spark: SparkSession, root: str,
     return reclassify(t.service_mappings, names, rules)
 
 
-def legacy_override_adopt(spark: SparkSession, root: str) -> DataFrame:
-    return adopt_legacy(Tables(spark, root).service_mappings)
+def legacy_override_adopt(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Overrides made from legacy mappings; with a ``warehouse``, appended there unless the product has one already."""
+    adopted = adopt_legacy(Tables(spark, root).service_mappings)
+    if not warehouse:
+        return adopted
+    store = Store(spark, warehouse)
+    store.add_new("adopted_overrides", adopted, ["productid"], bucket(["productid"]))
+    return store.read("adopted_overrides", adopted.schema)
 
 
 def mapping_coverage(spark: SparkSession, root: str) -> DataFrame:

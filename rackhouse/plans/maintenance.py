@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackhouse.catalog import Tables, read_table
 from rackhouse.operators.latest import drop_repeats, with_ingest_position
+from rackhouse.operators.series import SAMPLE_KEY, SERIES_KEY
+from rackhouse.plans import monitoring, san, storage
 from rackhouse.plans import vmware_load as L
 from rackhouse.plans import vmware_rollups as R
 from rackhouse.session import scratch_path
 from rackhouse.sources.sinks import VersionedTable, export_json
+from rackhouse.sources.store import ARCHIVE, Store, day
 
 SERIES_REPAIR_KEY = ["vcenter_uuid", "entity_moid", "counter_id", "instance", "start_time"]
 DEFAULT_AS_OF = datetime(2026, 3, 4, 0, 0, 0)
@@ -71,14 +76,14 @@ def refresh_views(spark: SparkSession, builders: dict, target: str, order: list[
         start = time.perf_counter()
         try:
             VersionedTable(spark, f"{target}/{name}").write(builders[name]())
-            status = "success"
-        except Exception:  # one broken view must not stop the others
-            status = "error"
+            status, error = "success", None
+        except Exception as err:  # one broken view must not stop the others
+            status, error = "error", str(err)
         elapsed = int((time.perf_counter() - start) * 1000)
-        log.append((name, status, elapsed, datetime.now(timezone.utc).replace(tzinfo=None)))
-    result = spark.createDataFrame(log, "view_name STRING, status STRING, duration_ms BIGINT, refreshed_at TIMESTAMP")
+        log.append((name, status, elapsed, datetime.now(timezone.utc).replace(tzinfo=None), error))
+    result = spark.createDataFrame(log, "view_name STRING, status STRING, duration_ms BIGINT, refreshed_at TIMESTAMP, error STRING")
     result.write.mode("append").parquet(f"{target}/_refresh_log")
-    return result
+    return result.drop("error")
 
 
 # ---- entry points ----------------------------------------------------------
@@ -110,6 +115,52 @@ def retention_split(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS
         F.count(F.lit(1)).alias("sample_rows"))
 
 
+def stored_series() -> dict[str, tuple[Callable[..., DataFrame], str, list[str]]]:
+    """The stored time series: how each is loaded, the time of its rows, and their key."""
+    return {
+        "host_collection_load": (L.host_collection_load, "collection_timestamp", L.HOST_KEY),
+        "vm_collection_load": (L.vm_collection_load, "collection_timestamp", L.VM_KEY),
+        "perf_samples_load": (L.perf_samples_load, "sample_timestamp", SAMPLE_KEY),
+        "perf_rollup_15m": (L.perf_rollup_15m, "window_start", [*SERIES_KEY, "window_start"]),
+        "san_port_delta_load": (san.san_port_delta_load, "collection_timestamp", san.PORT_KEY),
+        "iostat_delta_load": (storage.iostat_delta_load, "dump_time", ["node", "kind", "dump_time", "object_key"]),
+        "network_interface_table": (monitoring.network_interface_table, "polled_at", ["polled_at", "hostid", "interface"]),
+    }
+
+
+def expire_series(store: Store, times: Mapping[str, str], as_of: datetime, days: int = 90) -> None:
+    """Move rows older than ``days`` from the stored tables to their archives, for all tables as one step.
+
+    ``times`` names each table's time column. A run that broke off has changed nothing, and a repeated one finds nothing.
+    """
+    cut = as_of - timedelta(days=days)
+    store.commit([change for table, time in times.items() for change in store.expire(table, time, cut)])
+
+
+def stored_data_retention(spark: SparkSession, root: str, as_of: datetime = datetime(2026, 5, 31, 12), days: int = 90,
+                          warehouse: str | None = None) -> DataFrame:
+    """Apply the retention period to every stored time series: rows kept and archived per table and day."""
+    store, series = Store(spark, warehouse or scratch_path(spark, "retention")), stored_series()
+    for table, (load, time, keys) in series.items():
+        rows = load(spark, root)
+        if store.folders(f"{table}{ARCHIVE}"):  # what has left the table doesn't come back
+            rows = rows.filter(F.col(time) >= F.lit((as_of - timedelta(days=days)).isoformat(sep=" ")).cast("timestamp"))
+        store.add_new(table, rows, keys, day(F.col(time)))
+    expire_series(store, {table: time for table, (_, time, _) in series.items()}, as_of, days)
+    counts = []
+    for table, (_, time, _) in series.items():
+        for name, archived in ((table, False), (f"{table}{ARCHIVE}", True)):
+            if store.folders(name):
+                n = F.count(F.lit(1))
+                counts.append(store.read(name, f"{time} TIMESTAMP").groupBy(F.to_date(time).alias("data_date")).agg(
+                    (F.lit(0).cast("bigint") if archived else n).alias("kept_rows"),
+                    (n if archived else F.lit(0).cast("bigint")).alias("archived_rows")).withColumn("table_name", F.lit(table)))
+    if not counts:
+        return spark.createDataFrame([], "table_name STRING, data_date DATE, kept_rows BIGINT, archived_rows BIGINT")
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name", "data_date").agg(
+        F.sum("kept_rows").alias("kept_rows"), F.sum("archived_rows").alias("archived_rows"))
+
+
 def latest_views_refresh(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                          target: str | None = None) -> DataFrame:
     """Rebuild every latest view as a new version and report each view's status."""

@@ -9,7 +9,7 @@ version and readers switch through a small commit log.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 from operator import and_
@@ -18,8 +18,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackhouse.operators.latest import latest_per_key
-
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
@@ -120,32 +118,11 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/version={version}")
 
 
-def keep_current(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-    """Write the next version of the current-state table at ``path`` and return it.
-
-    ``merge`` makes it from the stored table (None at first); readers see the old version until the new one is complete.
-    """
-    table = VersionedTable(spark, path)
-    table.write(merge(None if table.current_version() is None else table.read()))
-    return table.read()
-
-
-def keep_newest(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge ``rows`` into the current-state table at ``path``: per key the greatest ``order`` wins.
-
-    The order columns are stored too, so that reading older rows again changes nothing.
-    """
-    def merge(stored: DataFrame | None) -> DataFrame:
-        return latest_per_key(rows if stored is None else stored.unionByName(rows), keys, order)
-
-    return keep_current(rows.sparkSession, path, merge)
-
-
 def export_json(df: DataFrame, path: str) -> None:
     """JSON lines without NULL fields (0, false and '' are kept); times in ISO-8601 UTC."""
     (df.write.mode("overwrite")
      .option("ignoreNullFields", "true")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
      .json(path))
 
 
@@ -155,5 +132,5 @@ def export_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def archive_raw(pages: DataFrame, path: str) -> None:
-    """Keep landed payloads untouched, with endpoint and fetch time, for replay."""
-    append(pages.withColumn("fetch_date", F.to_date("fetched_at")), path, ["fetch_date"])
+    """Keep landed payloads untouched, with endpoint and fetch time, for replay; a page that is there already isn't added."""
+    append_new(pages.withColumn("fetch_date", F.to_date("fetched_at")), path, ["page_id", "fetched_at"], ["fetch_date"])

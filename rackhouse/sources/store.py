@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackhouse.functions.time import SLOT_SECONDS, floor_to_slot
+from rackhouse.operators.latest import latest_per_key
 from rackhouse.session import cut_lineage
 from rackhouse.sources.sinks import read_if_exists
 
 PART = "stored_part"
+ARCHIVE = "_archive"
 BUCKETS = 64
+# Archives hold times to the microsecond.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 LOG_SCHEMA = "commit BIGINT, table STRING, part STRING, replaces BOOLEAN, folder STRING"
 
 
@@ -56,6 +61,11 @@ def run_hour(time: Column) -> Column:
     return window_hour(F.timestamp_micros(F.unix_micros(floor_to_slot(time)) - F.lit(SLOT_SECONDS * 1_000_000)))
 
 
+def day(time: Column) -> Column:
+    """Part of a time series that is loaded by the day."""
+    return F.to_date(time).cast("string")
+
+
 def bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
     """Part of a current-state table: a bucket that follows from the key."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
@@ -96,21 +106,22 @@ class Store:
     def read(self, table: str, schema: StructType | str | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some parts. ``schema`` is that of an empty table."""
         folders = self.folders(table, parts)
+        if folders and table.endswith(ARCHIVE):
+            return self.spark.read.schema(schema).options(**JSON_TIMES).json(folders)
         if folders:
             return self.spark.read.parquet(*folders)
         if schema is None:
             raise FileNotFoundError(f"{table} has no rows under {self.root}")
         return self.spark.createDataFrame([], schema)
 
-    def write(self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] | None = None,
-              form: str = "parquet") -> list[Change]:
-        """Write ``rows`` by part and return the changes to commit.
+    def write(self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] | None = None) -> list[Change]:
+        """Write ``rows`` by part, archives as JSON lines, and return the changes to commit.
 
         Without ``replaced`` the rows are added. Otherwise they take the place of all rows of those parts.
         """
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder, form = f"{table}/{uuid.uuid4().hex}", "json" if table.endswith(ARCHIVE) else "parquet"
         dealt = rows.withColumn(PART, part).hint("rebalance", F.col(PART))
-        dealt.write.partitionBy(PART).format(form).save(f"{self.root}/{folder}")
+        dealt.write.partitionBy(PART).options(**JSON_TIMES).format(form).save(f"{self.root}/{folder}")
         written = self.spark.read.schema(rows.schema).format(form).load(f"{self.root}/{folder}")
         found = {r[0] for r in written.select(F.col(PART).cast("string")).distinct().collect()} if PART in written.columns else set()
         if replaced is not None and not found <= set(replaced):
@@ -156,3 +167,32 @@ class Store:
         if stale:
             self.commit(self.write(table, computed(stale), part, stale))
         return stale
+
+    def expire(self, table: str, time: str, cut: datetime, part: Callable[[Column], Column] = day) -> list[Change]:
+        """Move the rows before ``cut`` to the table's archive; returns the changes to commit.
+
+        Parts that end before ``cut`` are dropped whole, and only the one that holds it is written again. ``part`` is the
+        table's rule for its parts, whose names must sort by time.
+        """
+        border = F.lit(cut.isoformat(sep=" ")).cast("timestamp")
+        last = self.spark.range(1).select(part(border)).first()[0]
+        parts = sorted(p for p in self.changes(table) if p <= last)
+        if not self.folders(table, parts):
+            return []
+        rows = self.read(table, parts=parts)
+        expired = rows.filter(F.col(time) < border)
+        if expired.isEmpty():
+            return []
+        kept = self.read(table, rows.schema, [last]).filter(F.coalesce(F.col(time) >= border, F.lit(True)))
+        return self.write(f"{table}{ARCHIVE}", expired, part(F.col(time))) + self.write(table, kept, part(F.col(time)), parts)
+
+
+def keep_newest(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge ``rows`` into the current-state table at ``path``: per key the greatest ``order`` wins.
+
+    The order columns are stored too, so that reading older rows again changes nothing.
+    """
+    store = Store(rows.sparkSession, path)
+    store.merge("current", rows, bucket(keys), lambda new, stored: latest_per_key(
+        new if stored is None else stored.unionByName(new), keys, order))
+    return store.read("current", rows.schema)
