@@ -100,6 +100,35 @@ def sold_and_used(aliases: DataFrame, registered: DataFrame, orders: DataFrame,
         "sold_total", *[f"sold_{k}" for k in parts]))
 
 
+def impact_of_outages(vms: DataFrame, hosts: DataFrame, registered: DataFrame) -> DataFrame:
+    """Running VMs and customers on each host, cluster and datastore, and whether the cluster's other hosts could take a host's VMs.
+
+    ``vms`` are VM snapshots and ``hosts`` host summaries of the newest runs. Spare memory is summed per cluster, and a
+    host's own share taken off again.
+    """
+    running = vms.filter("NOT template AND runtime.power_state = 'poweredOn'").dropDuplicates(L.VM_KEY)
+    stores = F.transform(F.filter(F.array_distinct(F.transform("datastores", lambda d: d["datastore_moid"])), lambda m: m.isNotNull()),
+                         lambda m: F.struct(F.lit("datastore").alias("level"), m.alias("moid")))
+    places = F.concat(F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"{level}_moid").alias("moid")) for level in ("host", "cluster")]), stores)
+    placed = running.select("vcenter_uuid", "vm_moid", "memory_size_mb", norm_name(F.col("name")).alias("vm_key"),
+                            F.explode(places).alias("place")).select("*", "place.*").filter("moid IS NOT NULL")
+    keys = ["level", "vcenter_uuid", "moid"]
+    sizes = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("vm_count"), F.sum("memory_size_mb").cast("bigint").alias("memory_mb"))
+    owners = registered.select(norm_name(F.col("name")).alias("vm_key"), norm_name(F.col("musteri")).alias("owner")).filter(
+        "vm_key <> '' AND owner <> ''").distinct()
+    customers = placed.join(owners, "vm_key").groupBy(*keys).agg(F.count_distinct("owner").alias("customer_count"))
+    usable = F.coalesce((F.col("connection_state") == "connected") & ~F.coalesce("in_maintenance_mode", F.lit(False)), F.lit(False))
+    free = F.greatest(F.col("memory_size") / F.lit(2.0 ** 20) - F.coalesce("overall_memory_usage", F.lit(0)), F.lit(0.0))
+    room = hosts.select("vcenter_uuid", F.col("host_moid").alias("moid"), "cluster_moid", F.when(usable, free).otherwise(0.0).alias("own"))
+    clusters = room.filter("cluster_moid IS NOT NULL").groupBy("vcenter_uuid", "cluster_moid").agg(F.sum("own").alias("all"))
+    spare = room.join(clusters, ["vcenter_uuid", "cluster_moid"], "left").select(
+        F.lit("host").alias("level"), "vcenter_uuid", "moid", F.greatest(F.col("all") - F.col("own"), F.lit(0.0)).alias("spare"))
+    spare_mb = F.when(F.col("level") == "host", F.coalesce("spare", F.lit(0.0)))
+    return sizes.join(customers, keys, "left").join(spare, keys, "left").select(
+        *keys, "vm_count", F.coalesce("customer_count", F.lit(0)).cast("bigint").alias("customer_count"), "memory_mb",
+        spare_mb.alias("spare_memory_mb"), (spare_mb >= F.col("memory_mb")).alias("can_restart"))
+
+
 def newest_vms(snapshots: DataFrame) -> DataFrame:
     """VMs of each vCenter's newest run, templates left out."""
     return L.vm_collection(newest_run(snapshots))["summary"]
@@ -131,6 +160,12 @@ def customer_sold_and_used(spark: SparkSession, root: str) -> DataFrame:
                          order_lines_current(t.api_pages), category_map(products_current(t.api_pages), t.service_mappings))
 
 
+def outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Which running VMs and customers an outage of each host, cluster or datastore would hit."""
+    t = Tables(spark, root)
+    return impact_of_outages(newest_run(t.vm_snapshots), L.host_collection(newest_run(t.host_snapshots))["summary"], asset_vms(t.api_pages))
+
+
 # ---- reference SQL (DuckDB dialect), used by the tests ----
 
 def _usage_sql() -> str:
@@ -152,7 +187,7 @@ SELECT e.entity_type, e.vcenter_uuid, e.moid, e.collection_timestamp, e.memory_g
        e.total, e.used, CASE WHEN e.entity_type = 'host' THEN coalesce({pick(COUNTERS['power'], 'avg')}, 0) END AS power_avg
 FROM e LEFT JOIN stats s ON s.vcenter_uuid = e.vcenter_uuid AND s.entity_moid = e.moid
     AND s.window_start = to_timestamp((epoch_us(e.collection_timestamp) // 900000000) * 900 - 900)
-GROUP BY ALL
+GROUP BY e.entity_type, e.vcenter_uuid, e.moid, e.collection_timestamp, e.memory_gb, e.total, e.used
 """
 
 
@@ -175,3 +210,45 @@ SELECT c.vm_key, CASE WHEN c.r > 1 OR c.p > 1 THEN 'ambiguous' WHEN c.r = c.p TH
        CASE WHEN c.r = 1 AND c.p = 1 THEN coalesce(r.status = 'active', false) <> coalesce(p.power_state = 'poweredOn', false) END
 FROM counted c LEFT JOIN registry r ON r.vm_key = c.vm_key AND c.r = 1 AND c.p = 1 LEFT JOIN platform p ON p.vm_key = c.vm_key AND c.r = 1 AND c.p = 1
 """
+
+OUTAGE_IMPACT_SQL = f"""
+WITH vms AS (
+    SELECT DISTINCT ON (vcenter_uuid, vm_moid) *, trim(regexp_replace(lower(name), '\\s+', ' ', 'g')) AS vm_key
+    FROM vm_snapshots JOIN (SELECT vcenter_uuid, max(collection_timestamp) AS collection_timestamp FROM vm_snapshots GROUP BY ALL)
+        USING (vcenter_uuid, collection_timestamp)
+    WHERE NOT template AND runtime.power_state = 'poweredOn'
+),
+places AS (
+    SELECT DISTINCT * FROM (
+        SELECT 'host' AS level, vcenter_uuid, host_moid AS moid, vm_moid, vm_key, memory_size_mb FROM vms
+        UNION ALL SELECT 'cluster', vcenter_uuid, cluster_moid, vm_moid, vm_key, memory_size_mb FROM vms
+        UNION ALL SELECT 'datastore', vcenter_uuid, d.datastore_moid, vm_moid, vm_key, memory_size_mb
+                  FROM (SELECT *, unnest(datastores) AS d FROM vms))
+    WHERE moid IS NOT NULL
+),
+owners AS (
+    SELECT DISTINCT trim(regexp_replace(lower(name), '\\s+', ' ', 'g')) AS vm_key, trim(regexp_replace(lower(musteri), '\\s+', ' ', 'g')) AS owner
+    FROM ({ASSET_VMS_SQL})
+),
+hosts AS (
+    SELECT h.vcenter_uuid, h.host_moid, h.cluster_moid,
+           CASE WHEN connection_state = 'connected' AND NOT coalesce(in_maintenance_mode, false)
+                THEN greatest(memory_size / 1048576 - coalesce(overall_memory_usage, 0), 0) ELSE 0 END AS free
+    FROM ({L.HOST_COLLECTION_SQL}) h
+    JOIN (SELECT vcenter_uuid, max(collection_timestamp) AS collection_timestamp FROM host_snapshots GROUP BY ALL)
+        USING (vcenter_uuid, collection_timestamp)
+),
+sums AS (
+    SELECT level, vcenter_uuid, moid, count(*) AS vm_count, sum(memory_size_mb)::BIGINT AS memory_mb FROM places GROUP BY ALL
+),
+spare AS (
+    SELECT a.vcenter_uuid, a.host_moid, sum(b.free) AS free
+    FROM hosts a JOIN hosts b ON a.vcenter_uuid = b.vcenter_uuid AND a.cluster_moid = b.cluster_moid AND a.host_moid <> b.host_moid
+    GROUP BY ALL
+)
+SELECT s.level, s.vcenter_uuid, s.moid, s.vm_count,
+       (SELECT count(DISTINCT owner) FROM places p JOIN owners o ON o.vm_key = p.vm_key
+        WHERE p.level = s.level AND p.vcenter_uuid = s.vcenter_uuid AND p.moid = s.moid AND o.vm_key <> '' AND owner <> '') AS customer_count,
+       s.memory_mb, CASE WHEN s.level = 'host' THEN coalesce(f.free, 0) END, CASE WHEN s.level = 'host' THEN coalesce(f.free, 0) >= s.memory_mb END
+FROM sums s LEFT JOIN spare f ON s.level = 'host' AND f.vcenter_uuid = s.vcenter_uuid AND f.host_moid = s.moid
+"""

@@ -88,7 +88,7 @@ def test_landed_texts_give_typed_rows(spark, small):
 
 STORED = {"itsm_incidents": itsm.itsm_incidents_current, "itsm_requests": itsm.itsm_requests_current,
           "itsm_users": itsm.itsm_users_current, "asset_vms": assets.asset_vm_inventory,
-          "crm_orders": crm.crm_orders_current, "crm_accounts": crm.crm_accounts_current}
+          "crm_orders": crm.crm_orders_current, "crm_order_lines": crm.crm_order_lines_current, "crm_accounts": crm.crm_accounts_current}
 
 
 @pytest.mark.parametrize("table", sorted(STORED))
