@@ -261,7 +261,7 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     text = F.coalesce(F.col("doc.text"), F.lit(""))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).select(
         "doc", text.alias("text"), F.xxhash64(text).alias("key"))
-    spans = repeated_spans(packed.select("key", F.col("doc.doc_id").cast("bigint").alias("doc_id"), "text"), length)
+    spans = repeated_spans(packed.select("key", F.xxhash64("doc.doc_id").alias("doc_id"), "text"), length)
     return packed.join(bounded_broadcast(spans, BROADCAST_TEXTS), "key", "left")
 
 

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -177,9 +179,11 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
 def _found(folded: str, lexicon: Lexicon) -> dict[str, float]:
     """Weights of the words that begin with a term and stand outside exception phrases."""
     hits = [(end - length + 1, end, weight) for end, (weight, length) in _automaton(lexicon).iter(folded)]
-    excepted = [(start, end) for start, end, weight in hits if weight is None]
+    excepted = sorted((start, end) for start, end, weight in hits if weight is None)
+    starts, reach = [start for start, _ in excepted], [0, *accumulate((end for _, end in excepted), max)]
+    # a term is excepted if a phrase that starts no later reaches beyond it
     return {folded[start + 1:folded.index(" ", end)]: weight for start, end, weight in hits
-            if weight is not None and not any(a <= start and end < b for a, b in excepted)}
+            if weight is not None and reach[bisect_right(starts, start)] <= end}
 
 
 def score_text(text: str | None, lexicon: Lexicon) -> float:

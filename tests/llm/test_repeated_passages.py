@@ -1,5 +1,6 @@
 """Repeated passages against a search for every string. All texts are made up for the test."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -59,5 +60,29 @@ def test_what_is_left_equals_a_search_for_every_string(spark, monkeypatch, seed,
         assert got[i] == (None if t is None else want[i].decode(errors="ignore")), (i, t)
 
 
+def test_every_reported_column_equals_a_search(spark, scratch):
+    """Passages around 400 bytes, the length of the report; a very long text, and ids that are no numbers."""
+    rng = random.Random(7)
+    say = lambda n: "".join(rng.choice("abcdefghij é") for _ in range(n))
+    passages = [say(n) for n in (300, 380, 420, 700)]
+    texts = [None, "", say(200_000) + passages[3], passages[0] * 3] + [say(150) + rng.choice(passages) + say(150) for _ in range(25)]
+    docs = spark.createDataFrame([(f"a{i}", t) for i, t in enumerate(texts)], "doc_id STRING, text STRING")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = {r["doc_id"]: tuple(r)[1:] for r in repeated_passages.repeated_bytes(spark, scratch).collect()}
+    data = [(t or "").encode() for t in texts]
+    count = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
+    removed = 0
+    for n, d in enumerate(data):
+        gone = bytearray(len(d))
+        for i in range(len(d) - 399):
+            if count[d[i:i + 400]] > 1:
+                gone[i:i + 400] = b"\1" * 400
+        runs = len([r for r in gone.split(b"\0") if r])
+        kept = hashlib.sha256(bytes(b for b, g in zip(d, gone) if not g)).hexdigest()
+        assert rows[f"a{n}"] == (len(d), sum(gone), runs, kept)
+        removed += sum(gone)
+    assert removed > 5000
+
+
 def test_no_documents(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0

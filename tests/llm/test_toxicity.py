@@ -21,6 +21,11 @@ def test_disguised_insults_are_found_and_exceptions_are_not():
     assert all(toxicity.score_text(t, KNOWN) < 0.7 for t in clean)
 
 
+def test_a_very_long_text_with_exceptions_everywhere():
+    said = "take the trash can out " * 170_000                # 4 MB; comparing each word with each phrase would take an hour
+    assert toxicity.score_text(said, KNOWN) < 0.7 <= toxicity.score_text(said + "you trash", KNOWN)
+
+
 def test_one_insult_weighs_less_in_a_long_text():
     scores = [toxicity.score_text("idiot " + " ".join(f"w{i}" for i in range(n)), KNOWN) for n in (1, 100, 1000)]
     assert scores == sorted(scores, reverse=True) and scores[-1] < 0.1
