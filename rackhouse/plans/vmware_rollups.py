@@ -247,16 +247,21 @@ def run_windows(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("vcenter_uuid", floor_to_slot(F.col("collection_timestamp")).alias("window_end")).distinct()
 
 
+def vms_of_runs(vm_snapshots: DataFrame, hosts: DataFrame) -> DataFrame:
+    """VM snapshots of the runs of ``hosts``, filtered before anything is shuffled."""
+    return vm_snapshots.join(S.bounded_broadcast(hosts.select(*RUN).distinct(), 100_000), RUN, "left_semi")
+
+
 def current_cluster_metrics(t: Tables) -> DataFrame:
     """Cluster metrics of each vCenter's newest run that saw a cluster, computed from that run alone."""
     hosts = newest_run(t.host_snapshots.filter(F.col("cluster_moid").isNotNull()))
-    return cluster_metrics(hosts, t.vm_snapshots, stats_from(t, run_windows(hosts)))
+    return cluster_metrics(hosts, vms_of_runs(t.vm_snapshots, hosts), stats_from(t, run_windows(hosts)))
 
 
 def current_datacenter_metrics(t: Tables) -> DataFrame:
     """Datacenter metrics of each vCenter's newest run, computed from that run alone."""
     hosts = newest_run(t.host_snapshots)
-    return datacenter_metrics(hosts, t.vm_snapshots, stats_from(t, run_windows(hosts)))
+    return datacenter_metrics(hosts, vms_of_runs(t.vm_snapshots, hosts), stats_from(t, run_windows(hosts)))
 
 
 def current_vm_metrics(t: Tables) -> DataFrame:
