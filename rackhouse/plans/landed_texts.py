@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rackhouse.catalog import read_table
 from rackhouse.plans.vmware_load import vm_collection
+from rackhouse.session import scratch_path
 from rackhouse.sources.cli import parse_cli_tables, pivot_stats
 from rackhouse.sources.legacy import link_legacy_vms, parse_reports
 from rackhouse.sources.measurements import parse_measurement_lines
+from rackhouse.sources.sinks import append_new
 
 # Statistics of storage nodes and enclosures.
 STORAGE_STATS = ["cpu_pc", "fc_mb", "fc_io", "vdisk_r_ms", "vdisk_w_ms", "power_w", "temp_c", "temp_f"]
@@ -59,10 +61,14 @@ def legacy_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     return parse_reports(texts.select("text_id", "kind", "file_name", F.col("body").alias("block")))
 
 
-def measurement_lines_read(spark: SparkSession, root: str) -> DataFrame:
-    """Measurement points from landed single-quoted lines; broken lines are left to the parser's rejects."""
+def measurement_lines_read(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Measurement points from landed single-quoted lines.
+
+    Broken lines are kept, each once, in ``rejected_measurements`` under ``warehouse`` or a fresh scratch folder.
+    """
     texts = read_table(spark, root, "legacy_texts").filter("kind = 'measurement'")
-    points, _ = parse_measurement_lines(texts.select(F.col("body").alias("value")))
+    points, rejects = parse_measurement_lines(texts.select(F.col("body").alias("value")))
+    append_new(rejects, os.path.join(warehouse or scratch_path(spark, "measurement-lines"), "rejected_measurements"), ["line"])
     return points
 
 

@@ -106,3 +106,13 @@ def test_sample_tables_are_appended_once(spark, small, scratch):
     for load, table in ((hmc.hmc_server_rollup, "hmc_servers"), (hmc.hmc_lpar_rollup, "hmc_lpars")):
         rows = [load(spark, small, scratch).count() for _ in range(2)]
         assert spark.read.parquet(f"{scratch}/{table}").count() == rows[0] > 0
+
+
+def test_broken_measurement_lines_are_kept_once(spark, scratch):
+    """One point and two broken lines, one of them twice."""
+    bodies = ["{'measurement': 'm', 'time': '2026-03-02T00:00:00Z', 'fields': {'x': 1}}", "{'measurement': 'm', 'ti", "{'measurement': 'm', 'ti", "{}"]
+    spark.createDataFrame([(i, "measurement", "f", b) for i, b in enumerate(bodies)], "text_id BIGINT, kind STRING, file_name STRING, body STRING"
+                          ).write.parquet(f"{scratch}/in/legacy_texts.parquet")
+    for _ in range(2):
+        assert landed_texts.measurement_lines_read(spark, f"{scratch}/in", f"{scratch}/out").count() == 1
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/out/rejected_measurements").collect()) == sorted(set(bodies[1:]))
