@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rackhouse.catalog import Tables
+from rackhouse.functions.numeric import exact_percent
 from rackhouse.operators.latest import latest_per_key
 from rackhouse.operators.shape import as_bool, as_int, as_long, as_time, string_schema, text
 from rackhouse.sources.pages import items_of, parse_items
@@ -16,10 +19,17 @@ JOB_ATTRS = ["jobId", "parentJobId", "jobType", "policyName", "clientName", "sch
 JOB_SCHEMA = StructType(string_schema(["type", "id"]).fields
                         + [StructField("attributes", string_schema(JOB_ATTRS))])
 JOB_KEY = ["job_id", "last_update_time"]
+VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
+DEFAULT_AS_OF = datetime(2026, 3, 4)
 
 
 def backup_jobs(pages: DataFrame) -> DataFrame:
-    """One row per job version; a missing partial flag is false; the real update time is kept."""
+    """One row per job version."""
+    return backup_job_versions(pages).drop(*VERSION_ORDER)
+
+
+def backup_job_versions(pages: DataFrame) -> DataFrame:
+    """Job versions with their place among the pages; a missing partial flag is false; the real update time is kept."""
     v = parse_items(items_of(pages, "netbackup", "admin/jobs"), JOB_SCHEMA)
 
     def a(c):
@@ -35,9 +45,36 @@ def backup_jobs(pages: DataFrame) -> DataFrame:
         as_time(a("endTime")).alias("end_time"), as_long(a("kilobytesTransferred")).alias("kilobytes_transferred"),
         as_long(a("numberOfFiles")).alias("number_of_files"),
         F.coalesce(as_bool(a("isPartial")), F.lit(False)).alias("is_partial"))
-    newest = latest_per_key(shaped.filter(F.col("job_id").isNotNull()), JOB_KEY,
-                            ["fetched_at", "page_id", "item_position"])
-    return newest.drop("fetched_at", "page_id", "item_position")
+    return latest_per_key(shaped.filter(F.col("job_id").isNotNull()), JOB_KEY, VERSION_ORDER)
+
+
+def client_protection(jobs: DataFrame, as_of: datetime = DEFAULT_AS_OF, max_age: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Per client, how its finished backups went and whether the last good one is recent enough.
+
+    A run that was at least partly done is good. Runs are counted per client and end time first, so that a client
+    with most of the runs is no burden when its failures are compared with its last good run.
+    """
+    client = F.lower(F.trim("client_name"))
+    newest = latest_per_key(jobs, ["job_id"], ["last_update_time"]).filter(F.col("job_type").isin("BACKUP", "DBBACKUP") & (client != ""))
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp")
+    run = F.coalesce((F.col("state") == "DONE") & (F.col("end_time") <= now), F.lit(False))
+    good = run & F.coalesce(F.col("status").isin(0, 1), F.lit(False))
+    ended = newest.groupBy(client.alias("client_name"), F.when(run, F.col("end_time")).alias("ended_at")).agg(
+        F.count_if(run).alias("runs"), F.count_if(good).alias("good"))
+    last = ended.groupBy("client_name").agg(F.max(F.when(F.col("good") > 0, F.col("ended_at"))).alias("last_good_at"))
+    since = F.col("last_good_at").isNull() | (F.col("ended_at") > F.col("last_good_at"))
+    counted = ended.join(last, "client_name").groupBy("client_name", "last_good_at").agg(
+        F.sum("runs").alias("run_count"), F.sum("good").alias("good_count"),
+        F.coalesce(F.sum(F.when(since, F.col("runs") - F.col("good"))), F.lit(0)).alias("failures_since"))
+    oldest = F.lit((as_of - max_age).isoformat(sep=" ")).cast("timestamp")
+    return counted.select(
+        "client_name", "run_count", "good_count", exact_percent(F.col("good_count"), F.col("run_count")).alias("success_percent"),
+        "last_good_at", "failures_since", F.coalesce(F.col("last_good_at") >= oldest, F.lit(False)).alias("is_protected"))
+
+
+def backup_success_report(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, max_age_hours: int = 24) -> DataFrame:
+    """Which clients have no recent good backup."""
+    return client_protection(backup_jobs(Tables(spark, root).api_pages), as_of, timedelta(hours=max_age_hours))
 
 
 def backup_jobs_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -83,6 +120,23 @@ QUALIFY row_number() OVER (
     ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
 """
 
+BACKUP_SUCCESS_SQL = "WITH jobs AS (" + BACKUP_JOBS_SQL + """),
+newest AS (
+    SELECT lower(trim(client_name)) AS client_name, end_time,
+           coalesce(state = 'DONE' AND end_time <= TIMESTAMPTZ '2026-03-04 00:00:00+00', false) AS ran,
+           coalesce(status IN (0, 1), false) AS fine
+    FROM (SELECT * FROM jobs QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY last_update_time DESC NULLS LAST) = 1)
+    WHERE job_type IN ('BACKUP', 'DBBACKUP') AND trim(client_name) <> ''
+),
+last AS (SELECT client_name, max(end_time) FILTER (ran AND fine) AS last_good_at FROM newest GROUP BY ALL)
+SELECT client_name, count(*) FILTER (ran) AS run_count, count(*) FILTER (ran AND fine) AS good_count,
+       CASE WHEN count(*) FILTER (ran) > 0 THEN
+         floor((count(*) FILTER (ran AND fine) * 20000 + count(*) FILTER (ran)) // (2 * count(*) FILTER (ran))) / 100 END AS success_percent,
+       last_good_at, count(*) FILTER (ran AND NOT fine AND (last_good_at IS NULL OR end_time > last_good_at)) AS failures_since,
+       coalesce(last_good_at >= TIMESTAMPTZ '2026-03-03 00:00:00+00', false) AS is_protected
+FROM newest JOIN last USING (client_name) GROUP BY client_name, last_good_at
+"""
+
 
 POOL_ATTRS = ["name", "sType", "storageCategory", "highWaterMark", "lowWaterMark", "diskPoolState", "rawSizeBytes",
               "usableSizeBytes", "availableSpaceBytes", "usedCapacityBytes", "wormCapable", "readOnly",

@@ -121,13 +121,21 @@ def accounts_current(pages: DataFrame, current: DataFrame | None = None) -> Data
 
     The version columns stay in the table: a later merge needs them to tell an older page from a newer one.
     """
-    return merged_accounts(_active(account_versions(pages), "accountid"), current)
+    return merged_accounts(active_accounts(pages), current)
 
 
 def _active(versions: DataFrame, key: str) -> DataFrame:
     return versions.filter(F.col(key).isNotNull() & (F.col("statecode") == 0))
 
 
+def active_accounts(pages: DataFrame) -> DataFrame:
+    return _active(account_versions(pages), "accountid")
+
+
+def active_products(pages: DataFrame) -> DataFrame:
+    return _active(product_versions(pages), "productid")
+
+
 def merged_accounts(versions: DataFrame, current: DataFrame | None = None) -> DataFrame:
     merged = merge_current(versions, ["accountid"], VERSION_ORDER, observed="fetched_at", current=current)
     return merged.select("accountid", "name", "accountnumber", "statecode", "state_label", "owner_id",
@@ -135,7 +143,7 @@ def merged_accounts(versions: DataFrame, current: DataFrame | None = None) -> Da
 
 
 def products_current(pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    return merged_products(_active(product_versions(pages), "productid"), current)
+    return merged_products(active_products(pages), current)
 
 
 def merged_products(versions: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -186,6 +194,11 @@ def newest_order_lines(pages: DataFrame, include_active: bool = False) -> DataFr
 
 def price_catalog(pages: DataFrame) -> DataFrame:
     """List name, product name, unit and amount for every current price entry."""
+    return price_entries(pages).drop("product_id")
+
+
+def price_entries(pages: DataFrame) -> DataFrame:
+    """The price catalog with each entry's product id."""
     prices = latest_per_key(price_versions(pages).filter(F.col("productpricelevelid").isNotNull()),
                             ["productpricelevelid"], VERSION_ORDER)
     lists = latest_per_key(pricelevel_versions(pages).filter(F.col("pricelevelid").isNotNull()),
@@ -200,7 +213,7 @@ def price_catalog(pages: DataFrame) -> DataFrame:
         F.coalesce("list_name", "pricelevel_id").alias("price_list_name"),
         F.coalesce("product_name", "product_id").alias("product_name"),
         F.coalesce("uom_label", "uom_id").alias("unit"),
-        F.coalesce("amount", F.lit(0.0)).alias("amount"))
+        F.coalesce("amount", F.lit(0.0)).alias("amount"), "product_id")
 
 
 def pricelevel_check(pages: DataFrame) -> DataFrame:
@@ -303,14 +316,14 @@ def crm_accounts_current(spark: SparkSession, root: str, warehouse: str | None =
     pages = Tables(spark, root).api_pages
     if not warehouse:
         return accounts_current(pages).drop(*VERSION_ORDER)
-    return _kept(f"{warehouse}/crm_accounts", _active(account_versions(pages), "accountid"), "accountid", merged_accounts)
+    return _kept(f"{warehouse}/crm_accounts", active_accounts(pages), "accountid", merged_accounts)
 
 
 def crm_products_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     pages = Tables(spark, root).api_pages
     if not warehouse:
         return products_current(pages).drop(*VERSION_ORDER)
-    return _kept(f"{warehouse}/crm_products", _active(product_versions(pages), "productid"), "productid", merged_products)
+    return _kept(f"{warehouse}/crm_products", active_products(pages), "productid", merged_products)
 
 
 def crm_orders_current(spark: SparkSession, root: str, include_active: bool = False,

@@ -54,6 +54,13 @@ def seed_aliases(accounts: DataFrame, vms: DataFrame, aliases: DataFrame, as_of:
     return untouched.select(*auto.columns).unionByName(auto)
 
 
+def store_aliases(store: Store, table: str, accounts: DataFrame, vms: DataFrame, landed: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Seed the stored alias ``table``, which begins as the ``landed`` one."""
+    stored = store.read(table) if store.folders(table) else landed
+    seeded = seed_aliases(accounts, vms, stored, as_of)
+    store.commit(store.write(table, seeded, bucket(["crm_accountid"]), [str(i) for i in range(BUCKETS)]))
+
+
 def unmatched(aliases: DataFrame) -> DataFrame:
     """Auto aliases without a customer value, numbered by account name (NULLs last), then id."""
     rows = aliases.filter((F.col("source") == "auto") & F.col("netbox_musteri_value").isNull()).select(
@@ -151,11 +158,10 @@ def customer_alias_seed(spark: SparkSession, root: str, as_of: datetime = DEFAUL
     t = Tables(spark, root)
     if not warehouse:
         return seed_aliases(accounts_current(t.api_pages), asset_vms(t.api_pages), t.customer_aliases, as_of)
-    store, part = Store(spark, warehouse), bucket(["crm_accountid"])
-    stored = store.read("customer_aliases") if store.folders("customer_aliases") else t.customer_aliases
-    seeded = seed_aliases(crm_accounts_current(spark, root, warehouse), asset_vm_inventory(spark, root, warehouse), stored, as_of)
-    store.commit(store.write("customer_aliases", seeded, part, [str(i) for i in range(BUCKETS)]))
-    return store.read("customer_aliases", seeded.schema)
+    store = Store(spark, warehouse)
+    store_aliases(store, "customer_aliases", crm_accounts_current(spark, root, warehouse), asset_vm_inventory(spark, root, warehouse),
+                  t.customer_aliases, as_of)
+    return store.read("customer_aliases", t.customer_aliases.schema)
 
 
 def unmatched_aliases(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -13,6 +15,7 @@ from rackhouse.sources.pages import items_of, parse_items
 from rackhouse.sources.store import keep_newest
 
 VERSION_ORDER = ["fetched_at", "page_id", "item_position"]
+DEFAULT_AS_OF = datetime(2026, 3, 4)
 
 INCIDENT_SCHEMA = StructType(
     string_schema(["TicketId", "TicketSubject", "State", "StatusId", "PriorityId", "TimesReopen", "OriginFromName",
@@ -70,6 +73,34 @@ def users(pages: DataFrame) -> DataFrame:
     return newest
 
 
+def workload(incidents: DataFrame, users: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per assignee, what is open and how long closed incidents took; deleted and merged incidents don't count.
+
+    Open incidents are stranded when nobody, an unknown user or a disabled or deleted one is assigned.
+    """
+    live = incidents.filter(~F.coalesce("is_deleted", F.lit(False)) & ~F.coalesce("is_merged", F.lit(False)))
+    is_open = F.coalesce("is_active", F.lit(False))
+    micros = F.unix_micros("updated_at") - F.unix_micros("created_at")
+    now = F.unix_micros(F.lit(as_of.isoformat(sep=" ")).cast("timestamp"))
+    counted = live.groupBy("assigned_user_id").agg(
+        F.count_if(is_open).alias("open_count"), F.count_if(~is_open).alias("closed_count"),
+        F.count_if(F.col("times_reopen") > 0).alias("reopened_count"),
+        ((now - F.min(F.when(is_open, F.unix_micros("created_at")))) / 86_400_000_000).alias("oldest_open_days"),
+        (F.median(F.when(~is_open & (micros >= 0), micros)) / 3_600_000_000).alias("median_close_hours"))
+    can_work = F.coalesce(F.col("is_enabled"), F.lit(True)) & ~F.coalesce("soft_deleted", F.lit(False))
+    known = users.select(F.col("user_id").alias("assigned_user_id"), "full_name", can_work.alias("can_work"))
+    stranded = F.when(F.coalesce("can_work", F.lit(False)), F.lit(0)).otherwise(F.col("open_count")).cast("bigint")
+    return counted.join(known, "assigned_user_id", "left").select(
+        "assigned_user_id", "full_name", "open_count", "closed_count", "reopened_count", "oldest_open_days", "median_close_hours",
+        stranded.alias("stranded_count"))
+
+
+def service_desk_workload(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open, closed, reopened and stranded incidents per assignee."""
+    pages = Tables(spark, root).api_pages
+    return workload(incidents(pages), users(pages), as_of)
+
+
 def _kept(rows: DataFrame, warehouse: str | None, table: str, key: str) -> DataFrame:
     """``rows`` merged into the stored table where a warehouse is given."""
     if warehouse:
@@ -159,3 +190,20 @@ FROM items WHERE TRY_CAST(json_extract_string(item, '$.ServiceRequestId') AS BIG
 QUALIFY row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(item, '$.ServiceRequestId') AS BIGINT)
                            ORDER BY fetched_at DESC, page_id DESC, item_position DESC) = 1
 """
+
+WORKLOAD_SQL = "WITH users AS (" + ITSM_USERS_SQL + "), incidents AS (" + ITSM_INCIDENTS_SQL + """),
+live AS (
+    SELECT *, coalesce(is_active, false) AS is_open, epoch_us(updated_at) - epoch_us(created_at) AS took FROM incidents
+    WHERE NOT coalesce(is_deleted, false) AND NOT coalesce(is_merged, false)
+),
+counted AS (
+    SELECT assigned_user_id, count(*) FILTER (is_open) AS open_count, count(*) FILTER (NOT is_open) AS closed_count,
+           count(*) FILTER (times_reopen > 0) AS reopened_count,
+           (epoch_us(TIMESTAMPTZ '2026-03-04 00:00:00+00') - min(epoch_us(created_at)) FILTER (is_open)) / 86400000000 AS oldest_open_days,
+           median(took) FILTER (NOT is_open AND took >= 0) / 3600000000 AS median_close_hours
+    FROM live GROUP BY ALL
+)
+SELECT assigned_user_id, full_name, open_count, closed_count, reopened_count, oldest_open_days, median_close_hours,
+       CASE WHEN user_id IS NULL OR soft_deleted OR is_enabled = false THEN open_count ELSE 0 END AS stranded_count
+FROM counted LEFT JOIN users ON user_id = assigned_user_id
+"""

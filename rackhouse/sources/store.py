@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackhouse.functions.time import SLOT_SECONDS, floor_to_slot
-from rackhouse.operators.latest import latest_per_key
+from rackhouse.operators.latest import latest_per_key, latest_snapshot
 from rackhouse.session import cut_lineage
 from rackhouse.sources.sinks import read_if_exists
 
@@ -157,6 +157,27 @@ class Store:
             stored = self.read(table, parts=touched) if self.folders(table, touched) else None
             self.commit(self.write(table, merged(rows, stored), part, touched))
 
+    def extend(self, table: str, rows: DataFrame, keys: Sequence[str], time: str, part: Column,
+               computed: Callable[[DataFrame], DataFrame]) -> None:
+        """Add what newly landed ``rows`` give when each is compared with the one before it.
+
+        The last rows of every ``keys``, those at the greatest ``time``, are kept for the next load and committed together
+        with the result. Loads must follow each other in time: rows that are no later than those kept change nothing.
+        """
+        kept = self.read(f"{table}_last", rows.schema)
+        since = kept.groupBy(*keys).agg(F.max(time).alias("_since"))
+        new = rows.join(since, list(keys), "left").filter(F.col("_since").isNull() | (F.col(time) > F.col("_since")))
+        new = cut_lineage(new.select(*rows.columns))
+        if not new.isEmpty():
+            both = kept.unionByName(new)
+            self.commit(self.write(table, computed(both), part)
+                        + self.write(f"{table}_last", latest_snapshot(both, time, keys), F.lit("all"), ["all"]))
+
+    def keep_newest(self, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Merge ``rows`` into a current-state table: per key the greatest ``order`` wins."""
+        self.merge(table, rows, bucket(keys), lambda new, stored: latest_per_key(
+            new if stored is None else stored.unionByName(new), keys, order))
+
     def follow(self, table: str, sources: Sequence[str], part: Column, computed: Callable[[list[str]], DataFrame]) -> list[str]:
         """Compute anew the parts of ``table`` whose sources changed since, and replace them as one step.
 
@@ -193,6 +214,5 @@ def keep_newest(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence
     The order columns are stored too, so that reading older rows again changes nothing.
     """
     store = Store(rows.sparkSession, path)
-    store.merge("current", rows, bucket(keys), lambda new, stored: latest_per_key(
-        new if stored is None else stored.unionByName(new), keys, order))
+    store.keep_newest("current", rows, keys, order)
     return store.read("current", rows.schema)
