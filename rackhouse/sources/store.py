@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -137,6 +138,17 @@ class Store:
             gone = {(c.table, c.part) for c in changes if c.replaces}
             self._commits = [(n, c) for n, c in self._log() if (c.table, c.part) not in gone] + [(number, c) for c in changes]
 
+    def together(self, loads: Sequence[Callable[[Store], None]], at_once: int = 6) -> None:
+        """Run loads of different tables side by side and commit what they write as one step.
+
+        Every load gets a store of its own that shows what is committed so far. Small tables cost more in waiting than in
+        work, so running some at the same time keeps the cluster busy.
+        """
+        drafts = [_Draft(self) for _ in loads]
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(lambda load, draft: load(draft), loads, drafts))
+        self.commit([change for draft in drafts for change in draft.written])
+
     def add_new(self, table: str, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
         """Add the rows whose key isn't stored yet. The part must follow from the key; keys compare NULL-safely."""
         rows = rows.dropDuplicates(list(keys))
@@ -208,6 +220,18 @@ class Store:
         return self.write(f"{table}{ARCHIVE}", expired, part(F.col(time))) + self.write(table, kept, part(F.col(time)), parts)
 
 
+class _Draft(Store):
+    """A store whose commits wait for those of others."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root)
+        self._commits = list(store._log())
+        self.written: list[Change] = []
+
+    def commit(self, changes: list[Change]) -> None:
+        self.written += changes
+
+
 def keep_newest(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge ``rows`` into the current-state table at ``path``: per key the greatest ``order`` wins.
 
