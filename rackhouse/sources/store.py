@@ -138,7 +138,7 @@ class Store:
             gone = {(c.table, c.part) for c in changes if c.replaces}
             self._commits = [(n, c) for n, c in self._log() if (c.table, c.part) not in gone] + [(number, c) for c in changes]
 
-    def together(self, loads: Sequence[Callable[[Store], None]], at_once: int = 6) -> None:
+    def together(self, loads: Sequence[Callable[[Store], None]], at_once: int = 3) -> None:
         """Run loads of different tables side by side and commit what they write as one step.
 
         Every load gets a store of its own that shows what is committed so far. Small tables cost more in waiting than in
