@@ -22,6 +22,8 @@ from rackhouse.streaming.common import batch_folder, read_batches, read_stream,
 
 OUTPUT_COLUMNS = ["switch_host", "port_index", "collection_timestamp", "elapsed_seconds", "in_octets_delta",
                   "out_octets_delta", "crc_errors_delta"]
+OUTPUT_SCHEMA = ("switch_host STRING, port_index INT, collection_timestamp TIMESTAMP, elapsed_seconds BIGINT, "
+                 "in_octets_delta BIGINT, out_octets_delta BIGINT, crc_errors_delta BIGINT")
 
 
 def _state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
@@ -53,7 +55,7 @@ def run_delta_stream(spark: SparkSession, source_folder: str, out: str, max_file
 def counter_delta_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "counter-delta-stream")
     run_delta_stream(spark, root, out)
-    return read_batches(spark, out, "deltas").select(*OUTPUT_COLUMNS)
+    return read_batches(spark, out, "deltas", OUTPUT_SCHEMA).select(*OUTPUT_COLUMNS)
 
 
 def _reference_sql() -> str:

@@ -80,6 +80,19 @@ def test_delta_stream_equals_batch_deltas_across_restart(spark, small):
     assert deltas.read_batches(spark, out, "late").count() == 0
 
 
+def test_tables_land_as_folders_of_files_too(spark, small, scratch):
+    polls, pages = (read_table(spark, small, t) for t in ("san_port_counters", "api_pages"))
+    for name, rows in (("san_port_counters", polls), ("2026-03-03/api_pages", pages), ("vc_objects", read_table(spark, small, "vc_objects"))):
+        rows.repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    got = deltas.counter_delta_stream(spark, f"{scratch}/in", f"{scratch}/deltas")
+    assert rows_of(got) == rows_of(port_deltas(polls).select(*deltas.OUTPUT_COLUMNS)) != []
+
+
+def test_streams_without_results_are_empty(spark, small, scratch):
+    os.makedirs(f"{scratch}/nothing")
+    assert deltas.counter_delta_stream(spark, f"{scratch}/nothing", f"{scratch}/deltas").count() == 0
+
+
 def test_ingest_stream_routes_every_item_once(spark, small):
     landing, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     files = _split(small, "api_pages", "page_id", 3, landing)
