@@ -32,7 +32,7 @@ def ingest_pages(spark: SparkSession, source_folder: str, out: str, max_files: i
 
 
 def ingested_items(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, "items").select(
+    return read_batches(spark, out, "items", ITEMS_SCHEMA).select(
         "page_id", "source", "endpoint", "fetched_at", "item_position", "item")
 
 

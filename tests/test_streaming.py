@@ -86,11 +86,16 @@ def test_tables_land_as_folders_of_files_too(spark, small, scratch):
         rows.repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
     got = deltas.counter_delta_stream(spark, f"{scratch}/in", f"{scratch}/deltas")
     assert rows_of(got) == rows_of(port_deltas(polls).select(*deltas.OUTPUT_COLUMNS)) != []
+    items = ingest.records_stream_ingest(spark, f"{scratch}/in", f"{scratch}/items")
+    assert rows_of(items) == rows_of(unwrap_pages(pages)[0].select(*items.columns)) != []
 
 
 def test_streams_without_results_are_empty(spark, small, scratch):
     os.makedirs(f"{scratch}/nothing")
     assert deltas.counter_delta_stream(spark, f"{scratch}/nothing", f"{scratch}/deltas").count() == 0
+    assert ingest.records_stream_ingest(spark, f"{scratch}/nothing", f"{scratch}/items").count() == 0
+    read_table(spark, small, "api_pages").filter("http_status <> 200").write.parquet(f"{scratch}/failed/api_pages.parquet")
+    assert ingest.records_stream_ingest(spark, f"{scratch}/failed", f"{scratch}/more").count() == 0
 
 
 def test_ingest_stream_routes_every_item_once(spark, small):
