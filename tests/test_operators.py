@@ -7,8 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from rackhouse.operators.latest import drop_repeats, last_n_snapshots, latest_per_key, latest_snapshot
+from rackhouse.catalog import SCHEMAS
+from rackhouse.operators.latest import drop_repeats, last_n_snapshots, latest_per_key, latest_snapshot, split_repeats
 from rackhouse.operators.ordering import top_k, with_position
+from rackhouse.operators.series import distinct_series
 from rackhouse.operators.state import insert_new, merge_current
 from rackhouse.sources.pages import unwrap_pages
 from rackhouse.sources.sinks import VersionedTable, append_new
@@ -39,6 +41,23 @@ def test_drop_repeats_keeps_first_and_all_null_key_rows(spark):
     assert rows_of(drop_repeats(once, ["k", "j"], "pos")) == rows_of(once)
 
 
+def test_distinct_series_moves_only_copies(spark):
+    # made-up series; the second half of the copies has no instance
+    row = (T[0], "vc", "HostSystem", "h", 1, "", 300, T[0], [1, 2])
+    df = spark.createDataFrame([(*row[:4], i, *row[5:]) for i in range(2, 90)] + [row] * 5 + [(*row[:5], None, *row[6:])] * 5, SCHEMAS["perf_series"])
+    was = df.withColumn("was", F.spark_partition_id()).select("counter_id", "was").distinct().collect()
+    now = distinct_series(df).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.counter_id for r in now) == list(range(1, 90)) and {r.instance for r in now} == {""}
+    assert {(r.counter_id, r.was) for r in was if r.counter_id > 1} == {(r.counter_id, r.now) for r in now if r.counter_id > 1}
+
+
+def test_keys_are_split_by_whether_they_repeat(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "e")], "k INT, v STRING")
+    for most in (10, 0):                                       # few repeated keys, and too many to send to every task
+        once, again = split_repeats(df, ["k"], most)
+        assert rows_of(once) == [(2, "e")] and sorted(r.v for r in again.collect()) == ["a", "b", "c", "d"]
+
+
 def test_last_n_snapshots_ranks_distinct_times(spark):
     df = spark.createDataFrame([("n", T[0]), ("n", T[1]), ("n", T[1]), ("n", T[2]), ("m", T[0])],
                                "node STRING, t TIMESTAMP")
