@@ -41,6 +41,13 @@ def test_drop_repeats_keeps_first_and_all_null_key_rows(spark):
     assert rows_of(drop_repeats(once, ["k", "j"], "pos")) == rows_of(once)
 
 
+def test_first_rows_without_repeats_are_not_moved(spark):
+    df = spark.range(1000, numPartitions=4).select((F.col("id") % 995).alias("k"), F.col("id").alias("pos"), F.spark_partition_id().alias("was"))
+    kept = drop_repeats(df, ["k"], "pos").withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.pos for r in kept) == list(range(995))
+    assert all(r.now == r.was for r in kept if r.k >= 5)
+
+
 def test_distinct_series_moves_only_copies(spark):
     # made-up series; the second half of the copies has no instance
     row = (T[0], "vc", "HostSystem", "h", 1, "", 300, T[0], [1, 2])
