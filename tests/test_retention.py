@@ -1,11 +1,16 @@
 """Retention of stored tables: what leaves a table is in its archive. All rows are made up for the test."""
 
+import glob
+import os
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from rackhouse.catalog import Tables
+from rackhouse.operators.series import SAMPLE_KEY
 from rackhouse.plans.maintenance import expire_series
+from rackhouse.plans.vmware_load import perf_rollups, perf_samples
 from rackhouse.sources.store import Store, day
 from tests.conftest import rows_of
 
@@ -35,3 +40,15 @@ def test_kept_and_archived_rows_are_those_of_before(spark, scratch, monkeypatch)
             assert sorted(kept + archived, key=repr) == before
             assert min(r[1] for r in kept) >= cut > max(r[1] for r in archived)
     assert untouched <= set(store.folders("a")) and len(store.folders("a")) == len(untouched) + 1
+    assert glob.glob(f"{scratch}/a_archive/*/*/*.json.gz") and not glob.glob(f"{scratch}/a_archive/*/*/*.json")
+
+
+def test_series_kept_together_are_grouped_without_another_shuffle(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    samples, apart = (perf_samples(t.perf_series, t.perf_counters, together) for together in (True, False))
+
+    def shuffles(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles(samples.dropDuplicates(SAMPLE_KEY)) == shuffles(perf_rollups(samples)) == shuffles(samples)
+    assert rows_of(perf_rollups(samples)) == rows_of(perf_rollups(apart))
